@@ -388,7 +388,7 @@ def least_loaded_fragment(index: Column, counts: list[int]) -> Column:
     """Fragment of the row with zero-based accepted ``index`` under least-loaded routing."""
     segments = least_loaded_plan(counts)
     expr = None
-    for first, _level, active in reversed(segments):
+    for first, _level, active in segments:
         offset = index - F.lit(first)
         pick = F.element_at(F.array(*[F.lit(f) for f in active]), (offset % F.lit(len(active)) + 1).cast("int"))
         expr = pick if expr is None else F.when(index >= F.lit(first), pick).otherwise(expr)
