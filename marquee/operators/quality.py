@@ -45,7 +45,7 @@ def null_key_counts(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             agg.select(
                 F.explode(F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(k).alias("null_rows")) for k in keys])).alias("c")
-            ).select(F.lit(table).alias("table_name"), "c.column_name", F.col("c.null_rows").cast("long"))
+            ).select(F.lit(table).alias("table_name"), "c.column_name", F.col("c.null_rows").cast("long").alias("null_rows"))
         )
     return _union(parts)
 
