@@ -278,11 +278,15 @@ def build_round_robin_layout(df: DataFrame, root: str, n: int, ordinal: str | No
     return _build(rows.drop("partition_num"), root, ROUND_ROBIN, n, "", 0.0, 0.0, rows, keep_all_in_base=False)
 
 
-def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor_of=None) -> tuple[Layout, DataFrame]:
-    """Write rows, then commit. ``cursor_of(added_rows)`` gives the new cursor."""
+def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor_of=None,
+            rejected: DataFrame | None = None) -> tuple[Layout, DataFrame]:
+    """Write rows (and rejected rows when given), then commit.
+    ``cursor_of(added_rows)`` gives the new cursor."""
     spark = layout.spark
     commit_id = _new_commit_id()
     _write_rows(layout.path, rows.select(*layout.schema.fieldNames(), "partition_num"), commit_id)
+    if rejected is not None:
+        rejected.withColumn("commit_id", F.lit(commit_id)).write.mode("append").parquet(f"{layout.path}/rejected")
     written = _written(spark, layout.path, commit_id, layout.schema)
     cursor = layout.cursor
     if cursor_of is not None:
@@ -314,19 +318,20 @@ def _in_domain(layout: Layout, batch: DataFrame, lo: float, hi: float, key: str
     return batch.where(ok), batch.where(~ok | F.col(key).isNull())
 
 
-def append_range(layout: Layout, batch: DataFrame, batch_id: str | None = None) -> AppendResult:
+def append_range(layout: Layout, batch: DataFrame, batch_id: str | None = None, keep_rejected: bool = False) -> AppendResult:
     """Append rows to the base table and to the range fragment of their value.
 
     Bounds come from the stored layout. Rows outside them are rejected: not
-    appended, returned separately. Appending twice with one ``batch_id`` adds
-    the rows once.
+    appended, returned separately (and stored under ``rejected/`` with
+    ``keep_rejected``). Appending twice with one ``batch_id`` adds the rows
+    once.
     """
     if layout.scheme != RANGE:
         raise ValueError("not a range layout")
     inside, outside = range_partition(batch, layout.n, layout.key, layout.lo, layout.hi)
     if batch_id is not None and batch_id in layout.batches:
         return AppendResult(layout, inside, outside)
-    new, written = _append(layout, inside, batch_id)
+    new, written = _append(layout, inside, batch_id, rejected=outside if keep_rejected else None)
     return AppendResult(new, written, outside)
 
 
@@ -418,3 +423,13 @@ def append_least_loaded(
     rows = accepted.withColumn("partition_num", least_loaded_fragment(F.col(ordinal), counts)).drop(ordinal)
     new, written = _append(layout, rows, batch_id)
     return AppendResult(new, written, rejected)
+
+
+def rejected_rows(layout: Layout) -> DataFrame:
+    """Committed rows that appends stored as rejected."""
+    spark = layout.spark
+    schema = _stored(layout.schema)
+    if not session.path_exists(spark, f"{layout.path}/rejected"):
+        return spark.createDataFrame([], schema).drop("commit_id")
+    df = spark.read.schema(schema).parquet(f"{layout.path}/rejected")
+    return df.where(F.col("commit_id").isin(list(layout.commits))).drop("commit_id")
