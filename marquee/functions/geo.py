@@ -12,7 +12,10 @@ EARTH_RADIUS_MILES = 3959.0
 
 
 def _col(c) -> Column:
-    return c if isinstance(c, Column) else F.lit(c)
+    """A Column as given, a column name, or a number as a literal."""
+    if isinstance(c, Column):
+        return c
+    return F.col(c) if isinstance(c, str) else F.lit(float(c))
 
 
 def haversine_miles(lat1, lon1, lat2, lon2) -> Column:
