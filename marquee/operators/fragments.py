@@ -26,6 +26,7 @@ write them; each task writes its share of every fragment.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -40,21 +41,8 @@ from marquee.operators.ordinal import with_file_ordinal
 RANGE = "range"
 ROUND_ROBIN = "roundrobin"
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.IntegerType()),
-        T.StructField("commit_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("scheme", T.StringType()),
-        T.StructField("n", T.IntegerType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-        T.StructField("cursor", T.IntegerType()),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("batch_id", T.StringType()),
-    ]
-)
+# Fields of a commit record (one small JSON file per build or append).
+COMMIT_FIELDS = ("commit_id", "kind", "scheme", "n", "key", "lo", "hi", "cursor", "schema_json", "batch_id")
 
 
 @dataclass(frozen=True)
@@ -127,17 +115,25 @@ def _written(spark: SparkSession, layout_path: str, commit_id: str, schema: T.St
 
 
 def _write_commit(spark: SparkSession, layout_path: str, seq: int, record: dict) -> None:
-    row = {**record, "seq": seq}
-    df = spark.createDataFrame([tuple(row.get(f.name) for f in _COMMIT_SCHEMA.fields)], _COMMIT_SCHEMA)
-    df.coalesce(1).write.mode("errorifexists").parquet(f"{layout_path}/_commits/{seq:09d}-{record['commit_id']}")
+    """Publish a commit record as ``_commits/<seq>-<commit>-<batch>.json``.
+
+    The batch id is part of the name so that replays can be recognised from
+    a listing; the record itself is read only for the newest commit.
+    """
+    batch = record.get("batch_id")
+    if batch is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", str(batch)):
+        raise ValueError(f"batch id must be letters, digits, '_' or '.', got {batch!r}")
+    body = json.dumps({k: record.get(k) for k in COMMIT_FIELDS})
+    name = f"{seq:09d}-{record['commit_id']}-{batch if batch is not None else '~'}.json"
+    session.write_small_file(spark, f"{layout_path}/_commits/{name}", body)
 
 
 def _new_commit_id() -> str:
     return uuid.uuid4().hex
 
 
-def _commit_dirs(spark: SparkSession, layout_path: str) -> list[str]:
-    return [d for d in session.list_dirs(spark, f"{layout_path}/_commits") if "-" in d]
+def _commit_files(spark: SparkSession, layout_path: str) -> list[str]:
+    return [f for f in session.list_files(spark, f"{layout_path}/_commits") if f.endswith(".json")]
 
 
 def open_layout(spark: SparkSession, root: str) -> Layout:
@@ -149,27 +145,23 @@ def open_layout(spark: SparkSession, root: str) -> Layout:
 
 
 def _open_run(spark: SparkSession, path: str) -> Layout:
-    dirs = _commit_dirs(spark, path)
-    if not dirs:
+    files = _commit_files(spark, path)
+    if not files:
         raise FileNotFoundError(f"layout {path} has no committed build")
-    records = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{path}/_commits/{dirs[-1]}").collect()
-    last = records[0]
-    ids = tuple(d.split("-", 1)[1] for d in dirs)
-    batch_ids = spark.read.schema(_COMMIT_SCHEMA).parquet(*[f"{path}/_commits/{d}" for d in dirs]).where(
-        F.col("batch_id").isNotNull()
-    ).select("batch_id").collect() if len(dirs) > 1 else []
+    last = json.loads(session.read_small_file(spark, f"{path}/_commits/{files[-1]}"))
+    parts = [f[: -len(".json")].split("-", 2) for f in files]
     return Layout(
         spark=spark,
         path=path,
-        scheme=last.scheme,
-        n=last.n,
-        key=last.key,
-        lo=last.lo,
-        hi=last.hi,
-        cursor=last.cursor,
-        schema=T.StructType.fromJson(json.loads(last.schema_json)),
-        commits=ids,
-        batches=tuple(r.batch_id for r in batch_ids),
+        scheme=last["scheme"],
+        n=int(last["n"]),
+        key=last["key"],
+        lo=float(last["lo"]),
+        hi=float(last["hi"]),
+        cursor=int(last["cursor"]),
+        schema=T.StructType.fromJson(json.loads(last["schema_json"])),
+        commits=tuple(p[1] for p in parts),
+        batches=tuple(p[2] for p in parts if p[2] != "~"),
     )
 
 
@@ -206,17 +198,28 @@ def round_robin_metadata(layout: Layout) -> DataFrame:
     return layout.spark.createDataFrame([(layout.n, layout.cursor)], "partition_count int, next_insert int")
 
 
-def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, hi: float, rows: DataFrame,
-           keep_all_in_base: bool) -> Layout:
+def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, hi: float) -> Layout:
+    """Write a new layout of ``df`` (with ``partition_num`` for round-robin) and commit it.
+
+    Range: the base table is written first and the fragments are computed
+    from the stored base, so the input is evaluated once. Round-robin: the
+    fragments are written first and the base table is copied from them, so
+    the numbering pass runs once.
+    """
     spark = df.sparkSession
     path = session.new_run_dir(root)
     commit_id = _new_commit_id()
     schema = _row_schema(df)
-    _write_rows(path, rows.select(*schema.fieldNames(), "partition_num"), commit_id,
-                base=df.select(*schema.fieldNames()) if keep_all_in_base else None, mode="errorifexists")
-    cur = 0
-    if scheme == ROUND_ROBIN:
-        cur = int(spark.read.parquet(f"{path}/base").count() % n)
+    names = schema.fieldNames()
+    if scheme == RANGE:
+        df.select(*names).withColumn("commit_id", F.lit(commit_id)).write.mode("errorifexists").parquet(f"{path}/base")
+        stored = spark.read.schema(_stored(schema)).parquet(f"{path}/base")
+        inside, _outside = range_partition(stored, n, key, lo, hi)
+        inside.write.mode("errorifexists").partitionBy("partition_num").parquet(f"{path}/fragments")
+        cursor = 0
+    else:
+        _write_rows(path, df.select(*names, "partition_num"), commit_id, mode="errorifexists")
+        cursor = int(spark.read.schema(_stored(schema)).parquet(f"{path}/base").count() % n)
     _write_commit(
         spark,
         path,
@@ -229,7 +232,7 @@ def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, h
             "key": key,
             "lo": float(lo),
             "hi": float(hi),
-            "cursor": cur,
+            "cursor": cursor,
             "schema_json": schema.json(),
             "batch_id": None,
         },
@@ -252,8 +255,8 @@ def build_range_layout(df: DataFrame, root: str, n: int, key: str = "rating", lo
     stored rows with ``partition_num`` and the rejected (out-of-domain) rows.
     """
     check_fragment_count(n)
-    inside, outside = range_partition(df, n, key, lo, hi)
-    layout = _build(df, root, RANGE, n, key, lo, hi, inside, keep_all_in_base=True)
+    layout = _build(df, root, RANGE, n, key, lo, hi)
+    outside = base_rows(layout).where(~F.col(key).between(F.lit(float(lo)), F.lit(float(hi))) | F.col(key).isNull())
     return AppendResult(layout, fragment_rows(layout), outside)
 
 
@@ -275,7 +278,7 @@ def build_round_robin_layout(df: DataFrame, root: str, n: int, ordinal: str | No
         df = with_file_ordinal(df, name="_ordinal")
         ordinal = "_ordinal"
     rows = round_robin_partition(df, n, ordinal).drop(ordinal)
-    return _build(rows.drop("partition_num"), root, ROUND_ROBIN, n, "", 0.0, 0.0, rows, keep_all_in_base=False)
+    return _build(rows, root, ROUND_ROBIN, n, "", 0.0, 0.0)
 
 
 def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor_of=None,
@@ -291,7 +294,7 @@ def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor
     cursor = layout.cursor
     if cursor_of is not None:
         cursor = int(cursor_of(written.count()))
-    seq = len(_commit_dirs(spark, layout.path))
+    seq = len(_commit_files(spark, layout.path))
     _write_commit(
         spark,
         layout.path,

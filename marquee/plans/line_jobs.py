@@ -131,9 +131,18 @@ def _layout_root(spark: SparkSession, job: str, scheme: str) -> str:
     return f"{session.job_dir(spark, job)}/{scheme}"
 
 
+def stored_lines(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Load the raw lines once into the job's folder and return the stored flat
+    ratings, so that every later step reads Parquet instead of parsing again."""
+    raw = read_table(spark, tables_dir, "rating_lines")
+    return load_rating_lines(raw, f"{session.job_dir(spark, job)}/load").ratings
+
+
 def range_fragment_layout(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGMENTS) -> DataFrame:
     """Store the valid lines as n equal-width rating ranges; return the stored rows."""
-    result = fragments.build_range_layout(lines(spark, tables_dir), _layout_root(spark, "range_fragment_layout", "range"), n)
+    fragments.check_fragment_count(n)
+    flat = stored_lines(spark, tables_dir, "range_fragment_layout")
+    result = fragments.build_range_layout(flat, _layout_root(spark, "range_fragment_layout", "range"), n)
     return result.accepted.select(*FLAT_COLUMNS, "partition_num")
 
 
@@ -145,7 +154,9 @@ RANGE_FRAGMENT_LAYOUT_SQL = (
 
 def round_robin_fragment_layout(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGMENTS) -> DataFrame:
     """Deal the valid lines into n fragments in file order; return the stored rows."""
-    layout = fragments.build_round_robin_layout(lines(spark, tables_dir), _layout_root(spark, "round_robin_fragment_layout", "rr"), n)
+    fragments.check_fragment_count(n)
+    flat = stored_lines(spark, tables_dir, "round_robin_fragment_layout")
+    layout = fragments.build_round_robin_layout(flat, _layout_root(spark, "round_robin_fragment_layout", "rr"), n)
     return fragments.fragment_rows(layout).select(*FLAT_COLUMNS, "partition_num")
 
 
@@ -168,9 +179,10 @@ ROUND_ROBIN_METADATA_SQL = (
 )
 
 
-def build_layouts(spark: SparkSession, tables_dir: str, job: str, n: int = DEFAULT_FRAGMENTS):
+def build_layouts(spark: SparkSession, tables_dir: str, job: str, n: int = DEFAULT_FRAGMENTS, flat: DataFrame | None = None):
     """Both layouts of the valid lines, under the job's folder."""
-    flat = lines(spark, tables_dir)
+    fragments.check_fragment_count(n)
+    flat = flat if flat is not None else stored_lines(spark, tables_dir, job)
     rng = fragments.build_range_layout(flat, _layout_root(spark, job, "range"), n).layout
     rr = fragments.build_round_robin_layout(flat, _layout_root(spark, job, "rr"), n)
     return rng, rr
@@ -192,16 +204,16 @@ SELECT 'roundrobin', ids.partition_num, COALESCE(rr.c, 0) FROM ids LEFT JOIN rr
 """
 
 
-def _base_and_batch(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _base_and_batch(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """Valid lines of every file but the greatest, and those of the greatest file."""
-    flat = lines(spark, tables_dir)
+    flat = stored_lines(spark, tables_dir, job)
     last = flat.agg(F.max("file_name")).scalar()
     return flat.where(F.col("file_name") != last), flat.where(F.col("file_name") == last)
 
 
 def range_routed_append(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGMENTS) -> DataFrame:
     """Build the range layout of the base files, append the last file; return the appended rows."""
-    base, batch = _base_and_batch(spark, tables_dir)
+    base, batch = _base_and_batch(spark, tables_dir, "range_routed_append")
     built = fragments.build_range_layout(base, _layout_root(spark, "range_routed_append", "range"), n)
     appended = fragments.append_range(built.layout, batch)
     return appended.accepted.select(*FLAT_COLUMNS, "partition_num")
@@ -216,7 +228,7 @@ RANGE_ROUTED_APPEND_SQL = (
 
 def round_robin_routed_append(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGMENTS) -> DataFrame:
     """Build the round-robin layout of the base files, then deal the last file from the stored cursor."""
-    base, batch = _base_and_batch(spark, tables_dir)
+    base, batch = _base_and_batch(spark, tables_dir, "round_robin_routed_append")
     layout = fragments.build_round_robin_layout(base, _layout_root(spark, "round_robin_routed_append", "rr"), n)
     appended = fragments.append_round_robin(layout, batch)
     return appended.accepted.select(*FLAT_COLUMNS, "partition_num")
@@ -233,7 +245,7 @@ SELECT file_name, line_no, userid, movieid, rating, CAST(((SELECT c FROM base) +
 def least_loaded_append(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGMENTS) -> DataFrame:
     """Build the round-robin layout of the base files, then send each line of the
     last file to the smallest fragment at that moment."""
-    base, batch = _base_and_batch(spark, tables_dir)
+    base, batch = _base_and_batch(spark, tables_dir, "least_loaded_append")
     layout = fragments.build_round_robin_layout(base, _layout_root(spark, "least_loaded_append", "rr"), n)
     appended = fragments.append_least_loaded(layout, batch)
     return appended.accepted.select(*FLAT_COLUMNS, "partition_num")
@@ -294,8 +306,8 @@ FRAGMENT_POINT_LOOKUP_EXPORT_SQL = _lookup_sql(4.5, 4.5)
 
 def fragment_audit(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGMENTS) -> DataFrame:
     """Completeness, disjointness and exact rebuild of both layouts."""
-    flat = lines(spark, tables_dir)
-    rng, rr = build_layouts(spark, tables_dir, "fragment_audit", n)
+    flat = stored_lines(spark, tables_dir, "fragment_audit")
+    rng, rr = build_layouts(spark, tables_dir, "fragment_audit", n, flat)
     in_domain = flat.where(F.col("rating").between(0.0, 5.0))
     return audit.audit_layout(rng, in_domain, FLAT_COLUMNS).unionByName(audit.audit_layout(rr, flat, FLAT_COLUMNS))
 
@@ -310,7 +322,7 @@ SELECT 'roundrobin', COUNT(*), COUNT(*), 0, 0, 5 FROM valid_lines
 
 def placement_check(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGMENTS) -> DataFrame:
     """After a range append of the last file, where each appended line sits."""
-    base, batch = _base_and_batch(spark, tables_dir)
+    base, batch = _base_and_batch(spark, tables_dir, "placement_check")
     built = fragments.build_range_layout(base, _layout_root(spark, "placement_check", "range"), n)
     appended = fragments.append_range(built.layout, batch)
     return audit.placement_check(appended.layout, appended.accepted.select(*FLAT_COLUMNS))

@@ -69,3 +69,50 @@ def latest_run_dir(spark: SparkSession, root: str) -> str | None:
     """The newest run folder under ``root``, or None when there is none."""
     runs = [d for d in list_dirs(spark, root) if d.startswith(RUN_PREFIX)]
     return f"{root.rstrip('/')}/{runs[-1]}" if runs else None
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small metadata file (UTF-8) that must not exist yet.
+
+    The text is written under a temporary name in the same folder and then
+    renamed, so readers see either no file or the whole file.
+    """
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not publish {path}")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a small metadata file."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
+
+
+def list_files(spark: SparkSession, root: str) -> list[str]:
+    """Names of the files directly under ``root`` (sorted; hidden names skipped)."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(n for n in names if not n.startswith(".") and not n.startswith("_"))

@@ -25,17 +25,13 @@ from marquee.sources import schemas
 _BLANK = r"[ \t]*"
 _INT = r"([+-]?[0-9]+)"
 _NUM = r"([+-]?[0-9]+(?:\.[0-9]+)?)"
-# The whole line: four fields separated by "::", blanks allowed around fields.
+# The whole line: an optional byte-order mark, four fields separated by "::"
+# with blanks allowed around them, and an optional carriage return.
 LINE_PATTERN = (
-    r"\A" + _BLANK + _INT + _BLANK + "::" + _BLANK + _INT + _BLANK + "::"
-    + _BLANK + _NUM + _BLANK + "::" + _BLANK + _INT + _BLANK + r"\z"
+    r"\A\x{FEFF}?" + _BLANK + _INT + _BLANK + "::" + _BLANK + _INT + _BLANK + "::"
+    + _BLANK + _NUM + _BLANK + "::" + _BLANK + _INT + _BLANK + r"\r?\z"
 )
-
-
-def clean_line(line: Column) -> Column:
-    """Drop one trailing carriage return and one leading byte-order mark."""
-    no_cr = F.regexp_replace(line, r"\r\z", "")
-    return F.regexp_replace(no_cr, r"\A\x{FEFF}", "")
+_SEP = "\u0001"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -43,16 +39,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, line_no, line, userid, movieid, rating, timestamp, valid.
     Parsed fields are NULL on invalid lines.
+
+    The pattern is evaluated once per line: a matching line is rewritten to
+    its four fields joined by a control character and split (a changed line
+    is a match). The fields are produced by a one-row generator, so filters
+    on them stay above it instead of being rewritten into further regular
+    expression evaluations.
     """
-    text = clean_line(F.col("line"))
-    fields = {
-        "userid": F.regexp_extract(text, LINE_PATTERN, 1).try_cast("bigint"),
-        "movieid": F.regexp_extract(text, LINE_PATTERN, 2).try_cast("bigint"),
-        "rating": F.regexp_extract(text, LINE_PATTERN, 3).try_cast("double"),
-        "timestamp": F.regexp_extract(text, LINE_PATTERN, 4).try_cast("bigint"),
-    }
-    shaped = text.rlike(LINE_PATTERN)
-    parsed = lines.select("file_name", "line_no", "line", shaped.alias("_shaped"), *[c.alias(n) for n, c in fields.items()])
+    rewritten = lines.select(
+        "file_name", "line_no", "line",
+        F.regexp_replace(F.col("line"), LINE_PATTERN, _SEP.join(["$1", "$2", "$3", "$4"])).alias("_rep"),
+    )
+    rewritten = rewritten.select("*", F.split(F.col("_rep"), _SEP).alias("_parts"))
+    part = [F.try_element_at(F.col("_parts"), F.lit(i)) for i in (1, 2, 3, 4)]
+    fields = F.struct(
+        (F.col("_rep") != F.col("line")).alias("_shaped"),
+        part[0].try_cast("bigint").alias("userid"),
+        part[1].try_cast("bigint").alias("movieid"),
+        part[2].try_cast("double").alias("rating"),
+        part[3].try_cast("bigint").alias("timestamp"),
+    )
+    parsed = rewritten.select("file_name", "line_no", "line", F.inline(F.array(fields)))
     ok = (
         F.col("_shaped")
         & F.col("userid").isNotNull()
@@ -60,9 +67,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         & F.col("rating").isNotNull()
         & F.col("timestamp").isNotNull()
     )
-    parsed = parsed.withColumn("valid", F.coalesce(ok, F.lit(False))).drop("_shaped")
-    nulls = {n: F.when(F.col("valid"), F.col(n)) for n in fields}
-    return parsed.withColumns(nulls)
+    valid = F.coalesce(ok, F.lit(False))
+    names = ["userid", "movieid", "rating", "timestamp"]
+    return parsed.select(
+        "file_name", "line_no", "line", *[F.when(valid, F.col(n)).alias(n) for n in names], valid.alias("valid")
+    )
 
 
 def valid_lines(lines: DataFrame, with_timestamp: bool = False) -> DataFrame:

@@ -23,6 +23,7 @@ written exactly once whatever the batch sizes, stops and restarts.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,28 +42,28 @@ _FLAT_SCHEMA = T.StructType([f for f in schemas.PARSED_LINES.fields if f.name in
 
 
 class Ledger:
-    """Committed micro-batches of one sink: ``<root>/_ledger/<batch>-<commit>/``."""
+    """Committed micro-batches of one sink: ``<root>/_ledger/<batch>-<commit>.json``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def _entries(self) -> list[str]:
-        return [d for d in session.list_dirs(self.spark, f"{self.root}/_ledger") if "-" in d]
+        return [f[: -len(".json")] for f in session.list_files(self.spark, f"{self.root}/_ledger") if f.endswith(".json")]
 
     def done(self, batch_id: int) -> bool:
-        return any(d.startswith(f"{batch_id:012d}-") for d in self._entries())
+        return any(e.startswith(f"{batch_id:012d}-") for e in self._entries())
 
     def commits(self) -> list[str]:
-        return [d.split("-", 1)[1] for d in self._entries()]
+        return [e.split("-", 1)[1] for e in self._entries()]
 
     def last_commit(self) -> str | None:
         entries = self._entries()
         return entries[-1].split("-", 1)[1] if entries else None
 
     def record(self, batch_id: int, commit_id: str) -> None:
-        marker = self.spark.createDataFrame([(batch_id, commit_id)], "batch_id long, commit_id string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_ledger/{batch_id:012d}-{commit_id}")
+        body = json.dumps({"batch_id": batch_id, "commit_id": commit_id})
+        session.write_small_file(self.spark, f"{self.root}/_ledger/{batch_id:012d}-{commit_id}.json", body)
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob: str | None = None,
