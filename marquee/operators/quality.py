@@ -142,9 +142,18 @@ def fill_default_timestamp(df: DataFrame, now: int, col: str = "timestamp") -> D
     return df.withColumn(col, F.lit(now).cast("long"))
 
 
-def _flag_exists(df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
-    ids = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return df.join(ids, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+def _flag_missing(df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
+    """Add ``flag``: the row's non-NULL ``col`` matches no parent value.
+
+    The distinct child values are anti-joined with the distinct parent values
+    first; the rows then meet only the set of missing values, which is small
+    when the data is mostly clean, so the join that touches every row is
+    against a small table (broadcast at runtime) however skewed ``col`` is.
+    """
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    parents = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
+    missing = values.join(parents, col, "left_anti").withColumn(flag, F.lit(True))
+    return df.join(missing, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def ratings_rule_flags(ratings: DataFrame, users: DataFrame, movies: DataFrame, now: int = DEFAULT_NOW) -> DataFrame:
@@ -153,13 +162,13 @@ def ratings_rule_flags(ratings: DataFrame, users: DataFrame, movies: DataFrame,
         "userid", "movieid", F.lit(True).alias("_dup")
     )
     flagged = ratings.join(dup_keys, ["userid", "movieid"], "left")
-    flagged = _flag_exists(flagged, "userid", users, "userid", "_user_ok")
-    flagged = _flag_exists(flagged, "movieid", movies, "movieid", "_movie_ok")
+    flagged = _flag_missing(flagged, "userid", users, "userid", "_no_user")
+    flagged = _flag_missing(flagged, "movieid", movies, "movieid", "_no_movie")
     checks = [
         ("not_null", _any_null(["userid", "movieid"])),
         ("primary_key", F.coalesce(F.col("_dup"), F.lit(False))),
-        ("foreign_key_user", F.col("userid").isNotNull() & ~F.col("_user_ok")),
-        ("foreign_key_movie", F.col("movieid").isNotNull() & ~F.col("_movie_ok")),
+        ("foreign_key_user", F.col("_no_user")),
+        ("foreign_key_movie", F.col("_no_movie")),
         ("rating_range", (F.col("rating") < F.lit(RATING_LO)) | (F.col("rating") > F.lit(RATING_HI))),
         ("timestamp_range", (F.col("timestamp") < F.lit(0)) | (F.col("timestamp") > F.lit(now))),
     ]
@@ -203,8 +212,8 @@ def catalog_rule_counts(tables: dict[str, DataFrame], now: int = DEFAULT_NOW) ->
             broken = F.lit(False)
             for i, (cc, p, pc) in enumerate(refs[table]):
                 flag = f"_ref{i}"
-                df = _flag_exists(df, cc, tables[p], pc, flag)
-                broken = broken | (F.col(cc).isNotNull() & ~F.col(flag))
+                df = _flag_missing(df, cc, tables[p], pc, flag)
+                broken = broken | F.col(flag)
             rules.append(("foreign_key", broken))
         if table == "ratings":
             rules.append(("rating_range", (F.col("rating") < F.lit(RATING_LO)) | (F.col("rating") > F.lit(RATING_HI))))
