@@ -34,9 +34,11 @@ def number_rows(
     name: str = "ordinal",
     start: int = 0,
     keep_range: tuple[int, int] | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``name``: ``start`` + the number of earlier rows (in ``order_by``) with
-    the same ``partition_by`` key.
+    the same ``partition_by`` key, and with ``total`` the number of rows of the
+    key (taken from the block counts, so it costs no extra pass).
 
     ``order_by`` must order the rows of a key totally. ``blocks`` are
     expressions that never decrease along ``order_by`` within a key and keep
@@ -54,19 +56,24 @@ def number_rows(
     before = Window.orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
     if partition_by:
         before = Window.partitionBy(*partition_by).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_cnt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    extra = []
+    if total:
+        everything = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
+        extra = [F.sum("_cnt").over(everything).alias(total)]
+    offsets = counts.select(*group, "_cnt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"), *extra)
+    carried = ["_off"] + ([total] if total else [])
 
     if keep_range is not None:
         first, last = keep_range[0] - start, keep_range[1] - start
         offsets = offsets.where((F.col("_off") + F.col("_cnt") > F.lit(first)) & (F.col("_off") <= F.lit(last)))
-        keyed = keyed.join(offsets.select(*group, "_off"), group)
+        keyed = keyed.join(offsets.select(*group, *carried), group)
         ranked = keyed.withColumn(
             "_r", F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
         )
     else:
         ranked = keyed.withColumn(
             "_r", F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
-        ).join(offsets.select(*group, "_off"), group)
+        ).join(offsets.select(*group, *carried), group)
 
     out = ranked.withColumn(name, (F.col("_off") + F.col("_r") - F.lit(1) + F.lit(start)).cast("long"))
     if keep_range is not None:
@@ -74,19 +81,41 @@ def number_rows(
     return out.drop(*bcols, "_off", "_r")
 
 
+def _file_blocks(block_rows: int) -> list:
+    return [F.col("file_name"), F.floor(F.col("line_no") / F.lit(block_rows))]
+
+
 def with_file_ordinal(
     lines: DataFrame,
     name: str = "ordinal",
     block_rows: int = DEFAULT_BLOCK_ROWS,
     keep_range: tuple[int, int] | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Zero-based position in file order: ``file_name`` byte-wise, then ``line_no``.
 
     ``(file_name, line_no)`` must be unique, which bounds every block by
-    ``block_rows`` lines even when one file holds most of the data.
+    ``block_rows`` lines even when one file holds most of the data. With
+    ``total`` the number of lines is added as a column.
+    """
+    return number_rows(
+        lines, ["file_name", "line_no"], _file_blocks(block_rows), name=name, keep_range=keep_range, total=total
+    )
+
+
+def with_file_sequence(
+    lines: DataFrame,
+    key: str,
+    name: str = "seq",
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """One-based number of each line within its ``key`` in file order.
+
+    No global position is needed: blocks are ``(file_name, line_no div
+    block_rows)`` within a key, so a key holding a third of all lines is
+    numbered by many tasks.
     """
-    blocks = [F.col("file_name"), F.floor(F.col("line_no") / F.lit(block_rows))]
-    return number_rows(lines, ["file_name", "line_no"], blocks, name=name, keep_range=keep_range)
+    return number_rows(lines, ["file_name", "line_no"], _file_blocks(block_rows), partition_by=[key], name=name, start=1)
 
 
 def with_key_sequence(

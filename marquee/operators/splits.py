@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.ordinal import with_key_sequence, with_ordinal_by
+from marquee.operators.ordinal import with_file_ordinal, with_file_sequence
 
 # Preset holdouts: name, first and last held-out line of each user, global cap.
 HOLDOUT_PRESETS = [("ra", 1, 10, 0), ("rb", 11, 20, 0)]
@@ -30,13 +30,13 @@ def fold_of(ordinal: Column, total: Column, k: int = DEFAULT_FOLDS) -> Column:
     return F.when(size == 0, F.lit(k)).otherwise(F.least(F.floor(ordinal / size), F.lit(k - 1)) + 1).cast("int")
 
 
-def kfold_labels(numbered: DataFrame, k: int = DEFAULT_FOLDS, ordinal: str = "ordinal") -> DataFrame:
-    """Add ``fold`` to lines carrying a zero-based file-order ``ordinal``.
+def kfold_labels(lines: DataFrame, k: int = DEFAULT_FOLDS) -> DataFrame:
+    """Add ``ordinal`` (file order) and ``fold`` to lines with ``file_name``, ``line_no``.
 
-    N is taken as a scalar subquery over the same lines.
+    N comes from the same block counts that give the positions.
     """
-    total = numbered.agg(F.count(F.lit(1))).scalar()
-    return numbered.withColumn("fold", fold_of(F.col(ordinal), total, k))
+    numbered = with_file_ordinal(lines, total="_lines")
+    return numbered.withColumn("fold", fold_of(F.col("ordinal"), F.col("_lines"), k)).drop("_lines")
 
 
 def kfold_sizes(spark: SparkSession, total: Column, k: int = DEFAULT_FOLDS) -> DataFrame:
@@ -54,34 +54,40 @@ def kfold_sets(labelled: DataFrame, k: int = DEFAULT_FOLDS) -> DataFrame:
     return expanded.withColumn("split", split).drop("fold").withColumnRenamed("_set", "fold")
 
 
-def per_user_holdout(
-    numbered: DataFrame, start: int, stop: int, max_test: int = 0, user: str = "userid", ordinal: str = "ordinal"
-) -> DataFrame:
-    """Add ``seq`` (per-user line number from 1) and ``split`` (test or train)."""
-    seq = with_key_sequence(numbered, user, ordinal, name="seq")
+def per_user_holdout(lines: DataFrame, start: int, stop: int, max_test: int = 0, user: str = "userid") -> DataFrame:
+    """Add ``seq`` (per-user line number from 1, file order) and ``split`` (test or train).
+
+    With ``max_test > 0`` the candidates are numbered in file order and only
+    blocks holding the first ``max_test`` are numbered line by line.
+    """
+    seq = with_file_sequence(lines, user)
     candidate = F.col("seq").between(F.lit(start), F.lit(stop))
     if max_test <= 0:
         return seq.withColumn("split", F.when(candidate, F.lit("test")).otherwise(F.lit("train")))
-    cands = with_ordinal_by(seq.where(candidate), ordinal, "_cand")
-    capped = cands.withColumn("split", F.when(F.col("_cand") < F.lit(max_test), F.lit("test")).otherwise(F.lit("train"))).drop("_cand")
-    rest = seq.where(~candidate).withColumn("split", F.lit("train"))
-    return capped.unionByName(rest)
+    first = with_file_ordinal(seq.where(candidate), name="_cand", keep_range=(0, max_test - 1))
+    test = first.select("file_name", "line_no", F.lit(True).alias("_test"))
+    marked = seq.join(test, ["file_name", "line_no"], "left")
+    split = F.when(F.coalesce(F.col("_test"), F.lit(False)), F.lit("test")).otherwise(F.lit("train"))
+    return marked.withColumn("split", split).drop("_test")
 
 
-def holdout_presets(numbered: DataFrame, presets=HOLDOUT_PRESETS, user: str = "userid", ordinal: str = "ordinal") -> DataFrame:
-    """Every line once per preset, with ``preset`` and ``split``.
+def holdout_presets(lines: DataFrame, presets=HOLDOUT_PRESETS, user: str = "userid") -> DataFrame:
+    """Every line once per preset, with ``preset``, ``seq`` and ``split``.
 
-    The per-user numbering is computed once and shared by presets without a cap.
+    The per-user numbering is computed once; presets without a cap are
+    applied to it in one pass by pairing each line with every preset.
     """
-    seq = with_key_sequence(numbered, user, ordinal, name="seq")
+    seq = with_file_sequence(lines, user)
+    uncapped = [p for p in presets if p[3] <= 0]
     parts = []
+    if uncapped:
+        ranges = F.array(*[F.struct(F.lit(n).alias("preset"), F.lit(a).alias("lo"), F.lit(b).alias("hi")) for n, a, b, _c in uncapped])
+        paired = seq.select("*", F.inline(ranges))
+        split = F.when(F.col("seq").between(F.col("lo"), F.col("hi")), F.lit("test")).otherwise(F.lit("train"))
+        parts.append(paired.withColumn("split", split).drop("lo", "hi"))
     for name, start, stop, cap in presets:
         if cap > 0:
-            part = per_user_holdout(numbered, start, stop, cap, user, ordinal).drop("seq")
-        else:
-            candidate = F.col("seq").between(F.lit(start), F.lit(stop))
-            part = seq.withColumn("split", F.when(candidate, F.lit("test")).otherwise(F.lit("train"))).drop("seq")
-        parts.append(part.withColumn("preset", F.lit(name)))
+            parts.append(per_user_holdout(lines, start, stop, cap, user).withColumn("preset", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee import session
 from marquee.operators import audit, fragments, lookups
-from marquee.operators.ordinal import with_file_ordinal, with_key_sequence
+from marquee.operators.ordinal import with_file_ordinal, with_file_sequence
 from marquee.sources.rating_lines import parse_lines, valid_lines
 from marquee.sources.sinks import write_escaped_text
 from marquee.sources.tables import read_table
@@ -117,8 +117,7 @@ RATING_LINE_SLICE_SQL = (
 
 def user_rating_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's lines numbered from 1 in file order."""
-    numbered = with_file_ordinal(lines(spark, tables_dir))
-    return with_key_sequence(numbered, "userid").select("file_name", "line_no", "userid", "seq")
+    return with_file_sequence(lines(spark, tables_dir), "userid").select("file_name", "line_no", "userid", "seq")
 
 
 USER_RATING_SEQUENCE_SQL = (

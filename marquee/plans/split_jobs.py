@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from marquee import session
 from marquee.operators import evaluation, splits
-from marquee.operators.ordinal import with_file_ordinal
 from marquee.plans.line_jobs import VALID_LINES_SQL
 from marquee.sources.rating_lines import rating_line_text, valid_lines
 from marquee.sources.sinks import write_lines
@@ -21,14 +20,14 @@ from marquee.sources.tables import read_table
 FOLDS = splits.DEFAULT_FOLDS
 
 
-def numbered_lines(spark: SparkSession, tables_dir: str, with_timestamp: bool = False) -> DataFrame:
-    """Valid lines with their zero-based file-order ``ordinal``."""
-    return with_file_ordinal(valid_lines(read_table(spark, tables_dir, "rating_lines"), with_timestamp))
+def flat_lines(spark: SparkSession, tables_dir: str, with_timestamp: bool = False) -> DataFrame:
+    """Valid lines (file_name, line_no, userid, movieid, rating[, timestamp])."""
+    return valid_lines(read_table(spark, tables_dir, "rating_lines"), with_timestamp)
 
 
 def kfold_fold_labels(spark: SparkSession, tables_dir: str, k: int = FOLDS) -> DataFrame:
     """Each valid line with its test fold."""
-    labelled = splits.kfold_labels(numbered_lines(spark, tables_dir), k)
+    labelled = splits.kfold_labels(flat_lines(spark, tables_dir), k)
     return labelled.select("file_name", "line_no", "userid", "movieid", "rating", "fold")
 
 
@@ -56,7 +55,7 @@ FROM folds LEFT JOIN counts USING (fold)
 
 def kfold_split_files(spark: SparkSession, tables_dir: str, k: int = FOLDS, out_root: str | None = None) -> DataFrame:
     """Write the k train and test sets; return (fold, split, file_name, line_no) of every set line."""
-    labelled = splits.kfold_labels(numbered_lines(spark, tables_dir, with_timestamp=True), k)
+    labelled = splits.kfold_labels(flat_lines(spark, tables_dir, with_timestamp=True), k)
     sets = splits.kfold_sets(labelled, k)
     named = sets.withColumn("set", F.concat(F.lit("r"), F.col("fold").cast("string"), F.lit("."), F.col("split")))
     write_lines(rating_line_text(), named, out_root or session.job_dir(spark, "kfold_split_files"), partition_by=["set"])
@@ -71,7 +70,7 @@ FROM folded, range(1, 6) t(i)
 
 def per_user_holdout(spark: SparkSession, tables_dir: str, start: int = 1, stop: int = 10, max_test: int = 0) -> DataFrame:
     """Each valid line with its split: a user's lines start..stop are test (up to a global cap)."""
-    out = splits.per_user_holdout(numbered_lines(spark, tables_dir), start, stop, max_test)
+    out = splits.per_user_holdout(flat_lines(spark, tables_dir), start, stop, max_test)
     return out.select("file_name", "line_no", "userid", "split")
 
 
@@ -86,7 +85,7 @@ SELECT file_name, line_no, userid, CASE WHEN seq BETWEEN 1 AND 10 THEN 'test' EL
 
 def holdout_split_files(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the ra and rb holdout sets; return (preset, split, file_name, line_no)."""
-    labelled = splits.holdout_presets(numbered_lines(spark, tables_dir, with_timestamp=True))
+    labelled = splits.holdout_presets(flat_lines(spark, tables_dir, with_timestamp=True))
     named = labelled.withColumn("set", F.concat(F.col("preset"), F.lit("."), F.col("split")))
     write_lines(rating_line_text(), named, out_root or session.job_dir(spark, "holdout_split_files"), partition_by=["set"])
     return labelled.select("preset", "split", "file_name", "line_no")
@@ -101,7 +100,7 @@ SELECT 'rb', CASE WHEN seq BETWEEN 11 AND 20 THEN 'test' ELSE 'train' END, file_
 
 def kfold_item_mean_rmse(spark: SparkSession, tables_dir: str, k: int = FOLDS) -> DataFrame:
     """RMSE of the per-movie mean predictor on each fold."""
-    labelled = splits.kfold_labels(numbered_lines(spark, tables_dir), k)
+    labelled = splits.kfold_labels(flat_lines(spark, tables_dir), k)
     return evaluation.kfold_item_mean_rmse(spark, labelled, k)
 
 
@@ -119,7 +118,7 @@ FROM folds LEFT JOIN scored ON scored.fold = folds.f GROUP BY folds.f
 
 def holdout_item_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of the per-movie mean predictor on the ra and rb holdouts."""
-    labelled = splits.holdout_presets(numbered_lines(spark, tables_dir))
+    labelled = splits.holdout_presets(flat_lines(spark, tables_dir))
     return evaluation.holdout_item_mean_rmse(spark, labelled, [p[0] for p in splits.HOLDOUT_PRESETS])
 
 

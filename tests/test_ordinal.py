@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from marquee.operators.ordinal import number_rows, with_file_ordinal, with_key_sequence, with_ordinal_by
+from marquee.operators.ordinal import number_rows, with_file_ordinal, with_file_sequence, with_key_sequence, with_ordinal_by
 
 SCHEMA = "file_name string, line_no long, userid long"
 
@@ -56,6 +56,14 @@ def test_key_sequence_with_hot_key(spark):
         seen[user] = seen.get(user, 0) + 1
         expected[(f, line)] = seen[user]
     assert got == expected
+    direct = with_file_sequence(spark.createDataFrame(rows, SCHEMA).repartition(5), "userid", block_rows=7)
+    assert {(r.file_name, r.line_no): r.seq for r in direct.collect()} == expected
+
+
+def test_total_column(spark):
+    rows = _rows(13)
+    df = with_file_ordinal(spark.createDataFrame(rows, SCHEMA), block_rows=9, total="n")
+    assert {r.n for r in df.collect()} == {len(rows)}
 
 
 def test_renumber_subset(spark):

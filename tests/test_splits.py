@@ -6,7 +6,6 @@ import random
 from pyspark.sql import functions as F
 
 from marquee.operators import evaluation, splits
-from marquee.operators.ordinal import with_file_ordinal
 
 FLAT = "file_name string, line_no long, userid long, movieid long, rating double"
 
@@ -14,7 +13,7 @@ FLAT = "file_name string, line_no long, userid long, movieid long, rating double
 def _lines(spark, n, users=1, seed=0):
     rng = random.Random(seed)
     rows = [("f", i + 1, rng.randint(1, users), rng.randint(1, 6), rng.choice([1.0, 2.5, 4.0, 5.0])) for i in range(n)]
-    return rows, with_file_ordinal(spark.createDataFrame(rows, FLAT))
+    return rows, spark.createDataFrame(rows, FLAT)
 
 
 def test_kfold_sizes_with_remainder(spark):
