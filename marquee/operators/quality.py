@@ -189,6 +189,15 @@ def clean_ratings(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size("rules") == 0).drop("rules")
 
 
+def checked_ratings(flagged: DataFrame) -> DataFrame:
+    """Clean rows and violations in one table: ``status`` is ``clean`` (rule
+    NULL) for rows that break nothing, ``violation`` for one row per rule
+    broken. Written partitioned by ``status``, both outputs come from one pass."""
+    exploded = flagged.select("userid", "movieid", "rating", "timestamp", F.explode_outer("rules").alias("rule"))
+    status = F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("violation"))
+    return exploded.withColumn("status", status)
+
+
 def catalog_rule_counts(tables: dict[str, DataFrame], now: int = DEFAULT_NOW) -> DataFrame:
     """One row per (table_name, rule) that applies, with the number of rows breaking it.
 

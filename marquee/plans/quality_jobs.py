@@ -121,12 +121,16 @@ FROM ratings
 
 
 def ratings_violation_rows(spark: SparkSession, tables_dir: str, now: int = NOW, out_root: str | None = None) -> DataFrame:
-    """Write the clean ratings rows; return one row per (ratings row, rule broken)."""
+    """Check every ratings row once and store the result partitioned by status:
+    ``status=clean`` is the table of rows breaking no rule, ``status=violation``
+    holds one row per (ratings row, rule broken), which is returned."""
     t = read_catalog(spark, tables_dir)
     flagged = Q.ratings_rule_flags(t["ratings"], t["users"], t["movies"], now)
     out = session.new_run_dir(out_root or session.job_dir(spark, "ratings_violation_rows"))
-    Q.clean_ratings(flagged).write.mode("errorifexists").parquet(f"{out}/clean")
-    return Q.ratings_violations(flagged)
+    Q.checked_ratings(flagged).write.mode("errorifexists").partitionBy("status").parquet(f"{out}/checked")
+    schema = "userid bigint, movieid bigint, rating double, timestamp bigint, rule string, status string"
+    stored = spark.read.schema(schema).parquet(f"{out}/checked")
+    return stored.where(F.col("status") == "violation").select("userid", "movieid", "rating", "timestamp", "rule")
 
 
 RATINGS_VIOLATION_ROWS_SQL = f"""
