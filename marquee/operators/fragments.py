@@ -42,7 +42,7 @@ RANGE = "range"
 ROUND_ROBIN = "roundrobin"
 
 # Fields of a commit record (one small JSON file per build or append).
-COMMIT_FIELDS = ("commit_id", "kind", "scheme", "n", "key", "lo", "hi", "cursor", "schema_json", "batch_id")
+COMMIT_FIELDS = ("commit_id", "kind", "scheme", "n", "key", "lo", "hi", "cursor", "sizes", "schema_json", "batch_id")
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ class Layout:
     lo: float
     hi: float
     cursor: int
+    sizes: tuple[int, ...]
     schema: T.StructType
     commits: tuple[str, ...]
     batches: tuple[str, ...]
@@ -114,6 +115,16 @@ def _written(spark: SparkSession, layout_path: str, commit_id: str, schema: T.St
     return spark.read.schema(full).option("basePath", frag).parquet(frag).where(F.col("commit_id") == F.lit(commit_id))
 
 
+def _commit_sizes(spark: SparkSession, layout_path: str, commit_id: str, schema: T.StructType, n: int) -> list[int]:
+    """Rows per fragment written under ``commit_id`` (one small aggregation;
+    files of other commits are skipped by their ``commit_id`` statistics)."""
+    counts = _written(spark, layout_path, commit_id, schema).groupBy("partition_num").count().collect()
+    sizes = [0] * n
+    for r in counts:
+        sizes[r["partition_num"]] = int(r["count"])
+    return sizes
+
+
 def _write_commit(spark: SparkSession, layout_path: str, seq: int, record: dict) -> None:
     """Publish a commit record as ``_commits/<seq>-<commit>-<batch>.json``.
 
@@ -159,6 +170,7 @@ def _open_run(spark: SparkSession, path: str) -> Layout:
         lo=float(last["lo"]),
         hi=float(last["hi"]),
         cursor=int(last["cursor"]),
+        sizes=tuple(int(x) for x in last["sizes"]),
         schema=T.StructType.fromJson(json.loads(last["schema_json"])),
         commits=tuple(p[1] for p in parts),
         batches=tuple(p[2] for p in parts if p[2] != "~"),
@@ -216,10 +228,12 @@ def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, h
         stored = spark.read.schema(_stored(schema)).parquet(f"{path}/base")
         inside, _outside = range_partition(stored, n, key, lo, hi)
         inside.write.mode("errorifexists").partitionBy("partition_num").parquet(f"{path}/fragments")
+        sizes = _commit_sizes(spark, path, commit_id, schema, n)
         cursor = 0
     else:
         _write_rows(path, df.select(*names, "partition_num"), commit_id, mode="errorifexists")
-        cursor = int(spark.read.schema(_stored(schema)).parquet(f"{path}/base").count() % n)
+        sizes = _commit_sizes(spark, path, commit_id, schema, n)
+        cursor = sum(sizes) % n
     _write_commit(
         spark,
         path,
@@ -233,6 +247,7 @@ def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, h
             "lo": float(lo),
             "hi": float(hi),
             "cursor": cursor,
+            "sizes": sizes,
             "schema_json": schema.json(),
             "batch_id": None,
         },
@@ -291,9 +306,11 @@ def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor
     if rejected is not None:
         rejected.withColumn("commit_id", F.lit(commit_id)).write.mode("append").parquet(f"{layout.path}/rejected")
     written = _written(spark, layout.path, commit_id, layout.schema)
+    added = _commit_sizes(spark, layout.path, commit_id, layout.schema, layout.n)
+    sizes = [a + b for a, b in zip(layout.sizes, added)]
     cursor = layout.cursor
     if cursor_of is not None:
-        cursor = int(cursor_of(written.count()))
+        cursor = int(cursor_of(sum(added)))
     seq = len(_commit_files(spark, layout.path))
     _write_commit(
         spark,
@@ -308,6 +325,7 @@ def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor
             "lo": layout.lo,
             "hi": layout.hi,
             "cursor": cursor,
+            "sizes": sizes,
             "schema_json": layout.schema.json(),
             "batch_id": batch_id,
         },
@@ -362,7 +380,8 @@ def append_round_robin(
 
 
 def fragment_sizes(layout: Layout) -> DataFrame:
-    """Rows per fragment, every fragment 0..n-1 listed (0 when empty)."""
+    """Rows per fragment, every fragment 0..n-1 listed (0 when empty), counted
+    from the stored rows."""
     spark = layout.spark
     counts = fragment_rows(layout).groupBy("partition_num").agg(F.count(F.lit(1)).alias("row_count"))
     ids = spark.range(layout.n).select(F.col("id").cast("int").alias("partition_num"))
@@ -371,6 +390,11 @@ def fragment_sizes(layout: Layout) -> DataFrame:
     )
 
 
+def recorded_sizes(layout: Layout) -> DataFrame:
+    """Rows per fragment as recorded by the commits (no scan of the rows)."""
+    return layout.spark.createDataFrame(list(enumerate(layout.sizes)), "partition_num int, row_count long")
+
+
 def least_loaded_plan(counts: list[int]) -> list[tuple[int, int, list[int]]]:
     """Segments of the least-loaded order for fragments with the given sizes.
 
@@ -410,16 +434,16 @@ def append_least_loaded(
     """Send each accepted row, in order, to the fragment holding the fewest rows
     at that moment (lowest index on ties), as if inserted one at a time.
 
-    Only the ``n`` fragment sizes reach the driver; rows are routed by a
-    column expression over their position in the batch.
+    The ``n`` fragment sizes come from the last commit record, so no stored
+    row is read; rows are routed by a column expression over their position
+    in the batch.
     """
     if layout.scheme != ROUND_ROBIN:
         raise ValueError("not a round-robin layout")
     accepted, rejected = _in_domain(layout, batch, lo, hi, key)
     if batch_id is not None and batch_id in layout.batches:
         return AppendResult(layout, accepted, rejected)
-    sizes = {r.partition_num: r.row_count for r in fragment_sizes(layout).collect()}
-    counts = [int(sizes.get(k, 0)) for k in range(layout.n)]
+    counts = list(layout.sizes)
     if ordinal is None:
         accepted = with_file_ordinal(accepted, name="_ordinal")
         ordinal = "_ordinal"

@@ -217,3 +217,14 @@ def test_valid_lines_feed_layouts(spark, scratch):
     result = fragments.build_range_layout(valid_lines(raw), f"{scratch}/range", 5)
     assert [r.line_no for r in result.accepted.collect()] == [2]
     assert [r.line_no for r in result.rejected.collect()] == [3]
+
+
+def test_recorded_sizes_follow_appends(spark, flat, scratch):
+    layout = fragments.build_range_layout(flat, f"{scratch}/range", 5).layout
+    assert list(layout.sizes) == [3, 3, 3, 5, 6]
+    more = spark.createDataFrame([("z.dat", 1, 4, 400, 0.5), ("z.dat", 2, 4, 401, 9.0)], FLAT)
+    after = fragments.append_range(layout, more).layout
+    assert list(after.sizes) == [4, 3, 3, 5, 6]
+    stored = [r.row_count for r in fragments.fragment_sizes(after).orderBy("partition_num").collect()]
+    assert stored == list(after.sizes)
+    assert [r.row_count for r in fragments.recorded_sizes(after).orderBy("partition_num").collect()] == stored
