@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,20 +21,27 @@ def range_bucket(value: Column | str, n: int, lo: float = 0.0, hi: float = 5.0)
     """Bucket ``k`` in ``0..n-1`` with ``lo + k*w < v <= lo + (k+1)*w``, ``w = (hi-lo)/n``.
 
     The first bucket also holds ``v = lo``. NULL, below ``lo`` or above ``hi``
-    give NULL. The comparison is done in the scaled form
-    ``k*(hi-lo) < (v-lo)*n <= (k+1)*(hi-lo)``, whose bounds are whole numbers
-    for whole ``lo``, ``hi``, so values on an edge, such as 1.0 for n = 5,
-    land in the lower bucket. Unlike ``width_bucket`` the buckets are closed on
-    the right.
+    give NULL. Values compare as the decimal numbers they print as, exactly:
+    a double estimate ``ceil((v-lo)*n/(hi-lo)) - 1`` is corrected by one step
+    with the test ``k*(hi-lo) < (v-lo)*n <= (k+1)*(hi-lo)`` done in decimal
+    arithmetic, which needs multiplications only. So 1.0 is bucket 0 and 1.5
+    bucket 1 for n = 5, and an edge such as 1.1 for n = 50 stays in the lower
+    bucket. Unlike ``width_bucket`` the buckets are closed on the right.
     """
     check_fragment_count(n)
     if not hi > lo:
         raise ValueError("hi must be greater than lo")
     v = F.col(value) if isinstance(value, str) else value
-    scaled = (v - F.lit(float(lo))) * F.lit(float(n)) / F.lit(float(hi - lo))
-    k = F.ceil(scaled).cast("int") - 1
-    k = F.greatest(k, F.lit(0))
-    k = F.least(k, F.lit(n - 1))
+    estimate = F.ceil((v - F.lit(float(lo))) * F.lit(float(n)) / F.lit(float(hi - lo))).cast("int") - 1
+    span = F.lit(Decimal(repr(float(hi))) - Decimal(repr(float(lo))))
+    scaled = (v.try_cast("decimal(25,17)") - F.lit(Decimal(repr(float(lo))))) * F.lit(n)
+    exact = (
+        F.when(scaled <= estimate * span, estimate - 1)
+        .when(scaled > (estimate + 1) * span, estimate + 1)
+        .otherwise(estimate)
+    )
+    k = F.coalesce(exact, estimate)
+    k = F.least(F.greatest(k, F.lit(0)), F.lit(n - 1))
     return F.when(v.between(F.lit(float(lo)), F.lit(float(hi))), k).cast("int")
 
 
@@ -40,7 +49,9 @@ def bucket_of(value: float, n: int, lo: float = 0.0, hi: float = 5.0) -> int | N
     """The same bucket for one Python number (used for lookup pruning)."""
     if value is None or math.isnan(value) or value < lo or value > hi:
         return None
-    k = math.ceil((value - lo) * n / (hi - lo)) - 1
+    scaled = (Fraction(repr(float(value))) - Fraction(repr(float(lo)))) * n
+    span = Fraction(repr(float(hi))) - Fraction(repr(float(lo)))
+    k = math.ceil(scaled / span) - 1
     return min(max(k, 0), n - 1)
 
 

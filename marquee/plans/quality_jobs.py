@@ -153,18 +153,17 @@ SELECT userid, movieid, rating, timestamp, 'timestamp_range' FROM ratings WHERE
 """
 
 
-def catalog_validated_load(spark: SparkSession, tables_dir: str, now: int = NOW, out_root: str | None = None) -> DataFrame:
-    """Load the seven catalog tables parents first, count every rule's violations,
-    and write each table that breaks none and whose parents were written.
+def validated_load(tables: dict[str, DataFrame], out_root: str, now: int = NOW) -> DataFrame:
+    """Count every rule's violations over the seven catalog tables, then write,
+    parents first, each table that breaks none and whose parents were written.
 
-    Returns (table_name, rule, violations). The counts are one small table;
-    only it reaches the driver, to decide which tables to write. Output goes
-    to a new run folder, with the rule counts stored beside the tables.
+    Returns (table_name, rule, violations), stored beside the tables in a new
+    run folder. The counts are one small table; only it reaches the driver, to
+    decide which tables to write.
     """
-    tables = read_catalog(spark, tables_dir)
-    out = session.new_run_dir(out_root or session.job_dir(spark, "catalog_validated_load"))
-    counts = Q.catalog_rule_counts(tables, now)
-    counts.write.mode("errorifexists").parquet(f"{out}/_rules")
+    spark = next(iter(tables.values())).sparkSession
+    out = session.new_run_dir(out_root)
+    Q.catalog_rule_counts(tables, now).write.mode("errorifexists").parquet(f"{out}/_rules")
     stored = spark.read.parquet(f"{out}/_rules")
     bad = {r.table_name for r in stored.where(F.col("violations") > 0).select("table_name").distinct().collect()}
     parents: dict[str, set[str]] = {}
@@ -179,6 +178,11 @@ def catalog_validated_load(spark: SparkSession, tables_dir: str, now: int = NOW,
     return stored
 
 
+def catalog_validated_load(spark: SparkSession, tables_dir: str, now: int = NOW, out_root: str | None = None) -> DataFrame:
+    """Validated load of the catalog tables in ``tables_dir`` (see ``validated_load``)."""
+    return validated_load(read_catalog(spark, tables_dir), out_root or session.job_dir(spark, "catalog_validated_load"), now)
+
+
 def _rule_sql() -> str:
     keys = {
         "users": ["userid"], "movies": ["movieid"], "taginfo": ["tagid"], "genres": ["genreid"],

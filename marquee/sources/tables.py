@@ -23,3 +23,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_catalog(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """All seven catalog tables, keyed by name."""
     return {name: read_table(spark, tables_dir, name) for name in schemas.CATALOG}
+
+
+def read_catalog_text(spark: SparkSession, folder: str, delim: str = "%") -> dict[str, DataFrame]:
+    """All seven catalog tables from headerless delimited text, one path per
+    table (``<folder>/<name>``, a file or a folder of files), each read with its
+    declared schema. A malformed line fails the read of its table."""
+    from marquee.sources.delimited import read_delimited
+
+    return {name: read_delimited(spark, f"{folder.rstrip('/')}/{name}", schema, delim) for name, schema in schemas.CATALOG.items()}

@@ -104,3 +104,36 @@ def test_default_timestamp(spark, catalog):
     given = catalog["ratings"].withColumn("timestamp", F.when(F.col("userid") == 1, None).otherwise(F.col("timestamp")))
     kept = Q.fill_default_timestamp(given, 42)
     assert sorted({x.timestamp for x in kept.collect()}, key=str) == sorted({None, 1000}, key=str)
+
+
+def test_validated_load_from_delimited_text(spark, catalog, scratch):
+    import os
+
+    from marquee.plans.quality_jobs import validated_load
+    from marquee.sources.delimited import write_delimited
+    from marquee.sources.tables import read_catalog_text
+
+    for name, df in catalog.items():
+        write_delimited(df, f"{scratch}/text/{name}")
+    tables = read_catalog_text(spark, f"{scratch}/text")
+    assert {n: sorted(map(tuple, t.collect()), key=str) for n, t in tables.items()} == {
+        n: sorted(map(tuple, t.collect()), key=str) for n, t in catalog.items()
+    }
+    counts = {(r.table_name, r.rule): r.violations for r in validated_load(tables, f"{scratch}/load").collect()}
+    assert len(counts) == 23 and set(counts.values()) == {0}
+    run = os.path.join(scratch, "load", sorted(os.listdir(f"{scratch}/load"))[-1])
+    assert {"users", "movies", "ratings", "hasagenre"} <= set(os.listdir(run))
+
+
+def test_rejected_parent_blocks_children(spark, catalog, scratch):
+    import os
+
+    from marquee.plans.quality_jobs import validated_load
+
+    tables = dict(catalog)
+    tables["users"] = tables["users"].unionByName(spark.createDataFrame([(1, "again")], schemas.USERS))
+    validated_load(tables, f"{scratch}/load")
+    run = os.path.join(scratch, "load", sorted(os.listdir(f"{scratch}/load"))[-1])
+    written = set(os.listdir(run))
+    assert "users" not in written and "ratings" not in written and "tags" not in written
+    assert {"movies", "genres", "taginfo", "hasagenre"} <= written
