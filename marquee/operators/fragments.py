@@ -115,13 +115,22 @@ def _written(spark: SparkSession, layout_path: str, commit_id: str, schema: T.St
     return spark.read.schema(full).option("basePath", frag).parquet(frag).where(F.col("commit_id") == F.lit(commit_id))
 
 
-def _commit_sizes(spark: SparkSession, layout_path: str, commit_id: str, schema: T.StructType, n: int) -> list[int]:
-    """Rows per fragment written under ``commit_id`` (one small aggregation;
-    files of other commits are skipped by their ``commit_id`` statistics)."""
-    counts = _written(spark, layout_path, commit_id, schema).groupBy("partition_num").count().collect()
-    sizes = [0] * n
-    for r in counts:
-        sizes[r["partition_num"]] = int(r["count"])
+def dealt_sizes(n: int, rows: int, cursor: int = 0) -> list[int]:
+    """Rows each fragment receives when ``rows`` rows are dealt from ``cursor``."""
+    return [rows // n + (1 if (k - cursor) % n < rows % n else 0) for k in range(n)]
+
+
+def least_loaded_sizes(counts: list[int], rows: int) -> list[int]:
+    """Fragment sizes after ``rows`` least-loaded inserts into fragments of ``counts``."""
+    sizes = list(counts)
+    segments = least_loaded_plan(counts)
+    for j, (first, _level, active) in enumerate(segments):
+        end = segments[j + 1][0] if j + 1 < len(segments) else None
+        take = rows - first if end is None else min(rows, end) - first
+        if take <= 0:
+            break
+        for i, f in enumerate(active):
+            sizes[f] += take // len(active) + (1 if i < take % len(active) else 0)
     return sizes
 
 
@@ -228,12 +237,13 @@ def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, h
         stored = spark.read.schema(_stored(schema)).parquet(f"{path}/base")
         inside, _outside = range_partition(stored, n, key, lo, hi)
         inside.write.mode("errorifexists").partitionBy("partition_num").parquet(f"{path}/fragments")
-        sizes = _commit_sizes(spark, path, commit_id, schema, n)
+        sizes = []
         cursor = 0
     else:
         _write_rows(path, df.select(*names, "partition_num"), commit_id, mode="errorifexists")
-        sizes = _commit_sizes(spark, path, commit_id, schema, n)
-        cursor = sum(sizes) % n
+        total = spark.read.schema(_stored(schema)).parquet(f"{path}/base").count()
+        sizes = dealt_sizes(n, total)
+        cursor = total % n
     _write_commit(
         spark,
         path,
@@ -297,20 +307,23 @@ def build_round_robin_layout(df: DataFrame, root: str, n: int, ordinal: str | No
 
 
 def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor_of=None,
-            rejected: DataFrame | None = None) -> tuple[Layout, DataFrame]:
+            rejected: DataFrame | None = None, sizes_of=None) -> tuple[Layout, DataFrame]:
     """Write rows (and rejected rows when given), then commit.
-    ``cursor_of(added_rows)`` gives the new cursor."""
+    ``cursor_of(added)`` and ``sizes_of(added)`` give the new cursor and
+    fragment sizes from the number of rows added."""
     spark = layout.spark
     commit_id = _new_commit_id()
     _write_rows(layout.path, rows.select(*layout.schema.fieldNames(), "partition_num"), commit_id)
     if rejected is not None:
         rejected.withColumn("commit_id", F.lit(commit_id)).write.mode("append").parquet(f"{layout.path}/rejected")
     written = _written(spark, layout.path, commit_id, layout.schema)
-    added = _commit_sizes(spark, layout.path, commit_id, layout.schema, layout.n)
-    sizes = [a + b for a, b in zip(layout.sizes, added)]
-    cursor = layout.cursor
-    if cursor_of is not None:
-        cursor = int(cursor_of(sum(added)))
+    cursor, sizes = layout.cursor, list(layout.sizes)
+    if cursor_of is not None or sizes_of is not None:
+        added = written.count()
+        if cursor_of is not None:
+            cursor = int(cursor_of(added))
+        if sizes_of is not None:
+            sizes = sizes_of(added)
     seq = len(_commit_files(spark, layout.path))
     _write_commit(
         spark,
@@ -375,7 +388,11 @@ def append_round_robin(
         accepted = with_file_ordinal(accepted, name="_ordinal")
         ordinal = "_ordinal"
     rows = round_robin_partition(accepted, layout.n, ordinal, layout.cursor).drop(ordinal)
-    new, written = _append(layout, rows, batch_id, cursor_of=lambda added: (layout.cursor + added) % layout.n)
+    new, written = _append(
+        layout, rows, batch_id,
+        cursor_of=lambda added: (layout.cursor + added) % layout.n,
+        sizes_of=lambda added: [a + b for a, b in zip(layout.sizes, dealt_sizes(layout.n, added, layout.cursor))],
+    )
     return AppendResult(new, written, rejected)
 
 
@@ -391,7 +408,10 @@ def fragment_sizes(layout: Layout) -> DataFrame:
 
 
 def recorded_sizes(layout: Layout) -> DataFrame:
-    """Rows per fragment as recorded by the commits (no scan of the rows)."""
+    """Rows per fragment of a round-robin layout as recorded by the commits
+    (no scan of the rows)."""
+    if layout.scheme != ROUND_ROBIN:
+        raise ValueError("sizes are recorded for round-robin layouts only")
     return layout.spark.createDataFrame(list(enumerate(layout.sizes)), "partition_num int, row_count long")
 
 
@@ -448,7 +468,7 @@ def append_least_loaded(
         accepted = with_file_ordinal(accepted, name="_ordinal")
         ordinal = "_ordinal"
     rows = accepted.withColumn("partition_num", least_loaded_fragment(F.col(ordinal), counts)).drop(ordinal)
-    new, written = _append(layout, rows, batch_id)
+    new, written = _append(layout, rows, batch_id, sizes_of=lambda added: least_loaded_sizes(counts, added))
     return AppendResult(new, written, rejected)
 
 

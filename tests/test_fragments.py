@@ -220,11 +220,27 @@ def test_valid_lines_feed_layouts(spark, scratch):
 
 
 def test_recorded_sizes_follow_appends(spark, flat, scratch):
-    layout = fragments.build_range_layout(flat, f"{scratch}/range", 5).layout
-    assert list(layout.sizes) == [3, 3, 3, 5, 6]
-    more = spark.createDataFrame([("z.dat", 1, 4, 400, 0.5), ("z.dat", 2, 4, 401, 9.0)], FLAT)
-    after = fragments.append_range(layout, more).layout
-    assert list(after.sizes) == [4, 3, 3, 5, 6]
+    layout = fragments.build_round_robin_layout(flat.where(F.col("line_no") <= 7), f"{scratch}/rr", 3)
+    assert list(layout.sizes) == [3, 2, 2] and layout.cursor == 1
+    more = spark.createDataFrame([("z.dat", i, 4, 400 + i, 0.5) for i in range(1, 6)], FLAT)
+    after = fragments.append_round_robin(layout, more).layout
     stored = [r.row_count for r in fragments.fragment_sizes(after).orderBy("partition_num").collect()]
-    assert stored == list(after.sizes)
-    assert [r.row_count for r in fragments.recorded_sizes(after).orderBy("partition_num").collect()] == stored
+    assert stored == list(after.sizes) == [4, 4, 4]
+    fuller = fragments.append_least_loaded(after, more.withColumn("file_name", F.lit("zz.dat"))).layout
+    stored = [r.row_count for r in fragments.fragment_sizes(fuller).orderBy("partition_num").collect()]
+    assert stored == list(fuller.sizes) == [6, 6, 5]
+    assert [r.row_count for r in fragments.recorded_sizes(fuller).orderBy("partition_num").collect()] == stored
+
+
+def test_least_loaded_sizes_match_one_at_a_time():
+    import random
+
+    rng = random.Random(3)
+    for _ in range(100):
+        counts = [rng.randint(0, 9) for _ in range(rng.randint(1, 7))]
+        rows = rng.randint(0, 40)
+        expected = list(counts)
+        for f in _one_at_a_time(counts, rows):
+            expected[f] += 1
+        assert fragments.least_loaded_sizes(counts, rows) == expected
+        assert sum(fragments.dealt_sizes(len(counts), rows, rng.randint(0, 6))) == rows
