@@ -10,6 +10,7 @@ from marquee.sources import schemas
 
 @pytest.fixture()
 def catalog(spark):
+    # A made-up catalog: repeated titles, a NULL rating, an unrated movie and a movie without genre.
     ratings = [(u, 1, 4.0, 1000) for u in range(1, 11)]
     ratings += [(u, 2, 2.0, 1000) for u in range(1, 10)] + [(10, 2, None, 1000)]
     ratings += [(u, 3, 1.0, 1000) for u in range(1, 10)] + [(1, 5, 5.0, 1000)]

@@ -11,6 +11,7 @@ from marquee.functions.geo import haversine_miles
 from marquee.operators import search as S
 from marquee.sources import schemas
 
+# Made-up directory documents placed around the origin, the antimeridian and the pole.
 DOCS = [
     (1, "Alpha", "a", "Northby", "NA", 0.0, 0.0, ["Food", "Bakeries"]),
     (2, "Alpha", "b", "Northby", "NA", 0.1, 0.0, ["Food"]),

@@ -16,6 +16,7 @@ LINES = "file_name string, line_no long, line string"
 
 
 def test_line_rules(spark):
+    # Made-up delivery lines, valid and deliberately malformed.
     cases = [
         ("1::2::3.5::100", (1, 2, 3.5)),
         ("1::2::4::100\r", (1, 2, 4.0)),
@@ -93,6 +94,7 @@ def test_delimited_malformed_fails_whole_read(spark, scratch, bad):
 
 
 def test_documents_round_trip(spark, scratch):
+    # Made-up business documents with missing fields and odd text.
     rows = [
         (1, "Alpha", "1 Main St\nNorthby", "Northby", "NA", 0.0, 0.0, ["Food", "Bakeries"]),
         (1, "Alpha", "1 Main St\nNorthby", "Northby", "NA", 0.0, 0.0, ["Food", "Bakeries"]),
@@ -127,6 +129,7 @@ def test_movie_lines(spark, scratch):
 
 
 def test_text_sinks(spark, scratch):
+    # Made-up values containing separators and line breaks.
     df = spark.createDataFrame([("A$B", "1\nSt", None, "S"), ("C", "D", "E", "F")], "name string, full_address string, city string, state string")
     write_joined_text(df, ["name", "full_address", "city", "state"], "$", f"{scratch}/city")
     text = "\n".join(sorted(r.value for r in read_latest_text(spark, f"{scratch}/city").collect()))

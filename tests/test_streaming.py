@@ -35,9 +35,13 @@ def _copy_parts(src, dst, names):
                 os.link(f"{src}/{name}/{f}", f"{dst}/{name}-{f}")
 
 
+def _dirty_or_small(data_dir):
+    return f"{data_dir}/odd" if os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/sf0.01"
+
+
 @pytest.fixture()
 def raw_lines(spark, data_dir):
-    return spark.read.schema(schemas.RATING_LINES).parquet(f"{data_dir}/odd/rating_lines.parquet")
+    return spark.read.schema(schemas.RATING_LINES).parquet(f"{_dirty_or_small(data_dir)}/rating_lines.parquet")
 
 
 def _run(spark, start, landing, out, ck, max_files=1):
@@ -98,7 +102,7 @@ def test_range_stream_rejects_out_of_domain(spark, raw_lines, scratch):
 
 
 def test_genre_average_stream(spark, data_dir, scratch):
-    tables = f"{data_dir}/odd"
+    tables = _dirty_or_small(data_dir)
     ratings = spark.read.schema(schemas.RATINGS).parquet(f"{tables}/ratings.parquet")
     hasagenre = spark.read.schema(schemas.HASAGENRE).parquet(f"{tables}/hasagenre.parquet")
     genres = spark.read.schema(schemas.GENRES).parquet(f"{tables}/genres.parquet")
