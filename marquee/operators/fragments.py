@@ -90,21 +90,14 @@ def _stored(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("commit_id", T.StringType())])
 
 
-def _write_rows(layout_path: str, rows: DataFrame, commit_id: str, base: DataFrame | None = None, mode: str = "append") -> None:
-    """Write rows to their fragments, then to the base table.
-
-    The base table gets ``base`` when given (a range build also keeps the
-    out-of-domain rows there), otherwise the fragment rows just written, read
-    back, so rows whose placement needed a numbering pass are not numbered
-    twice.
-    """
+def _write_rows(layout_path: str, rows: DataFrame, commit_id: str, mode: str = "append") -> None:
+    """Write rows to their fragments, then copy the rows just written to the
+    base table, so rows whose placement needed a numbering pass are not
+    numbered twice."""
     spark = rows.sparkSession
     frag = f"{layout_path}/fragments"
     rows.withColumn("commit_id", F.lit(commit_id)).write.mode(mode).partitionBy("partition_num").parquet(frag)
-    if base is None:
-        base = _written(spark, layout_path, commit_id, _row_schema(rows)).drop("partition_num")
-    else:
-        base = base.drop("partition_num").withColumn("commit_id", F.lit(commit_id))
+    base = _written(spark, layout_path, commit_id, _row_schema(rows)).drop("partition_num")
     base.write.mode(mode).parquet(f"{layout_path}/base")
 
 
