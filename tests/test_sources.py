@@ -145,3 +145,18 @@ def test_flat_lines_keep_columns(spark):
     df = spark.createDataFrame([("f", 1, "1::2::3::4")], LINES)
     assert valid_lines(df, with_timestamp=True).columns == ["file_name", "line_no", "userid", "movieid", "rating", "timestamp"]
     assert valid_lines(df).where(F.col("rating") == 3.0).count() == 1
+
+
+def test_line_numbers_survive_file_splits(spark, scratch):
+    # A made-up delivery large enough to be cut into many splits.
+    lines = [f"{i % 97}::{i}::{(i % 11) / 2}::{1000 + i}" for i in range(1, 3001)]
+    with open(os.path.join(scratch, "big.dat"), "w", newline="") as f:
+        f.write("\r\n".join(lines) + "\r\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 10
+        got = {r.line_no: r.line for r in read_rating_files(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {i: f"{line}\r" for i, line in enumerate(lines, start=1)}
