@@ -42,7 +42,9 @@ RANGE = "range"
 ROUND_ROBIN = "roundrobin"
 
 # Fields of a commit record (one small JSON file per build or append).
-COMMIT_FIELDS = ("commit_id", "kind", "scheme", "n", "key", "lo", "hi", "cursor", "sizes", "schema_json", "batch_id")
+COMMIT_FIELDS = (
+    "commit_id", "kind", "scheme", "n", "key", "lo", "hi", "bounds", "cursor", "sizes", "schema_json", "batch_id",
+)
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,7 @@ class Layout:
     key: str
     lo: float
     hi: float
+    bounds: tuple[tuple[int, float, float], ...]
     cursor: int
     sizes: tuple[int, ...]
     schema: T.StructType
@@ -171,6 +174,7 @@ def _open_run(spark: SparkSession, path: str) -> Layout:
         key=last["key"],
         lo=float(last["lo"]),
         hi=float(last["hi"]),
+        bounds=tuple(tuple(b) for b in last.get("bounds", [])),
         cursor=int(last["cursor"]),
         sizes=tuple(int(x) for x in last["sizes"]),
         schema=T.StructType.fromJson(json.loads(last["schema_json"])),
@@ -202,8 +206,11 @@ def base_rows(layout: Layout) -> DataFrame:
 
 
 def range_metadata(layout: Layout) -> DataFrame:
-    """One row per fragment: partition_num, min_value, max_value (every fragment, even empty)."""
-    rows = bucket_bounds(layout.n, layout.lo, layout.hi)
+    """One row per fragment: partition_num, min_value, max_value (every fragment,
+    even empty), as stored in the layout's commit record."""
+    if layout.scheme != RANGE:
+        raise ValueError("not a range layout")
+    rows = [(int(k), float(a), float(b)) for k, a, b in layout.bounds]
     return layout.spark.createDataFrame(rows, "partition_num int, min_value double, max_value double")
 
 
@@ -249,6 +256,7 @@ def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, h
             "key": key,
             "lo": float(lo),
             "hi": float(hi),
+            "bounds": [list(b) for b in bucket_bounds(n, lo, hi)] if scheme == RANGE else [],
             "cursor": cursor,
             "sizes": sizes,
             "schema_json": schema.json(),
@@ -330,6 +338,7 @@ def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor
             "key": layout.key,
             "lo": layout.lo,
             "hi": layout.hi,
+            "bounds": [list(b) for b in bucket_bounds(layout.n, layout.lo, layout.hi)] if layout.scheme == RANGE else [],
             "cursor": cursor,
             "sizes": sizes,
             "schema_json": layout.schema.json(),
