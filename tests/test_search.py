@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from rowsets import rows_of
 from marquee.functions.geo import haversine_miles
 from marquee.operators import search as S
 from marquee.sources import schemas

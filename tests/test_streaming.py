@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from rowsets import rows_of
 from marquee.operators import fragments
 from marquee.operators.genres import avg_rating_per_genre
 from marquee.operators.ordinal import with_file_ordinal
