@@ -1,12 +1,16 @@
 """Range and round-robin fragment layouts with routed appends.
 
 A *layout* splits a table into ``n`` fragments and stores them as one Parquet
-dataset partitioned by ``partition_num``, next to the base table and a small
-commit log::
+dataset partitioned by ``partition_num``, next to a small commit log::
 
-    <root>/run=<id>/base/                      every input row
-    <root>/run=<id>/fragments/partition_num=k/ the rows of fragment k
-    <root>/run=<id>/_commits/<seq>-<commit>/   one record per build or append
+    <root>/run=<id>/rows/partition_num=k/                      fragment k
+    <root>/run=<id>/rows/partition_num=__HIVE_DEFAULT_PARTITION__/
+                                               rows of a range build outside the domain
+    <root>/run=<id>/_commits/<seq>-<commit>-<batch>.json       one record per build or append
+
+The dataset is also the base table: the base table is every stored row, the
+fragments are the numbered partitions. Each row is written once, so a layout
+costs one copy of the data, not two.
 
 Every stored row carries the ``commit_id`` of the write that added it, and
 readers keep only rows of committed writes. A build or append first writes
@@ -65,13 +69,9 @@ class Layout:
     commits: tuple[str, ...]
     batches: tuple[str, ...]
 
-    @property
-    def base_path(self) -> str:
-        return f"{self.path}/base"
-
     @property
     def fragments_path(self) -> str:
-        return f"{self.path}/fragments"
+        return f"{self.path}/rows"
 
     @property
     def commits_path(self) -> str:
@@ -94,21 +94,23 @@ def _stored(schema: T.StructType) -> T.StructType:
 
 
 def _write_rows(layout_path: str, rows: DataFrame, commit_id: str, mode: str = "append") -> None:
-    """Write rows to their fragments, then copy the rows just written to the
-    base table, so rows whose placement needed a numbering pass are not
-    numbered twice."""
-    spark = rows.sparkSession
-    frag = f"{layout_path}/fragments"
+    """Write rows (with ``partition_num``) in one pass, partitioned by fragment."""
+    frag = f"{layout_path}/rows"
     rows.withColumn("commit_id", F.lit(commit_id)).write.mode(mode).partitionBy("partition_num").parquet(frag)
-    base = _written(spark, layout_path, commit_id, _row_schema(rows)).drop("partition_num")
-    base.write.mode(mode).parquet(f"{layout_path}/base")
 
 
-def _written(spark: SparkSession, layout_path: str, commit_id: str, schema: T.StructType) -> DataFrame:
-    """Fragment rows written under ``commit_id`` (with commit_id and partition_num)."""
-    frag = f"{layout_path}/fragments"
+def _read_rows(spark: SparkSession, layout_path: str, schema: T.StructType) -> DataFrame:
+    """Every stored row of a layout (committed or not), with commit_id and partition_num."""
+    frag = f"{layout_path}/rows"
     full = T.StructType(list(_stored(schema).fields) + [T.StructField("partition_num", T.IntegerType())])
-    return spark.read.schema(full).option("basePath", frag).parquet(frag).where(F.col("commit_id") == F.lit(commit_id))
+    if not session.path_exists(spark, frag):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", frag).parquet(frag)
+
+
+def _written(spark: SparkSession, layout_path: str, commit_id: str, schema: T.StructType) -> DataFrame:
+    """Rows written under ``commit_id`` (with commit_id and partition_num)."""
+    return _read_rows(spark, layout_path, schema).where(F.col("commit_id") == F.lit(commit_id))
 
 
 def dealt_sizes(n: int, rows: int, cursor: int = 0) -> list[int]:
@@ -183,26 +185,27 @@ def _open_run(spark: SparkSession, path: str) -> Layout:
     )
 
 
+def _committed(layout: Layout) -> DataFrame:
+    rows = _read_rows(layout.spark, layout.path, layout.schema)
+    return rows.where(F.col("commit_id").isin(list(layout.commits))).drop("commit_id")
+
+
 def fragment_rows(layout: Layout, partitions: list[int] | None = None) -> DataFrame:
     """Committed fragment rows with ``partition_num``; ``partitions`` prunes folders."""
-    spark = layout.spark
-    schema = T.StructType(list(_stored(layout.schema).fields) + [T.StructField("partition_num", T.IntegerType())])
-    if not session.path_exists(spark, layout.fragments_path):
-        return spark.createDataFrame([], schema).drop("commit_id")
-    df = spark.read.schema(schema).option("basePath", layout.fragments_path).parquet(layout.fragments_path)
+    rows = _committed(layout)
     if partitions is not None:
-        df = df.where(F.col("partition_num").isin(partitions))
-    return df.where(F.col("commit_id").isin(list(layout.commits))).drop("commit_id")
+        return rows.where(F.col("partition_num").isin(partitions))
+    return rows.where(F.col("partition_num").isNotNull())
 
 
 def base_rows(layout: Layout) -> DataFrame:
-    """Committed rows of the base table."""
-    spark = layout.spark
-    schema = _stored(layout.schema)
-    if not session.path_exists(spark, layout.base_path):
-        return spark.createDataFrame([], schema).drop("commit_id")
-    df = spark.read.schema(schema).parquet(layout.base_path)
-    return df.where(F.col("commit_id").isin(list(layout.commits))).drop("commit_id")
+    """Committed rows of the base table: every stored row."""
+    return _committed(layout).drop("partition_num")
+
+
+def outside_rows(layout: Layout) -> DataFrame:
+    """Committed rows kept in the base table but in no fragment (range builds)."""
+    return _committed(layout).where(F.col("partition_num").isNull()).drop("partition_num")
 
 
 def range_metadata(layout: Layout) -> DataFrame:
@@ -222,10 +225,8 @@ def round_robin_metadata(layout: Layout) -> DataFrame:
 def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, hi: float) -> Layout:
     """Write a new layout of ``df`` (with ``partition_num`` for round-robin) and commit it.
 
-    Range: the base table is written first and the fragments are computed
-    from the stored base, so the input is evaluated once. Round-robin: the
-    fragments are written first and the base table is copied from them, so
-    the numbering pass runs once.
+    Every row is written once, with its fragment (NULL outside a range
+    domain), so the input is evaluated once.
     """
     spark = df.sparkSession
     path = session.new_run_dir(root)
@@ -233,15 +234,13 @@ def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, h
     schema = _row_schema(df)
     names = schema.fieldNames()
     if scheme == RANGE:
-        df.select(*names).withColumn("commit_id", F.lit(commit_id)).write.mode("errorifexists").parquet(f"{path}/base")
-        stored = spark.read.schema(_stored(schema)).parquet(f"{path}/base")
-        inside, _outside = range_partition(stored, n, key, lo, hi)
-        inside.write.mode("errorifexists").partitionBy("partition_num").parquet(f"{path}/fragments")
+        placed = df.select(*names).withColumn("partition_num", range_bucket(F.col(key), n, lo, hi))
+        _write_rows(path, placed, commit_id, mode="errorifexists")
         sizes = []
         cursor = 0
     else:
         _write_rows(path, df.select(*names, "partition_num"), commit_id, mode="errorifexists")
-        total = spark.read.schema(_stored(schema)).parquet(f"{path}/base").count()
+        total = _written(spark, path, commit_id, schema).count()
         sizes = dealt_sizes(n, total)
         cursor = total % n
     _write_commit(
@@ -282,8 +281,7 @@ def build_range_layout(df: DataFrame, root: str, n: int, key: str = "rating", lo
     """
     check_fragment_count(n)
     layout = _build(df, root, RANGE, n, key, lo, hi)
-    outside = base_rows(layout).where(~F.col(key).between(F.lit(float(lo)), F.lit(float(hi))) | F.col(key).isNull())
-    return AppendResult(layout, fragment_rows(layout), outside)
+    return AppendResult(layout, fragment_rows(layout), outside_rows(layout))
 
 
 def round_robin_partition(df: DataFrame, n: int, ordinal: str = "ordinal", cursor: int = 0) -> DataFrame:
@@ -297,7 +295,7 @@ def build_round_robin_layout(df: DataFrame, root: str, n: int, ordinal: str | No
 
     Without an ``ordinal`` column the order is file order
     (``file_name``, ``line_no``). The cursor ``N mod n`` is derived from the
-    written base table, so the rows are not counted twice.
+    written rows, so the input is not counted separately.
     """
     check_fragment_count(n)
     if ordinal is None:
