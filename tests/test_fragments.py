@@ -244,3 +244,16 @@ def test_least_loaded_sizes_match_one_at_a_time():
             expected[f] += 1
         assert fragments.least_loaded_sizes(counts, rows) == expected
         assert sum(fragments.dealt_sizes(len(counts), rows, rng.randint(0, 6))) == rows
+
+
+def test_range_append_in_halves_equals_one_build(spark, flat, scratch):
+    base = flat.where(F.col("line_no") <= 10)
+    batch = flat.where(F.col("line_no") > 10).withColumn("file_name", F.lit("z.dat"))
+    layout = fragments.build_range_layout(base, f"{scratch}/a", 5).layout
+    first = fragments.append_range(layout, batch.where(F.col("line_no") <= 15))
+    second = fragments.append_range(first.layout, batch.where(F.col("line_no") > 15))
+    whole = fragments.build_range_layout(base.unionByName(batch), f"{scratch}/b", 5)
+    def placed(df):
+        return sorted((r.file_name, r.line_no, r.partition_num) for r in df.collect())
+    assert placed(fragments.fragment_rows(second.layout)) == placed(whole.accepted)
+    assert fragments.base_rows(second.layout).count() == fragments.base_rows(whole.layout).count() == 20

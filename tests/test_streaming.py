@@ -111,3 +111,29 @@ def test_genre_average_stream(spark, data_dir, scratch):
     stream = RS.read_stream(spark, src, schemas.RATINGS, max_files_per_trigger=1)
     RS.start_genre_average(stream, hasagenre, genres, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     assert rows_of(RS.published_genre_average(spark, f"{scratch}/out")) == rows_of(avg_rating_per_genre(genres, hasagenre, ratings))
+
+
+def test_genre_average_survives_restart(spark, data_dir, scratch):
+    tables = _dirty_or_small(data_dir)
+    ratings = spark.read.schema(schemas.RATINGS).parquet(f"{tables}/ratings.parquet")
+    hasagenre = spark.read.schema(schemas.HASAGENRE).parquet(f"{tables}/hasagenre.parquet")
+    genres = spark.read.schema(schemas.GENRES).parquet(f"{tables}/genres.parquet")
+    ratings.repartition(4).write.parquet(f"{scratch}/staged/all")
+    parts = sorted(f for f in os.listdir(f"{scratch}/staged/all") if f.endswith(".parquet"))
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+
+    def run():
+        stream = RS.read_stream(spark, landing, schemas.RATINGS, max_files_per_trigger=1)
+        RS.start_genre_average(stream, hasagenre, genres, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+
+    for f in parts[:2]:
+        os.link(f"{scratch}/staged/all/{f}", f"{landing}/{f}")
+    run()
+    # A batch replayed after a stop must not be counted twice.
+    last = RS.Ledger(spark, f"{scratch}/out")._entries()[-1]
+    RS.genre_average_batch(spark.read.parquet(f"{landing}/{parts[1]}"), int(last.split("-")[0]), f"{scratch}/out", hasagenre, genres)
+    for f in parts[2:]:
+        os.link(f"{scratch}/staged/all/{f}", f"{landing}/{f}")
+    run()
+    assert rows_of(RS.published_genre_average(spark, f"{scratch}/out")) == rows_of(avg_rating_per_genre(genres, hasagenre, ratings))
