@@ -31,10 +31,15 @@ def _mean(s: str = "_sum", c: str = "_cnt") -> Column:
     return F.when(F.col(c) > 0, F.col(s) / F.col(c)).cast("double")
 
 
-def _weighted_mean(links: DataFrame, ratings: DataFrame, group: list[str]) -> DataFrame:
+def _totals(ratings: DataFrame, totals: DataFrame | None) -> DataFrame:
+    return totals if totals is not None else movie_totals(ratings)
+
+
+def _weighted_mean(links: DataFrame, ratings: DataFrame, group: list[str], totals: DataFrame | None = None) -> DataFrame:
     """Sums over (link row, rating row) pairs grouped by ``group``; ``links`` has
-    ``movieid``, the group columns and ``_copies`` (link rows per group and movie)."""
-    joined = links.join(movie_totals(ratings), "movieid")
+    ``movieid``, the group columns and ``_copies`` (link rows per group and movie).
+    ``totals`` are precomputed ``movie_totals`` of ``ratings`` when given."""
+    joined = links.join(_totals(ratings, totals), "movieid")
     return joined.groupBy(*group).agg(
         F.sum(F.col("_sum") * F.col("_copies")).alias("_sum"),
         F.sum(F.col("_cnt") * F.col("_copies")).alias("_cnt"),
@@ -57,17 +62,17 @@ def movies_per_genre(genres: DataFrame, hasagenre: DataFrame) -> DataFrame:
     )
 
 
-def avg_rating_per_genre(genres: DataFrame, hasagenre: DataFrame, ratings: DataFrame) -> DataFrame:
+def avg_rating_per_genre(genres: DataFrame, hasagenre: DataFrame, ratings: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """name, rating: mean rating per genre id over (link, rating) pairs."""
     links = hasagenre.groupBy("movieid", "genreid").agg(F.count(F.lit(1)).alias("_copies"))
-    per_genre = _weighted_mean(links, ratings, ["genreid"])
+    per_genre = _weighted_mean(links, ratings, ["genreid"], totals)
     return per_genre.join(genres, "genreid").select("name", _mean().alias("rating"))
 
 
-def frequently_rated_movies(movies: DataFrame, ratings: DataFrame, threshold: int = 10) -> DataFrame:
+def frequently_rated_movies(movies: DataFrame, ratings: DataFrame, threshold: int = 10, totals: DataFrame | None = None) -> DataFrame:
     """title, countofratings for movies with at least ``threshold`` rating rows."""
-    totals = movie_totals(ratings).where(F.col("_rows") >= F.lit(threshold))
-    return movies.join(totals, "movieid").select("title", F.col("_cnt").cast("long").alias("countofratings"))
+    frequent = _totals(ratings, totals).where(F.col("_rows") >= F.lit(threshold))
+    return movies.join(frequent, "movieid").select("title", F.col("_cnt").cast("long").alias("countofratings"))
 
 
 def genre_members(genres: DataFrame, hasagenre: DataFrame, name: str) -> DataFrame:
@@ -80,16 +85,17 @@ def movies_in_genre(movies: DataFrame, hasagenre: DataFrame, genres: DataFrame,
     return genre_members(genres, hasagenre, name).join(movies, "movieid").select("movieid", "title")
 
 
-def avg_rating_per_movie(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def avg_rating_per_movie(movies: DataFrame, ratings: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """title, average per rated movie id (titles may repeat)."""
-    return movies.join(movie_totals(ratings), "movieid").select("title", _mean().alias("average"))
+    return movies.join(_totals(ratings, totals), "movieid").select("title", _mean().alias("average"))
 
 
-def avg_rating_in_genre(ratings: DataFrame, hasagenre: DataFrame, genres: DataFrame, name: str) -> DataFrame:
+def avg_rating_in_genre(ratings: DataFrame, hasagenre: DataFrame, genres: DataFrame, name: str,
+                        totals: DataFrame | None = None) -> DataFrame:
     """One row, average: over every (rating, link, genre row) triple with that genre name."""
     named = genres.where(F.col("name") == F.lit(name)).groupBy("genreid").agg(F.count(F.lit(1)).alias("_names"))
     links = hasagenre.join(named, "genreid").groupBy("movieid").agg(F.sum("_names").alias("_copies"))
-    return _weighted_mean(links, ratings, []).select(_mean().alias("average"))
+    return _weighted_mean(links, ratings, [], totals).select(_mean().alias("average"))
 
 
 def genre_intersection(genres: DataFrame, hasagenre: DataFrame, a: str, b: str) -> DataFrame:
@@ -106,10 +112,10 @@ def genre_difference(genres: DataFrame, hasagenre: DataFrame, a: str, b: str) ->
     return ma.join(mb, "movieid", "left_anti")
 
 
-def avg_rating_of_movies(ratings: DataFrame, movie_rows: DataFrame) -> DataFrame:
+def avg_rating_of_movies(ratings: DataFrame, movie_rows: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """One row, average: mean rating over every (rating, movie row) pair."""
     links = movie_rows.groupBy("movieid").agg(F.count(F.lit(1)).alias("_copies"))
-    return _weighted_mean(links, ratings, []).select(_mean().alias("average"))
+    return _weighted_mean(links, ratings, [], totals).select(_mean().alias("average"))
 
 
 def avg_rating_both_genres(ratings, hasagenre, genres, a: str, b: str) -> DataFrame:

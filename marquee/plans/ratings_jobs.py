@@ -258,16 +258,19 @@ def ratings_report_tables(spark: SparkSession, tables_dir: str, out_root: str |
     romance = store("romanceonly", G.genre_members(t["genres"], t["hasagenre"], "Romance"))
     romcom = store("romcom", romance.select("movieid").join(comedy.select("movieid"), "movieid"))
     romance_only = store("romancebutnotcomedy", romance.select("movieid").join(comedy.select("movieid"), "movieid", "left_anti"))
+    # Per-movie rating sums, computed once from the ratings and shared by six answers.
+    totals = store("_work/movie_totals", G.movie_totals(t["ratings"]))
+    r = t["ratings"]
     answers = {
         "query1": G.movies_per_genre(t["genres"], t["hasagenre"]),
-        "query2": G.avg_rating_per_genre(t["genres"], t["hasagenre"], t["ratings"]),
-        "query3": G.frequently_rated_movies(t["movies"], t["ratings"]),
+        "query2": G.avg_rating_per_genre(t["genres"], t["hasagenre"], r, totals),
+        "query3": G.frequently_rated_movies(t["movies"], r, totals=totals),
         "query4": t["movies"].join(comedy, "movieid").select("movieid", "title"),
-        "query5": G.avg_rating_per_movie(t["movies"], t["ratings"]),
-        "query6": G.avg_rating_in_genre(t["ratings"], t["hasagenre"], t["genres"], "Comedy"),
-        "query7": G.avg_rating_of_movies(t["ratings"], romcom),
-        "query8": G.avg_rating_of_movies(t["ratings"], romance_only),
-        "query9": G.ratings_by_user(t["ratings"], user),
+        "query5": G.avg_rating_per_movie(t["movies"], r, totals),
+        "query6": G.avg_rating_in_genre(r, t["hasagenre"], t["genres"], "Comedy", totals),
+        "query7": G.avg_rating_of_movies(r, romcom, totals),
+        "query8": G.avg_rating_of_movies(r, romance_only, totals),
+        "query9": G.ratings_by_user(r, user),
     }
     for name, df in answers.items():
         store(name, df)
