@@ -53,20 +53,38 @@ def unescape(field: Column, delim: str) -> Column:
 
 
 def parse_delimited(lines: DataFrame, schema: T.StructType, delim: str = "%", line_col: str = "value") -> DataFrame:
-    """Parse a DataFrame of text lines into typed rows of ``schema``."""
-    pat = line_pattern(delim, len(schema.fields))
+    """Parse a DataFrame of text lines into typed rows of ``schema``.
+
+    Lines without a backslash (almost all of them) are split on the delimiter
+    directly; only lines with escapes go through the escape-aware pattern.
+    The fields are produced by a one-row generator, so the validity check
+    does not evaluate the pattern again.
+    """
+    k = len(schema.fields)
+    pat = line_pattern(delim, k)
     line = F.col(line_col)
-    raw = [unescape(F.regexp_extract(line, pat, i + 1), delim) for i in range(len(schema.fields))]
-    shaped = line.rlike(pat)
+    plain = ~line.contains("\\")
+    simple = F.split(line, re.escape(delim), -1)
+    escaped = F.array(*[F.regexp_extract(line, pat, i + 1) for i in range(k)])
+    parsed = F.struct(
+        plain.alias("_plain"),
+        F.when(plain, F.size(simple) == F.lit(k)).otherwise(line.rlike(pat)).alias("_shaped"),
+        F.when(plain, simple).otherwise(escaped).alias("_fields"),
+    )
+    fields = lines.select(line_col, F.inline(F.array(parsed)))
+    raw = []
+    for i in range(k):
+        value = F.try_element_at(F.col("_fields"), F.lit(i + 1))
+        raw.append(F.when(F.col("_plain"), value).otherwise(unescape(value, delim)))
     typed_ok = F.lit(True)
     for i, f in enumerate(schema.fields):
         if not isinstance(f.dataType, T.StringType):
             typed_ok = typed_ok & (raw[i].isNull() | raw[i].try_cast(f.dataType).isNotNull())
-    ok = shaped & typed_ok
+    ok = F.col("_shaped") & typed_ok
     guard = F.when(ok, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("malformed delimited line: "), F.substring(line, 1, 200)))
     )
-    return lines.where(guard).select(
+    return fields.where(guard).select(
         *[raw[i].cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     )
 
