@@ -257,3 +257,20 @@ def test_range_append_in_halves_equals_one_build(spark, flat, scratch):
         return sorted((r.file_name, r.line_no, r.partition_num) for r in df.collect())
     assert placed(fragments.fragment_rows(second.layout)) == placed(whole.accepted)
     assert fragments.base_rows(second.layout).count() == fragments.base_rows(whole.layout).count() == 20
+
+
+@pytest.mark.parametrize("low,high", [(1.5, 3.5), (0.0, 0.0), (4.5, 4.5), (-3.0, 0.5), (4.9, 9.0), (2.2, 2.3)])
+def test_pruned_lookup_equals_full_scan(spark, flat, scratch, low, high):
+    layout = fragments.build_range_layout(flat, f"{scratch}/range", 5).layout
+    pruned = lookups.layout_range_query(layout, low, high)
+    every = fragments.fragment_rows(layout).where(F.col("rating").between(low, high)).select(
+        F.concat(F.lit("RangeRatingsPart"), F.col("partition_num").cast("string")).alias("tablename"), "userid", "movieid", "rating"
+    )
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, every.collect()))
+
+
+@pytest.mark.parametrize("rows,n", [(20, 5), (20, 3), (7, 4), (3, 5)])
+def test_round_robin_sizes_differ_by_at_most_one(spark, flat, scratch, rows, n):
+    layout = fragments.build_round_robin_layout(flat.where(F.col("line_no") <= rows), f"{scratch}/rr", n)
+    sizes = [r.row_count for r in fragments.fragment_sizes(layout).collect()]
+    assert sum(sizes) == rows and max(sizes) - min(sizes) <= 1
