@@ -21,17 +21,27 @@ MOVIE_LINE_PATTERN = r"(?s)\A(.*?)::(.*)::(.*)\z"
 
 
 def parse_movie_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
-    """movieid, title, genre: one row per (line, distinct listed genre)."""
+    """movieid, title, genre: one row per (line, distinct listed genre).
+
+    The pattern is applied by a one-row generator, so its groups are
+    extracted once per line and the validity check reuses them.
+    """
     line = F.col(line_col)
-    movieid = F.regexp_extract(line, MOVIE_LINE_PATTERN, 1)
-    ok = line.rlike(MOVIE_LINE_PATTERN) & movieid.try_cast("bigint").isNotNull()
+    parts = F.struct(
+        line.rlike(MOVIE_LINE_PATTERN).alias("_shaped"),
+        F.regexp_extract(line, MOVIE_LINE_PATTERN, 1).alias("_id"),
+        F.regexp_extract(line, MOVIE_LINE_PATTERN, 2).alias("title"),
+        F.regexp_extract(line, MOVIE_LINE_PATTERN, 3).alias("_genres"),
+    )
+    split = lines.select(line_col, F.inline(F.array(parts)))
+    ok = F.col("_shaped") & F.col("_id").try_cast("bigint").isNotNull()
     guard = F.when(ok, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("malformed movie line: "), F.substring(line, 1, 200)))
     )
-    listed = F.array_distinct(F.filter(F.split(F.regexp_extract(line, MOVIE_LINE_PATTERN, 3), r"\|"), lambda g: g != F.lit("")))
-    return lines.where(guard).select(
-        movieid.cast("bigint").alias("movieid"),
-        F.regexp_extract(line, MOVIE_LINE_PATTERN, 2).alias("title"),
+    listed = F.array_distinct(F.filter(F.split(F.col("_genres"), r"\|"), lambda g: g != F.lit("")))
+    return split.where(guard).select(
+        F.col("_id").cast("bigint").alias("movieid"),
+        "title",
         F.explode_outer(listed).alias("genre"),
     )
 
