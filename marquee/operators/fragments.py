@@ -155,11 +155,14 @@ def _commit_files(spark: SparkSession, layout_path: str) -> list[str]:
 
 
 def open_layout(spark: SparkSession, root: str) -> Layout:
-    """The newest layout under ``root``, as of its last commit."""
-    latest = session.latest_run_dir(spark, root)
-    if latest is None:
-        raise FileNotFoundError(f"no layout under {root}")
-    return _open_run(spark, latest)
+    """The newest layout under ``root`` that has a committed build, as of its
+    last commit. A build that stopped before committing is skipped."""
+    runs = [d for d in session.list_dirs(spark, root) if d.startswith(session.RUN_PREFIX)]
+    for run in reversed(runs):
+        path = f"{root.rstrip('/')}/{run}"
+        if _commit_files(spark, path):
+            return _open_run(spark, path)
+    raise FileNotFoundError(f"no committed layout under {root}")
 
 
 def _open_run(spark: SparkSession, path: str) -> Layout:

@@ -119,9 +119,11 @@ def _flat_valid(batch: DataFrame) -> DataFrame:
 
 
 def open_or_create_layout(spark: SparkSession, root: str, scheme: str, n: int) -> fragments.Layout:
-    """The newest layout under ``root``, or a new empty one."""
-    if session.latest_run_dir(spark, root) is not None:
+    """The newest committed layout under ``root``, or a new empty one."""
+    try:
         return fragments.open_layout(spark, root)
+    except FileNotFoundError:
+        pass
     empty = spark.createDataFrame([], _FLAT_SCHEMA)
     if scheme == fragments.RANGE:
         return fragments.build_range_layout(empty, root, n).layout

@@ -274,3 +274,15 @@ def test_round_robin_sizes_differ_by_at_most_one(spark, flat, scratch, rows, n):
     layout = fragments.build_round_robin_layout(flat.where(F.col("line_no") <= rows), f"{scratch}/rr", n)
     sizes = [r.row_count for r in fragments.fragment_sizes(layout).collect()]
     assert sum(sizes) == rows and max(sizes) - min(sizes) <= 1
+
+
+def test_unfinished_build_is_skipped(spark, flat, scratch):
+    import os
+
+    done = fragments.build_round_robin_layout(flat, f"{scratch}/rr", 5)
+    # A newer build that stopped before its commit record was written.
+    os.makedirs(f"{scratch}/rr/run=99999999T999999999999999-deadbeef/rows")
+    reopened = fragments.open_layout(spark, f"{scratch}/rr")
+    assert reopened.path == done.path and fragments.fragment_rows(reopened).count() == 20
+    with pytest.raises(FileNotFoundError):
+        fragments.open_layout(spark, f"{scratch}/nothing")
