@@ -65,10 +65,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def latest_run_dir(spark: SparkSession, root: str) -> str | None:
-    """The newest run folder under ``root``, or None when there is none."""
+def latest_run_dir(spark: SparkSession, root: str, complete: bool = False) -> str | None:
+    """The newest run folder under ``root``, or None when there is none.
+
+    With ``complete``, only runs whose Spark write finished (``_SUCCESS``
+    present) count, so a write that failed halfway is never read.
+    """
     runs = [d for d in list_dirs(spark, root) if d.startswith(RUN_PREFIX)]
-    return f"{root.rstrip('/')}/{runs[-1]}" if runs else None
+    for run in reversed(runs):
+        path = f"{root.rstrip('/')}/{run}"
+        if not complete or path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def _fs(spark: SparkSession, path: str):

@@ -36,8 +36,8 @@ def write_escaped_text(df: DataFrame, cols: Sequence[str], root: str, numeric: S
 
 
 def read_latest_text(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the newest run under ``root``."""
-    latest = session.latest_run_dir(spark, root)
+    """The lines of the newest completed run under ``root``."""
+    latest = session.latest_run_dir(spark, root, complete=True)
     if latest is None:
         raise FileNotFoundError(f"no output under {root}")
     return spark.read.option("lineSep", "\n").text(latest)

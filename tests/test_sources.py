@@ -160,3 +160,11 @@ def test_line_numbers_survive_file_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {i: f"{line}\r" for i, line in enumerate(lines, start=1)}
+
+
+def test_failed_export_is_not_read(spark, scratch):
+    df = spark.createDataFrame([("A", "B", "C", "D")], "name string, full_address string, city string, state string")
+    write_joined_text(df, ["name", "city"], "$", f"{scratch}/out")
+    # A newer run folder without a finished write, as left by a failed job.
+    os.makedirs(f"{scratch}/out/run=99999999T999999999999999-deadbeef")
+    assert [r.value for r in read_latest_text(spark, f"{scratch}/out").collect()] == ["A$C"]
