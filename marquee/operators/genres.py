@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee import session
+
 
 def movie_totals(ratings: DataFrame) -> DataFrame:
     """Per movie id: ``_sum`` and ``_cnt`` of non-NULL ratings, ``_rows`` of all rows."""
@@ -213,8 +215,13 @@ def genre_pair_exclusion_avg(genres: DataFrame, hasagenre: DataFrame, ratings: D
     ``only(a, b) = all(a) - shared(a, b)``. Every genre b is a candidate,
     including genres without movies, so each genre a is paired with the list of
     all genre ids (a dimension table, bounded by the number of genres).
+
+    The per-set statistics feed both the single-genre and the pair totals;
+    they are checkpointed (one row per distinct genre set) so that the
+    ratings are aggregated once.
     """
-    sets = genre_set_stats(genres, hasagenre, ratings)
+    session.shared_dir(ratings.sparkSession)
+    sets = genre_set_stats(genres, hasagenre, ratings).checkpoint()
     singles = sets.select(F.explode("gset").alias("genre_a"), "movies", "_cnt", "_sum").groupBy("genre_a").agg(
         F.sum("movies").alias("a_movies"), F.sum("_cnt").alias("a_cnt"), F.sum("_sum").alias("a_sum")
     )
