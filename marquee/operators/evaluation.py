@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee import session
+
 
 def _rmse(test: DataFrame, train_movie: DataFrame, train_all: DataFrame, group: str) -> DataFrame:
     """test: (group, movieid, t_c, t_s, t_q); train_movie: (group, movieid, m_c, m_s);
@@ -39,8 +41,13 @@ def _sums(df: DataFrame, keys, prefix: str) -> DataFrame:
 
 
 def kfold_item_mean_rmse(spark: SparkSession, labelled: DataFrame, k: int = 5) -> DataFrame:
-    """fold, test_rows, rmse for lines labelled with ``fold`` (train i = not fold i)."""
-    per = _sums(labelled, ["fold", "movieid"], "t")
+    """fold, test_rows, rmse for lines labelled with ``fold`` (train i = not fold i).
+
+    The per-(fold, movie) sums feed three branches; they are checkpointed (one
+    row per fold and movie) so the lines are labelled and summed once.
+    """
+    session.shared_dir(spark)
+    per = _sums(labelled, ["fold", "movieid"], "t").checkpoint()
     movie_all = per.groupBy("movieid").agg(F.sum("t_c").alias("all_c"), F.sum("t_s").alias("all_s"))
     fold_all = per.groupBy("fold").agg(F.sum("t_c").alias("f_c"), F.sum("t_s").alias("f_s"))
     everything = Window.partitionBy()
@@ -60,8 +67,13 @@ def kfold_item_mean_rmse(spark: SparkSession, labelled: DataFrame, k: int = 5) -
 
 
 def holdout_item_mean_rmse(spark: SparkSession, split: DataFrame, presets: list[str]) -> DataFrame:
-    """preset, test_rows, rmse for lines labelled with ``preset`` and ``split``."""
-    per = _sums(split, ["preset", "split", "movieid"], "x")
+    """preset, test_rows, rmse for lines labelled with ``preset`` and ``split``.
+
+    The per-(preset, split, movie) sums are checkpointed, so the lines are
+    numbered and summed once for all branches.
+    """
+    session.shared_dir(spark)
+    per = _sums(split, ["preset", "split", "movieid"], "x").checkpoint()
     test = per.where(F.col("split") == "test").select(
         "preset", "movieid", F.col("x_c").alias("t_c"), F.col("x_s").alias("t_s"), F.col("x_q").alias("t_q")
     )

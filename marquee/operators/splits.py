@@ -14,7 +14,7 @@ no step puts a whole table or a whole user into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ordinal import with_file_ordinal, with_file_sequence
@@ -39,10 +39,15 @@ def kfold_labels(lines: DataFrame, k: int = DEFAULT_FOLDS) -> DataFrame:
     return numbered.withColumn("fold", fold_of(F.col("ordinal"), F.col("_lines"), k)).drop("_lines")
 
 
-def kfold_sizes(spark: SparkSession, total: Column, k: int = DEFAULT_FOLDS) -> DataFrame:
-    """fold, test_rows, train_rows for each of the k folds, from N alone."""
+def kfold_sizes(lines: DataFrame, k: int = DEFAULT_FOLDS) -> DataFrame:
+    """fold, test_rows, train_rows for each of the k folds, from N alone.
+
+    N is counted in one aggregation; the k rows are generated from it.
+    """
+    counted = lines.agg(F.count(F.lit(1)).alias("_n"))
+    total = F.col("_n")
     size = F.floor(total / F.lit(k))
-    folds = spark.range(1, k + 1).select(F.col("id").cast("int").alias("fold"))
+    folds = counted.select("_n", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("fold"))
     test = F.when(F.col("fold") < k, size).otherwise(total - F.lit(k - 1) * size)
     return folds.select("fold", test.cast("long").alias("test_rows"), (total - test).cast("long").alias("train_rows"))
 

@@ -41,8 +41,7 @@ KFOLD_FOLD_LABELS_SQL = "WITH " + VALID_LINES_SQL + _FOLD_SQL + "SELECT file_nam
 
 def kfold_fold_sizes(spark: SparkSession, tables_dir: str, k: int = FOLDS) -> DataFrame:
     """Test and train sizes of each fold, from the number of valid lines alone."""
-    total = valid_lines(read_table(spark, tables_dir, "rating_lines")).agg(F.count(F.lit(1))).scalar()
-    return splits.kfold_sizes(spark, total, k)
+    return splits.kfold_sizes(flat_lines(spark, tables_dir), k)
 
 
 KFOLD_FOLD_SIZES_SQL = "WITH " + VALID_LINES_SQL + _FOLD_SQL + """,

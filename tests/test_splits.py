@@ -21,7 +21,7 @@ def test_kfold_sizes_with_remainder(spark):
     labelled = splits.kfold_labels(numbered)
     sizes = {r.fold: r.c for r in labelled.groupBy("fold").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert [sizes[i] for i in range(1, 6)] == [4, 4, 4, 4, 7]
-    table = splits.kfold_sizes(spark, F.lit(23)).orderBy("fold").collect()
+    table = splits.kfold_sizes(numbered).orderBy("fold").collect()
     assert [(r.test_rows, r.train_rows) for r in table] == [(4, 19), (4, 19), (4, 19), (4, 19), (7, 16)]
     sets = splits.kfold_sets(labelled)
     assert sets.count() == 115
@@ -31,7 +31,7 @@ def test_kfold_sizes_with_remainder(spark):
 def test_kfold_few_lines_all_in_last_fold(spark):
     _rows, numbered = _lines(spark, 3)
     assert {r.fold for r in splits.kfold_labels(numbered).collect()} == {5}
-    assert [r.test_rows for r in splits.kfold_sizes(spark, F.lit(3)).orderBy("fold").collect()] == [0, 0, 0, 0, 3]
+    assert [r.test_rows for r in splits.kfold_sizes(numbered).orderBy("fold").collect()] == [0, 0, 0, 0, 3]
 
 
 def test_holdout_presets_and_cap(spark):
