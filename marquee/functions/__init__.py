@@ -1,0 +1 @@
+"""Column expressions evaluated inside Spark: distance, buckets, text, time."""

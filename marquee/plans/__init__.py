@@ -1,0 +1,2 @@
+"""End-to-end jobs over a folder of tables, each with a SQL statement of its
+answer for checking."""

@@ -1,0 +1,2 @@
+"""Readers and writers: declared schemas, catalog tables, raw rating lines,
+delimited text, JSON documents, movie lines and text sinks."""

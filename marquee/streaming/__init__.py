@@ -1,0 +1 @@
+"""Structured Streaming jobs: line loads, routed appends and running means."""
