@@ -42,3 +42,25 @@ def test_parser_follows_the_rule(spark, batch):
     got = {r.line_no: (r.userid, r.movieid, r.rating) for r in valid_lines(df).collect()}
     expected = {i: v for i, line in enumerate(batch) if (v := rule(line)) is not None}
     assert got == expected
+
+
+texts = st.one_of(
+    st.none(),
+    st.lists(st.sampled_from(["a", "%", "\\", "\\N", "N", "n", "\n", "\r", "\t", " ", "é", "::", '"', "%\\"]), max_size=8).map("".join),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(texts, min_size=1, max_size=40))
+def test_delimited_round_trip_of_any_text(spark, scratch, titles):
+    import uuid
+
+    from marquee.sources import schemas
+    from marquee.sources.delimited import read_delimited, write_delimited
+
+    # Made-up titles built from the characters the format has to escape.
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], schemas.MOVIES)
+    path = f"{scratch}/{uuid.uuid4().hex}"
+    write_delimited(df, path)
+    back = sorted((r.movieid, r.title) for r in read_delimited(spark, path, schemas.MOVIES).collect())
+    assert back == sorted(enumerate(titles))
