@@ -29,7 +29,7 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str],
-    blocks: Sequence[Column],
+    blocks: Sequence[Column | str],
     partition_by: Sequence[str] = (),
     name: str = "ordinal",
     start: int = 0,
@@ -48,8 +48,10 @@ def number_rows(
     lies outside it.
     """
     partition_by = list(partition_by)
-    bcols = [f"_blk{i}" for i in range(len(blocks))]
-    keyed = df.withColumns(dict(zip(bcols, blocks)))
+    # A block given as a column name is used as it is, so it is not shuffled twice.
+    bcols = [b if isinstance(b, str) else f"_blk{i}" for i, b in enumerate(blocks)]
+    made = [c for c, b in zip(bcols, blocks) if not isinstance(b, str)]
+    keyed = df.withColumns({c: b for c, b in zip(bcols, blocks) if not isinstance(b, str)})
     group = partition_by + bcols
 
     counts = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -78,11 +80,11 @@ def number_rows(
     out = ranked.withColumn(name, (F.col("_off") + F.col("_r") - F.lit(1) + F.lit(start)).cast("long"))
     if keep_range is not None:
         out = out.where(F.col(name).between(keep_range[0], keep_range[1]))
-    return out.drop(*bcols, "_off", "_r")
+    return out.drop(*made, "_off", "_r")
 
 
 def _file_blocks(block_rows: int) -> list:
-    return [F.col("file_name"), F.floor(F.col("line_no") / F.lit(block_rows))]
+    return ["file_name", F.floor(F.col("line_no") / F.lit(block_rows))]
 
 
 def with_file_ordinal(

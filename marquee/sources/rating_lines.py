@@ -106,7 +106,7 @@ def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     numbered = number_rows(
-        raw, ["_read_order"], [F.col("_split")], partition_by=["_path"], name="line_no", start=1
+        raw, ["_read_order"], ["_split"], partition_by=["_path"], name="line_no", start=1
     )
     return numbered.select("file_name", "line_no", "line")
 
