@@ -10,13 +10,23 @@ stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, mixing, simhash
+from marquee.llm import decontamination, exact_dedup, language_id, mixing, simhash
 from marquee.llm.common import stored, without
 from marquee.sources.tables import table_path
 
 
+def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents whose language can be told stay; those without a letter, or with
+    a likeliest language below one half, go.
+
+    The model learns from the documents' own language labels. Where there are
+    none, nothing can be judged and all documents stay.
+    """
+    model = language_id.train(docs)
+    return docs.where(language_id.language_column(docs, model)["score"] >= 0.5) if model["langs"] else docs
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest id stays."""
     found = exact_dedup.exact_duplicates(docs)
@@ -29,14 +39,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return without(docs, found.where("doc_id <> component_id").select("doc_id"))
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark go."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return without(docs, decontamination.benchmark_overlaps(docs, benchmark).select("doc_id").distinct())
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents drawn so that their sources come near their target weights."""
     return mixing.mix(docs)
 
 
 STAGES = [
+    ("language", keep_identified),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
+    ("decontamination", drop_benchmark_leaks),
     ("source mix", mix_sources),
 ]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, mixing, simhash
+from marquee.llm import decontamination, exact_dedup, language_id, mixing, simhash, toxicity
 from marquee.sources.tables import table_path
 
 
@@ -23,6 +23,32 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they hold."""
+    return decontamination.benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document. A quarter of them is held out of the
+    training, to measure accuracy on."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language_column(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document. A third of the labels is held out of the
+    training, to measure accuracy on."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    known = labels.where("toxic is not null").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_column(docs, model).alias("score"))
+    return scored.select("*", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, max_bits=2)
