@@ -6,10 +6,11 @@ whole table, and returns a compact result by id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, exact_dedup, language_id, mixing, simhash, toxicity
+from marquee.llm import chat_format, decontamination, exact_dedup, language_id, mixing, secrets, simhash, toxicity, warc
+from marquee.session import job_dir, new_run_dir
 from marquee.sources.tables import table_path
 
 
@@ -23,6 +24,46 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets, and how many of each pattern."""
+    found = secrets.scan(_table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS]
+    by_pattern = F.filter("spans", lambda s: s["kind"].isin(*secrets.PATTERN_KINDS))
+    return found.select("doc_id", *counts, F.sha2(_listed(by_pattern), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, and list the records read back from them."""
+    warc.register(spark)
+    path = new_run_dir(job_dir(spark, "llm/page_archive"))
+    warc.page_records(_table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(path)
+    records = spark.read.format("warc").load(path)
+
+    def page(urn: str) -> Column:
+        return F.substring_index(urn, ":", -1).cast("long")
+
+    digest = F.when(F.col("record_type") == "revisit", F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256))
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of the turns and of the text under the loss mask of every formatted
+    conversation, both read back from the formatted text."""
+    done = chat_format.format_conversations(conversations)
+    turns = chat_format.parse(F.col("formatted"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    masked = F.transform("loss_spans", lambda s: chat_format.unescape(F.substring(F.col("formatted"), s["start"] + 1, s["end"] - s["start"])))
+    read = done.select("conv_id", "formatted", turns.alias("turns"), F.array_join(masked, "").alias("loss"))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items they hold."""
     return decontamination.benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

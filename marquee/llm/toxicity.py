@@ -43,7 +43,7 @@ def _log_ratios(sample: DataFrame, most: int) -> dict[str, float]:
     words = sample.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
     counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     marked = F.concat(F.lit(" "), "word", F.lit(" "))
-    every = [F.when(F.length("word") + 2 >= n, F.transform(F.sequence(F.lit(1), F.length("word") + 3 - n), lambda i, n=n: F.substring(marked, i, F.lit(n)))).otherwise(F.array().cast("array<string>")) for n in range(SHORTEST, LONGEST + 1)]
+    every = [F.when(F.length("word") + 2 >= n, F.transform(F.sequence(F.lit(1), F.length("word") + 3 - n), lambda i: F.substring(marked, i, F.lit(n)))).otherwise(F.array().cast("array<string>")) for n in range(SHORTEST, LONGEST + 1)]
     grams = stored(counts.select("toxic", "clean", F.explode(F.array_distinct(F.concat(*every))).alias("gram")).groupBy("gram").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") + F.col("clean") >= LEAST_COUNT), "toxicity_grams")
     total = grams.agg(F.sum(F.col("toxic") + 1).alias("toxic"), F.sum(F.col("clean") + 1).alias("clean")).first()
@@ -54,8 +54,12 @@ def _log_ratios(sample: DataFrame, most: int) -> dict[str, float]:
     return {r.gram: r.ratio for r in telling.orderBy(F.desc(F.abs("ratio") * F.log("n")), "gram").limit(most).collect()}
 
 
-def _fit(features: list[list[int]], toxic: np.ndarray, scale: np.ndarray, penalty: float = 1e-4, steps: int = 800) -> tuple[np.ndarray, float]:
-    """Logistic regression over scaled features, each class weighing one half."""
+def _fit(features: list[list[int]], toxic: np.ndarray, scale: np.ndarray, steps: int = 800) -> tuple[np.ndarray, float]:
+    """Logistic regression over scaled features, each class weighing one half.
+
+    The fewer texts there are, the more large weights cost.
+    """
+    penalty = 1 / max(1, len(features))
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     column = np.fromiter((i for f in features for i in f), int, len(row))
     value, share = scale[column], np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
