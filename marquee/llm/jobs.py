@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import chat_format, decontamination, exact_dedup, language_id, mixing, secrets, simhash, toxicity, warc
+from marquee.llm import chat_format, decontamination, exact_dedup, language_id, mixing, secrets, simhash, surrogates, toxicity, warc
 from marquee.session import job_dir, new_run_dir
 from marquee.sources.tables import table_path
 
@@ -24,6 +24,13 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced. The key is the setting
+    ``spark.marquee.surrogateKey``; whoever publishes the texts keeps it secret."""
+    key = spark.conf.get("spark.marquee.surrogateKey", "not secret")
+    return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), key)
+
+
 def _listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
