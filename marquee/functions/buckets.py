@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from decimal import Decimal
+from bisect import bisect_left
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -17,42 +17,48 @@ def check_fragment_count(n) -> int:
     return n
 
 
-def range_bucket(value: Column | str, n: int, lo: float = 0.0, hi: float = 5.0) -> Column:
-    """Bucket ``k`` in ``0..n-1`` with ``lo + k*w < v <= lo + (k+1)*w``, ``w = (hi-lo)/n``.
+def upper_edges(n: int, lo: float = 0.0, hi: float = 5.0) -> list[float]:
+    """The largest double of every bucket.
 
-    The first bucket also holds ``v = lo``. NULL, below ``lo`` or above ``hi``
-    give NULL. Values compare as the decimal numbers they print as, exactly:
-    a double estimate ``ceil((v-lo)*n/(hi-lo)) - 1`` is corrected by one step
-    with the test ``k*(hi-lo) < (v-lo)*n <= (k+1)*(hi-lo)`` done in decimal
-    arithmetic, which needs multiplications only. So 1.0 is bucket 0 and 1.5
-    bucket 1 for n = 5, and an edge such as 1.1 for n = 50 stays in the lower
-    bucket. Unlike ``width_bucket`` the buckets are closed on the right.
+    Edges ``lo + (k+1) * (hi-lo) / n`` and values compare as the decimal numbers
+    they print as. Layouts and lookups both use this list, so they always agree.
     """
     check_fragment_count(n)
     if not hi > lo:
         raise ValueError("hi must be greater than lo")
+    low, high = Fraction(repr(float(lo))), Fraction(repr(float(hi)))
+    edges = []
+    for k in range(1, n):
+        edge = low + (high - low) * k / n
+        value = float(edge)
+        while Fraction(repr(value)) > edge:
+            value = math.nextafter(value, -math.inf)
+        while Fraction(repr(up := math.nextafter(value, math.inf))) <= edge:
+            value = up
+        edges.append(value)
+    return [*edges, float(hi)]
+
+
+def range_bucket(value: Column | str, n: int, lo: float = 0.0, hi: float = 5.0) -> Column:
+    """Bucket ``k`` in ``0..n-1`` with ``lo + k*w < v <= lo + (k+1)*w``, ``w = (hi-lo)/n``.
+
+    The first bucket also holds ``v = lo``. NULL, below ``lo`` or above ``hi``
+    give NULL. An estimate by division is corrected by comparing with the exact
+    edges of its bucket. Unlike ``width_bucket`` the buckets are closed on the right.
+    """
+    edges = F.array(*map(F.lit, upper_edges(n, lo, hi)))
     v = F.col(value) if isinstance(value, str) else value
     estimate = F.ceil((v - F.lit(float(lo))) * F.lit(float(n)) / F.lit(float(hi - lo))).cast("int") - 1
-    span = F.lit(Decimal(repr(float(hi))) - Decimal(repr(float(lo))))
-    scaled = (v.try_cast("decimal(25,17)") - F.lit(Decimal(repr(float(lo))))) * F.lit(n)
-    exact = (
-        F.when(scaled <= estimate * span, estimate - 1)
-        .when(scaled > (estimate + 1) * span, estimate + 1)
-        .otherwise(estimate)
-    )
-    k = F.coalesce(exact, estimate)
-    k = F.least(F.greatest(k, F.lit(0)), F.lit(n - 1))
-    return F.when(v.between(F.lit(float(lo)), F.lit(float(hi))), k).cast("int")
+    near = F.least(F.greatest(estimate, F.lit(0)), F.lit(n - 1))
+    exact = F.when(v > F.get(edges, near), near + 1).when(v <= F.get(edges, near - 1), near - 1).otherwise(near)
+    return F.when(v.between(F.lit(float(lo)), F.lit(float(hi))), exact).cast("int")
 
 
 def bucket_of(value: float, n: int, lo: float = 0.0, hi: float = 5.0) -> int | None:
     """The same bucket for one Python number (used for lookup pruning)."""
     if value is None or math.isnan(value) or value < lo or value > hi:
         return None
-    scaled = (Fraction(repr(float(value))) - Fraction(repr(float(lo)))) * n
-    span = Fraction(repr(float(hi))) - Fraction(repr(float(lo)))
-    k = math.ceil(scaled / span) - 1
-    return min(max(k, 0), n - 1)
+    return bisect_left(upper_edges(n, lo, hi), value)
 
 
 def bucket_bounds(n: int, lo: float = 0.0, hi: float = 5.0) -> list[tuple[int, float, float]]:

@@ -16,9 +16,15 @@ def _c(c) -> Column:
 
 
 def number_text(c) -> Column:
-    """A double as text, whole values without a decimal point (5, 4.5)."""
+    """A double as plain text that reads back as the same value (5, 4.5, 0.0005).
+
+    Whole values have no decimal point. Only what 38 digits can't hold keeps
+    its exponent.
+    """
     s = _c(c).cast("string")
-    return F.regexp_replace(s, r"\.0$", "")
+    plain = F.when(s.contains("E"), s.try_cast("decimal(38,18)"))
+    exact = F.when(plain.cast("double") == _c(c), F.regexp_replace(F.format_string("%s", plain.cast("string")), r"\.?0+$", ""))
+    return F.coalesce(exact, F.regexp_replace(s, r"\.0$", ""))
 
 
 def joined_fields(cols, sep: str) -> Column:
@@ -54,4 +60,4 @@ def escaped_line(cols, sep: str = ",") -> Column:
 
 def strip_trailing_spaces(c) -> Column:
     """Remove trailing U+0020 spaces only (not tabs or other blanks)."""
-    return F.regexp_replace(_c(c), r" +$", "")
+    return F.rtrim(_c(c))

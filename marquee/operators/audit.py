@@ -64,12 +64,17 @@ def audit_layout(layout: Layout, expected: DataFrame, cols: Sequence[str]) -> Da
 
 def placement_check(layout: Layout, rows: DataFrame, keys: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     """For each given row: its expected range fragment, how many stored copies
-    sit there (``in_expected``) and how many in other fragments (``elsewhere``)."""
+    sit there (``in_expected``) and how many in other fragments (``elsewhere``).
+
+    ``rows`` is the input of the append, not what was stored: a lost row counts
+    0, one stored twice counts 2. Rows outside the layout's range are left out.
+    """
     keys = list(keys)
-    expected = rows.select(*keys, range_bucket(F.col(layout.key), layout.n, layout.lo, layout.hi).alias("expected_partition"))
-    stored = fragment_rows(layout).join(expected.select(*keys).distinct(), keys, "left_semi").select(*keys, "partition_num")
+    bucket = range_bucket(F.col(layout.key), layout.n, layout.lo, layout.hi)
+    expected = rows.select(*keys, bucket.alias("expected_partition")).where("expected_partition is not null").distinct()
+    stored = fragment_rows(layout).join(expected.select(*keys), keys, "left_semi").groupBy(*keys, "partition_num").agg(F.count("*").alias("copies"))
     placed = expected.join(stored, keys, "left")
+    there = F.col("partition_num").eqNullSafe(F.col("expected_partition"))
+    copies = F.coalesce("copies", F.lit(0))
     return placed.groupBy(*keys, "expected_partition").agg(
-        F.count_if(F.col("partition_num") == F.col("expected_partition")).alias("in_expected"),
-        F.count_if(F.col("partition_num").isNotNull() & (F.col("partition_num") != F.col("expected_partition"))).alias("elsewhere"),
-    ).select(*keys, "expected_partition", F.col("in_expected").cast("long"), F.col("elsewhere").cast("long"))
+        F.sum(F.when(there, copies).otherwise(0)).alias("in_expected"), F.sum(F.when(there, 0).otherwise(copies)).alias("elsewhere"))

@@ -2,7 +2,8 @@
 
 The prediction for a test line is the mean train rating of its movie, or the
 mean of all train ratings when the movie has no train line. The error is
-``rmse = sqrt(mean((rating - prediction)^2))`` over the test lines.
+``rmse = sqrt(mean((rating - prediction)^2))`` over the test lines, and NULL
+without train lines, since nothing can be predicted then.
 
 Nothing is joined row by row. Lines are summed per (group, movie, side)
 into count, sum and sum of squares, so the squared error of a movie's test
@@ -28,7 +29,7 @@ def _rmse(test: DataFrame, train_movie: DataFrame, train_all: DataFrame, group:
     p = F.coalesce(movie_mean, global_mean)
     sse = F.col("t_q") - F.lit(2.0) * p * F.col("t_s") + F.col("t_c") * p * p
     per = j.groupBy(group).agg(F.sum("t_c").alias("test_rows"), F.sum(sse).alias("_sse"))
-    rmse = F.when(F.col("test_rows") > 0, F.sqrt(F.greatest(F.col("_sse"), F.lit(0.0)) / F.col("test_rows")))
+    rmse = F.when(F.col("test_rows") > 0, F.sqrt(F.when(F.col("_sse") < 0, 0.0).otherwise(F.col("_sse")) / F.col("test_rows")))
     return per.select(group, F.col("test_rows").cast("long"), rmse.cast("double").alias("rmse"))
 
 

@@ -94,9 +94,12 @@ def _stored(schema: T.StructType) -> T.StructType:
 
 
 def _write_rows(layout_path: str, rows: DataFrame, commit_id: str, mode: str = "append") -> None:
-    """Write rows (with ``partition_num``) in one pass, partitioned by fragment."""
+    """Write rows (with ``partition_num``) in one pass, partitioned by fragment.
+
+    Files are sorted by rating, so that a lookup skips most of each file."""
     frag = f"{layout_path}/rows"
-    rows.withColumn("commit_id", F.lit(commit_id)).write.mode(mode).partitionBy("partition_num").parquet(frag)
+    order = [c for c in ("partition_num", "rating") if c in rows.columns]
+    rows.withColumn("commit_id", F.lit(commit_id)).sortWithinPartitions(*order).write.mode(mode).partitionBy("partition_num").parquet(frag)
 
 
 def _read_rows(spark: SparkSession, layout_path: str, schema: T.StructType) -> DataFrame:
@@ -314,6 +317,8 @@ def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor
     ``cursor_of(added)`` and ``sizes_of(added)`` give the new cursor and
     fragment sizes from the number of rows added."""
     spark = layout.spark
+    if (cursor_of or sizes_of) and len(_commit_files(spark, layout.path)) != len(layout.commits):
+        raise RuntimeError(f"layout {layout.path} has newer appends: open it again")
     commit_id = _new_commit_id()
     _write_rows(layout.path, rows.select(*layout.schema.fieldNames(), "partition_num"), commit_id)
     if rejected is not None:

@@ -324,7 +324,7 @@ def placement_check(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGM
     base, batch = _base_and_batch(spark, tables_dir, "placement_check")
     built = fragments.build_range_layout(base, _layout_root(spark, "placement_check", "range"), n)
     appended = fragments.append_range(built.layout, batch)
-    return audit.placement_check(appended.layout, appended.accepted.select(*FLAT_COLUMNS))
+    return audit.placement_check(appended.layout, batch)
 
 
 PLACEMENT_CHECK_SQL = (

@@ -43,8 +43,9 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 def new_run_dir(root: str) -> str:
     """A fresh, not yet existing folder under ``root`` that sorts after older runs."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root.rstrip('/')}/{RUN_PREFIX}{stamp}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
+    return f"{root.rstrip('/')}/{RUN_PREFIX}{stamp}{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def list_dirs(spark: SparkSession, root: str) -> list[str]:

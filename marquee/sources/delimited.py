@@ -25,7 +25,8 @@ from marquee.functions.text import NULL_TOKEN
 
 def _field_pattern(delim: str) -> str:
     d = re.escape(delim)
-    return rf"((?:[^\\{d}]|\\.)*)"
+    # Possessive runs: no field is too long, since nothing is kept for a second try.
+    return rf"([^\\{d}]*+(?:\\.[^\\{d}]*+)*+)"
 
 
 def line_pattern(delim: str, fields: int) -> str:

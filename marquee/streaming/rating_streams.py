@@ -42,7 +42,11 @@ _FLAT_SCHEMA = T.StructType([f for f in schemas.PARSED_LINES.fields if f.name in
 
 
 class Ledger:
-    """Committed micro-batches of one sink: ``<root>/_ledger/<batch>-<commit>.json``."""
+    """Committed micro-batches of one sink: ``<root>/_ledger/<number>-<batch>-<commit>.json``.
+
+    A batch is named by its stream and its number there, since numbers start
+    again with every new checkpoint.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,19 +55,19 @@ class Ledger:
     def _entries(self) -> list[str]:
         return [f[: -len(".json")] for f in session.list_files(self.spark, f"{self.root}/_ledger") if f.endswith(".json")]
 
-    def done(self, batch_id: int) -> bool:
-        return any(e.startswith(f"{batch_id:012d}-") for e in self._entries())
+    def done(self, batch_id: str) -> bool:
+        return any(e.split("-")[1] == str(batch_id) for e in self._entries())
 
     def commits(self) -> list[str]:
-        return [e.split("-", 1)[1] for e in self._entries()]
+        return [e.split("-")[2] for e in self._entries()]
 
     def last_commit(self) -> str | None:
-        entries = self._entries()
-        return entries[-1].split("-", 1)[1] if entries else None
+        commits = self.commits()
+        return commits[-1] if commits else None
 
-    def record(self, batch_id: int, commit_id: str) -> None:
-        body = json.dumps({"batch_id": batch_id, "commit_id": commit_id})
-        session.write_small_file(self.spark, f"{self.root}/_ledger/{batch_id:012d}-{commit_id}.json", body)
+    def record(self, batch_id: str, commit_id: str) -> None:
+        body = json.dumps({"batch_id": str(batch_id), "commit_id": commit_id})
+        session.write_small_file(self.spark, f"{self.root}/_ledger/{len(self._entries()):012d}-{batch_id}-{commit_id}.json", body)
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob: str | None = None,
@@ -78,12 +82,17 @@ def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Run ``handler`` on every micro-batch, named ``<stream>.<number>``."""
+    def named(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(session.read_small_file(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
+        handler(batch, f"{stream_id.replace('-', '')}.{number}")
+
+    writer = stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def load_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
+def load_batch(batch: DataFrame, batch_id: str, out_root: str) -> None:
     """Parse one micro-batch of lines and store it under the ledger of ``out_root``."""
     spark = batch.sparkSession
     ledger = Ledger(spark, out_root)
@@ -130,10 +139,10 @@ def open_or_create_layout(spark: SparkSession, root: str, scheme: str, n: int) -
     return fragments.build_round_robin_layout(empty, root, n)
 
 
-def range_append_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def range_append_batch(batch: DataFrame, batch_id: str, root: str) -> None:
     """Route one micro-batch of lines into the range layout under ``root``."""
     layout = fragments.open_layout(batch.sparkSession, root)
-    fragments.append_range(layout, _flat_valid(batch), batch_id=str(batch_id), keep_rejected=True)
+    fragments.append_range(layout, _flat_valid(batch), batch_id=batch_id, keep_rejected=True)
 
 
 def start_range_append(lines_stream: DataFrame, root: str, checkpoint: str, n: int = 5, available_now: bool = True) -> StreamingQuery:
@@ -142,10 +151,10 @@ def start_range_append(lines_stream: DataFrame, root: str, checkpoint: str, n: i
     return _start(lines_stream, lambda df, bid: range_append_batch(df, bid, root), checkpoint, available_now)
 
 
-def round_robin_append_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def round_robin_append_batch(batch: DataFrame, batch_id: str, root: str) -> None:
     """Deal one micro-batch of lines, in file order, continuing from the committed cursor."""
     layout = fragments.open_layout(batch.sparkSession, root)
-    fragments.append_round_robin(layout, _flat_valid(batch), lo=float("-inf"), hi=float("inf"), batch_id=str(batch_id))
+    fragments.append_round_robin(layout, _flat_valid(batch), lo=float("-inf"), hi=float("inf"), batch_id=batch_id)
 
 
 def start_round_robin_append(lines_stream: DataFrame, root: str, checkpoint: str, n: int = 5,
@@ -172,7 +181,7 @@ def genre_average(state: DataFrame, genres: DataFrame) -> DataFrame:
     return state.where(F.col("_rows") > 0).join(genres, "genreid").select("name", mean.alias("rating"))
 
 
-def genre_average_batch(batch: DataFrame, batch_id: int, root: str, hasagenre: DataFrame, genres: DataFrame) -> None:
+def genre_average_batch(batch: DataFrame, batch_id: str, root: str, hasagenre: DataFrame, genres: DataFrame) -> None:
     """Merge one micro-batch of ratings into the running per-genre sums and publish the result.
 
     The batch is summed per movie first, so a blockbuster adds one row per

@@ -45,3 +45,11 @@ def test_decimal_edges_in_spark(spark):
     for n in (3, 7, 50, 125):
         got = [r.b for r in df.select(range_bucket(F.col("v"), n).alias("b")).collect()]
         assert got == [_exact(Fraction(i, 100), n) for i in range(0, 501)]
+
+
+def test_large_keys_agree_with_lookups(spark):
+    for lo in (0.0, 1e8, 1e12):
+        values = [lo + i / 10 for i in range(51)]
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        got = [r.b for r in df.select(range_bucket("v", 50, lo, lo + 5).alias("b")).collect()]
+        assert got == [bucket_of(v, 50, lo, lo + 5) for v in values]

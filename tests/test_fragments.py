@@ -10,7 +10,7 @@ from marquee.functions.buckets import bucket_of, range_bucket
 from marquee.operators import audit, fragments, lookups
 from marquee.sources.rating_lines import valid_lines
 
-RATINGS = [5, 4.5, 4, 3.5, 3, 2.5, 2, 1.5, 1, 0.5, 0, 3.5, 5, 4, 5, 2.5, 5, 3.5, 5, 1.5]
+RATINGS = [2.5, 0, 4.5, 1, 3, 5, 0.5, 3.5, 2, 1.5, 4, 4.5, 1, 2, 3, 0.5, 4, 2.5, 1.5, 3.5]
 FLAT = "file_name string, line_no long, userid long, movieid long, rating double"
 
 
@@ -30,7 +30,7 @@ def _lines_by_fragment(df):
 def test_range_layout_fragments(spark, flat, scratch):
     result = fragments.build_range_layout(flat, f"{scratch}/range", 5)
     assert _lines_by_fragment(result.accepted) == {
-        0: {9, 10, 11}, 1: {7, 8, 20}, 2: {5, 6, 16}, 3: {3, 4, 12, 14, 18}, 4: {1, 2, 13, 15, 17, 19},
+        0: {2, 4, 7, 13, 16}, 1: {9, 10, 14, 19}, 2: {1, 5, 15, 18}, 3: {8, 11, 17, 20}, 4: {3, 6, 12},
     }
     bounds = [tuple(r) for r in fragments.range_metadata(result.layout).orderBy("partition_num").collect()]
     assert bounds == [(0, 0.0, 1.0), (1, 1.0, 2.0), (2, 2.0, 3.0), (3, 3.0, 4.0), (4, 4.0, 5.0)]
@@ -181,14 +181,15 @@ def test_lookups_both_layouts(spark, flat, scratch):
     per = {}
     for r in found.collect():
         per[r.tablename] = per.get(r.tablename, 0) + 1
-    assert found.count() == 18
-    assert [per.get(f"RangeRatingsPart{k}", 0) for k in range(5)] == [0, 3, 3, 3, 0]
-    assert [per.get(f"RoundRobinRatingsPart{k}", 0) for k in range(5)] == [2, 2, 2, 1, 2]
-    assert lookups.range_query([rng, rr], 1, 4).count() == 24
+    assert found.count() == 20
+    assert [per.get(f"RangeRatingsPart{k}", 0) for k in range(5)] == [0, 4, 4, 2, 0]
+    assert [per.get(f"RoundRobinRatingsPart{k}", 0) for k in range(5)] == [1, 0, 2, 3, 4]
+    assert lookups.range_query([rng, rr], 1, 4).count() == 28
     point = sorted(tuple(r) for r in lookups.point_query([rng, rr], 4.5).collect())
-    assert point == [("RangeRatingsPart4", 1, 2, 4.5), ("RoundRobinRatingsPart1", 1, 2, 4.5)]
+    assert point == [
+        ("RangeRatingsPart4", 1, 3, 4.5), ("RangeRatingsPart4", 1, 12, 4.5), ("RoundRobinRatingsPart1", 1, 12, 4.5), ("RoundRobinRatingsPart2", 1, 3, 4.5)]
     assert sorted(r.tablename for r in lookups.point_query([rng, rr], 2.0).collect()) == [
-        "RangeRatingsPart1", "RoundRobinRatingsPart1"]
+        "RangeRatingsPart1", "RangeRatingsPart1", "RoundRobinRatingsPart3", "RoundRobinRatingsPart3"]
 
 
 def test_range_lookup_prunes_fragments(spark, flat, scratch):
@@ -286,3 +287,18 @@ def test_unfinished_build_is_skipped(spark, flat, scratch):
     assert reopened.path == done.path and fragments.fragment_rows(reopened).count() == 20
     with pytest.raises(FileNotFoundError):
         fragments.open_layout(spark, f"{scratch}/nothing")
+
+
+def test_placement_check_sees_lost_doubled_and_misplaced_rows(spark, flat, scratch):
+    built = fragments.build_range_layout(flat.where("line_no > 3"), f"{scratch}/range", 5)
+    twice = fragments.append_range(built.layout, flat.where("line_no = 4")).layout
+    moved = flat.withColumn("rating", F.when(F.col("line_no") == 5, 0.0).otherwise(F.col("rating")))
+    got = {r.line_no: (r.in_expected, r.elsewhere) for r in audit.placement_check(twice, moved).collect()}
+    assert (got[1], got[4], got[5], got[6]) == ((0, 0), (2, 0), (0, 1), (1, 0))
+
+
+def test_stale_handle_is_refused(spark, flat, scratch):
+    layout = fragments.build_round_robin_layout(flat.where("line_no <= 4"), f"{scratch}/rr", 3)
+    fragments.append_round_robin(layout, flat.where("line_no = 5"))
+    with pytest.raises(RuntimeError, match="open it again"):
+        fragments.append_round_robin(layout, flat.where("line_no = 6"))

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.functions.text import number_text, strip_trailing_spaces
 from marquee.sources import schemas
 from marquee.sources.delimited import read_delimited, write_delimited
 from marquee.sources.documents import read_documents, write_documents
@@ -47,7 +48,7 @@ def test_line_rules(spark):
 
 def test_read_rating_files_numbers_lines(spark, scratch):
     # Two made-up deliveries: CRLF line ends without a final newline, and plain LF.
-    ratings = [5, 4.5, 4, 3.5, 3, 2.5, 2, 1.5, 1, 0.5, 0, 3.5, 5, 4, 5, 2.5, 5, 3.5, 5, 1.5]
+    ratings = [2.5, 0, 4.5, 1, 3, 5, 0.5, 3.5, 2, 1.5, 4, 4.5, 1, 2, 3, 0.5, 4, 2.5, 1.5, 3.5]
     body = "\r\n".join(f"1::{i + 1}::{r}::978300760" for i, r in enumerate(ratings))
     with open(os.path.join(scratch, "a.dat"), "w", newline="") as f:
         f.write(body)
@@ -57,7 +58,7 @@ def test_read_rating_files_numbers_lines(spark, scratch):
     assert raw.count() == 23
     flat = {(r.file_name, r.line_no): r.rating for r in valid_lines(raw).collect()}
     assert len(flat) == 21
-    assert flat[("a.dat", 1)] == 5.0 and flat[("a.dat", 20)] == 1.5 and flat[("b.dat", 1)] == 4.0
+    assert flat[("a.dat", 1)] == 2.5 and flat[("a.dat", 20)] == 3.5 and flat[("b.dat", 1)] == 4.0
     bad = sorted((r.file_name, r.line_no) for r in quarantined_lines(raw).collect())
     assert bad == [("b.dat", 2), ("b.dat", 3)]
 
@@ -168,3 +169,22 @@ def test_failed_export_is_not_read(spark, scratch):
     # A newer run folder without a finished write, as left by a failed job.
     os.makedirs(f"{scratch}/out/run=99999999T999999999999999-deadbeef")
     assert [r.value for r in read_latest_text(spark, f"{scratch}/out").collect()] == ["A$C"]
+
+
+def test_long_escaped_field(spark, scratch):
+    rows = [(1, "a\\b" + "x" * 100_000)]
+    df = spark.createDataFrame(rows, schemas.CATALOG["movies"])
+    write_delimited(df, f"{scratch}/movies")
+    assert [tuple(r) for r in read_delimited(spark, f"{scratch}/movies", schemas.CATALOG["movies"]).collect()] == rows
+
+
+def test_number_text_reads_back(spark):
+    values = [5.0, 4.5, 0.0, 1e7, 12345678.5, 5e-4, 3.71, -0.5, 1e15]
+    got = [r.t for r in spark.createDataFrame([(v,) for v in values], "v double").select(number_text("v").alias("t")).collect()]
+    assert [float(t) for t in got] == values
+    assert not any("E" in t for t in got) and got[0] == "5" and got[3] == "10000000"
+
+
+def test_only_trailing_spaces_are_stripped(spark):
+    df = spark.createDataFrame([("name  ",), ("name  \n",), ("name\t ",)], "v string")
+    assert [r.n for r in df.select(F.length(strip_trailing_spaces("v")).alias("n")).collect()] == [4, 7, 5]

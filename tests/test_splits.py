@@ -91,3 +91,8 @@ def test_holdout_rmse_matches_brute_force(spark):
         n, rmse = _brute_rmse(train, test)
         assert got[preset][0] == n
         assert (got[preset][1] is None and rmse is None) or abs(got[preset][1] - rmse) < 1e-9
+
+
+def test_no_rmse_without_train_lines(spark):
+    labelled = spark.createDataFrame([(0, 1, 4.0), (0, 2, 2.0)], "fold int, movieid long, rating double")
+    assert [(r.test_rows, r.rmse) for r in evaluation.kfold_item_mean_rmse(spark, labelled).collect()] == [(2, None)]

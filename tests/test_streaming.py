@@ -132,7 +132,7 @@ def test_genre_average_survives_restart(spark, data_dir, scratch):
     run()
     # A batch replayed after a stop must not be counted twice.
     last = RS.Ledger(spark, f"{scratch}/out")._entries()[-1]
-    RS.genre_average_batch(spark.read.parquet(f"{landing}/{parts[1]}"), int(last.split("-")[0]), f"{scratch}/out", hasagenre, genres)
+    RS.genre_average_batch(spark.read.parquet(f"{landing}/{parts[1]}"), last.split("-")[1], f"{scratch}/out", hasagenre, genres)
     for f in parts[2:]:
         os.link(f"{scratch}/staged/all/{f}", f"{landing}/{f}")
     run()
