@@ -98,10 +98,10 @@ def _number(entity: Column, draws: Column) -> Column:
     return F.when(card, F.concat(body, check.cast("string"))).otherwise(drawn)
 
 
-def _surname(entity: Column, draws: Column) -> Column:
+def _surname(entity: Column, draws: Column, attempt: Column) -> Column:
     def made(script: str) -> Column:
         parts = F.array(*map(F.lit, SYLLABLES[script]))
-        return F.concat(*(F.get(parts, _draw(draws, F.lit(i), len(SYLLABLES[script]))) for i in range(4)))
+        return F.array_join(F.transform(F.sequence(F.lit(1), attempt + 4), lambda i: F.get(parts, _draw(draws, i, len(SYLLABLES[script])))), "")
 
     name = F.when(entity.rlike(r"^\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
     return F.when(entity == F.upper(entity), F.upper(name)).otherwise(F.initcap(name))
@@ -121,11 +121,12 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     draws = _draws(F.lit(key), identity(entity), attempt.cast("string"))
     local, domain = F.substring_index(entity, "@", 1), F.lower(F.substring_index(entity, "@", -1))
     host = F.regexp_extract(domain, r"^(.*)\.", 1)
-    email = F.concat(_redrawn(local, draws), F.lit("@"), _redrawn(host, _draws(F.lit(key), host)), F.lit("."), F.substring_index(domain, ".", -1))
+    # Short names soon run out of free surrogates of their length, so later attempts are longer.
+    email = F.concat(_redrawn(F.concat(local, F.repeat(F.lit("a"), attempt)), draws), F.lit("@"), _redrawn(host, _draws(F.lit(key), host)), F.lit("."), F.substring_index(domain, ".", -1))
     ip = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(draws, i, 254) + 1).cast("string")), ".")
     given = F.create_map(*(F.lit(x) for pair in _given_names(key).items() for x in pair))
     return F.when(entity.contains("@"), email).when(entity.rlike(rf"^{IP}$"), ip).when(entity.rlike(r"\d"), _number(entity, draws)).otherwise(
-        F.coalesce(F.try_element_at(given, entity), _surname(entity, draws)))
+        F.coalesce(F.try_element_at(given, entity), _surname(entity, draws, attempt)))
 
 
 def redrawn_entities(found: DataFrame, key: str) -> DataFrame:

@@ -36,8 +36,8 @@ def test_exact_duplicates(spark, texts):
 
 def test_exact_duplicates_without_ids_and_with_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a", "", ""), (7, "a", "", ""), (7, "a", "", ""), (None, "b", "", "")], DOCS)
-    got = sorted((str(r.doc_id), r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs).collect())
-    assert got == [("7", 7, 3), ("7", 7, 3), ("None", None, 1), ("None", 7, 3)]
+    got = sorted(((str(r.doc_id), r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs).collect()), key=str)
+    assert got == [("7", 7, 3), ("7", 7, 3), ("None", 7, 3), ("None", None, 1)]
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 

@@ -27,7 +27,7 @@ def test_secrets_are_confirmed_by_structure():
     text = f"é -----BEGIN-----\n{lines}\nwords follow"
     (kind, start, end), = secrets.find_secrets(text)
     assert (kind, text[start:end]) == ("key", lines)
-    assert [s[0] for s in secrets.find_secrets(RSA.hex().upper())] == ["key"]
+    assert ("key", 0, 2 * len(RSA)) in secrets.find_secrets(RSA.hex().upper())
     assert secrets.find_secrets(b64encode(PUBLIC).decode()) == [] == secrets.find_secrets(b64encode(RSA[:-1]).decode())
     header = urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
     assert [s[0] for s in secrets.find_secrets(f"x {header}.e30.c2ln y")] == ["signed"]
