@@ -47,18 +47,18 @@ def _frequencies(counts: DataFrame, most: int) -> DataFrame:
     return counts.select("lang", "key", "n", F.sum("n").over(by_lang).alias("total"), rank.alias("rank")).where(F.col("rank") <= most).drop("rank")
 
 
-def _table(rows: list, langs: list[str]) -> dict[str, np.ndarray]:
+def _table(rows: list, langs: list[str]) -> dict[str, tuple[float, ...]]:
     """Log frequencies in every language by key."""
     column = {lang: i for i, lang in enumerate(langs)}
     totals, keys = np.ones(len(langs)), {r.key for r in rows}
     for r in rows:
         totals[column[r.lang]] = r.total
-    absent = np.log(SMOOTHING / (totals + SMOOTHING * len(keys)))
-    table: dict[str, np.ndarray] = {}
+    absent = np.log(SMOOTHING / (totals + SMOOTHING * len(keys))).tolist()
+    table: dict[str, list[float]] = {}
     for r in rows:
         scores = table.setdefault(r.key, absent.copy())
         scores[column[r.lang]] += log((r.n + SMOOTHING) / SMOOTHING)
-    return table
+    return {key: tuple(scores) for key, scores in table.items()}
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 2000, keys_per_language: int = 20_000) -> dict:
@@ -82,7 +82,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
     return {"langs": langs, "words": _table(tables[0], langs), "grams": [_table(rows, langs) for rows in tables[1:]]}
 
 
-def score_word(model: dict, word: str) -> np.ndarray:
+def score_word(model: dict, word: str) -> tuple[float, ...]:
     """Log frequencies of a word by language; of an unknown one, those of its
     longest known n-grams on average, or zeros."""
     if (known := model["words"].get(word)) is not None:
@@ -91,8 +91,8 @@ def score_word(model: dict, word: str) -> np.ndarray:
     for n in range(LONGEST, 0, -1):
         table = model["grams"][n - 1]
         if found := [table[g] for i in range(len(marked) - n + 1) if (g := marked[i:i + n]) in table]:
-            return np.mean(found, axis=0)
-    return np.zeros(len(model["langs"]))
+            return tuple(sum(scores) / len(found) for scores in zip(*found))
+    return (0.0,) * len(model["langs"])
 
 
 def identify(model: dict, texts: pd.Series) -> pd.DataFrame:
@@ -108,7 +108,7 @@ def identify(model: dict, texts: pd.Series) -> pd.DataFrame:
         if not words:
             found.append((UNKNOWN, 0.0))
             continue
-        total = np.fromiter(words.values(), float, len(words)) @ np.stack([of(w) for w in words])
+        total = np.fromiter(words.values(), float, len(words)) @ np.array([of(w) for w in words])
         best = int(total.argmax())
         found.append((model["langs"][best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
     return pd.DataFrame(found, columns=["lang", "score"])
