@@ -94,6 +94,6 @@ def test_holdout_rmse_matches_brute_force(spark):
 
 
 def test_no_rmse_without_train_lines(spark):
-    labelled = spark.createDataFrame([(0, 1, 4.0), (0, 2, 2.0)], "fold int, movieid long, rating double")
+    labelled = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0)], "fold int, movieid long, rating double")
     got = {r.fold: (r.test_rows, r.rmse) for r in evaluation.kfold_item_mean_rmse(spark, labelled).collect()}
-    assert got[0] == (2, None)
+    assert got[1] == (2, None)
