@@ -40,16 +40,26 @@ def sample_by_class(rows: DataFrame, class_col: str, key: Column, per_class: int
     return chosen.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.col("share_")).drop("class_", "share_")
 
 
-def _frequencies(counts: DataFrame, most: int) -> DataFrame:
-    """The ``most`` frequent keys of each language, with its total: (lang, key, n, total)."""
-    by_lang = Window.partitionBy("lang")
-    rank = F.row_number().over(by_lang.orderBy(F.desc("n"), "key"))
-    return counts.select("lang", "key", "n", F.sum("n").over(by_lang).alias("total"), rank.alias("rank")).where(F.col("rank") <= most).drop("rank")
+def _frequencies(words: DataFrame, most: int) -> pd.DataFrame:
+    """The ``most`` frequent keys of each size and language: (size, lang, key, n, total).
 
-
-def _table(rows: list, langs: list[str]) -> dict[str, tuple[float, ...]]:
+    Keys of size 0 are whole words, the others n-grams of that many characters.
+    All sizes are counted in one job. ``words`` holds (lang, key, n).
+    """
+    marked = F.concat(F.lit(" "), "key", F.lit(" ")).alias("marked")
+    starts = words.select("lang", "n", marked, F.explode(F.sequence(F.lit(1), F.length("key") + 2)).alias("start"))
+    at = [F.struct(F.lit(size).alias("size"), F.substring("marked", F.col("start"), F.lit(size)).alias("key")) for size in range(1, LONGEST + 1)]
+    grams = starts.select("lang", "n", F.inline(F.array(*at))).where(F.length("key") == F.col("size"))
+    counts = words.select(F.lit(0).alias("size"), "lang", "key", "n").unionByName(grams).groupBy("size", "lang", "key").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy("size", "lang")
+    rank = F.row_number().over(group.orderBy(F.desc("n"), "key"))
+    ranked = counts.select("size", "lang", "key", "n", F.sum("n").over(group).alias("total"), rank.alias("rank"))
+    return ranked.where(F.col("rank") <= most).drop("rank").toArrow().to_pandas()
+
+
+def _table(found: pd.DataFrame, langs: list[str]) -> dict[str, tuple[float, ...]]:
     """Log frequencies in every language by key."""
-    column = {lang: i for i, lang in enumerate(langs)}
+    column, rows = {lang: i for i, lang in enumerate(langs)}, list(found.itertuples())
     totals, keys = np.ones(len(langs)), {r.key for r in rows}
     for r in rows:
         totals[column[r.lang]] = r.total
@@ -72,14 +82,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
     sample = sample_by_class(rows, "lang", F.col("text"), texts_per_language)
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("key"))
     words = stored(words.groupBy("lang", "key").agg(F.count("*").alias("n")), "language_words")
-    marked = F.concat(F.lit(" "), "key", F.lit(" "))
-    tables = [_frequencies(words, keys_per_language).collect()]
-    for n in range(1, LONGEST + 1):
-        starts = F.sequence(F.lit(1), F.length("key") + 3 - n)
-        grams = words.where(F.length("key") + 2 >= n).select("lang", "n", F.explode(F.transform(starts, lambda i: F.substring(marked, i, F.lit(n)))).alias("gram"))
-        tables.append(_frequencies(grams.groupBy("lang", F.col("gram").alias("key")).agg(F.sum("n").alias("n")), keys_per_language).collect())
-    langs = sorted({r.lang for rows in tables for r in rows})
-    return {"langs": langs, "words": _table(tables[0], langs), "grams": [_table(rows, langs) for rows in tables[1:]]}
+    found = _frequencies(words, keys_per_language)
+    langs = sorted(found["lang"].unique())
+    known, *grams = (_table(found[found["size"] == size], langs) for size in range(LONGEST + 1))
+    return {"langs": langs, "words": known, "grams": grams}
 
 
 def score_word(model: dict, word: str) -> tuple[float, ...]:
