@@ -242,3 +242,42 @@ def genre_pair_exclusion_avg(genres: DataFrame, hasagenre: DataFrame, ratings: D
         cnt.cast("long").alias("rating_rows"),
         F.when(cnt > 0, total / cnt).cast("double").alias("average"),
     )
+
+
+def genre_rating_trend(genres: DataFrame, hasagenre: DataFrame, movies: DataFrame, ratings: DataFrame, latest: int) -> DataFrame:
+    """Rating rows and mean rating per genre and calendar year of the rating in UTC.
+
+    A repeated genre link counts once, as do links of listed movies only. Ratings
+    without a value, or timed outside 0 to ``latest`` epoch seconds, are left out.
+    Ratings are summed per movie and year before they meet the links.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.expr("timestamp div 86400").cast("int"))
+    rated = ratings.where(F.col("rating").isNotNull() & F.col("timestamp").between(0, latest))
+    sums = rated.groupBy("movieid", F.year(day).alias("year")).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    links = hasagenre.select("genreid", "movieid").distinct().join(movies.select("movieid"), "movieid", "left_semi")
+    by_year = links.join(sums, "movieid").groupBy("genreid", "year").agg(F.sum("n").alias("rating_rows"), (F.sum("total") / F.sum("n")).alias("average"))
+    return genres.join(by_year, "genreid").select("genreid", "name", "year", "rating_rows", "average")
+
+
+def user_activity_profile(ratings: DataFrame, latest: int) -> DataFrame:
+    """Rating rows, distinct movies, first and last rating time and mean rating per user.
+
+    Rows are summed per user and movie first, so a very active user is spread
+    over many tasks. Times outside 0 to ``latest`` epoch seconds are ignored.
+    """
+    time = F.when(F.col("timestamp").between(0, latest), F.col("timestamp"))
+    per_movie = ratings.groupBy("userid", "movieid").agg(
+        F.count("*").alias("n"), F.min(time).alias("first"), F.max(time).alias("last"), F.count("rating").alias("rated"), F.sum("rating").alias("total"))
+    return per_movie.groupBy("userid").agg(
+        F.sum("n").alias("rating_rows"), F.count("movieid").alias("movies"), F.min("first").alias("first_rated"), F.max("last").alias("last_rated"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("average"))
+
+
+def movie_tag_profile(tags: DataFrame, taginfo: DataFrame) -> DataFrame:
+    """Distinct users per movie and tag text.
+
+    Texts that differ only in case or outer spaces are one tag; tags without a
+    text are left out.
+    """
+    texts = taginfo.select("tagid", F.trim(F.lower("content")).alias("tag")).where("tag <> ''")
+    return tags.select("userid", "movieid", "tagid").join(texts, "tagid").groupBy("movieid", "tag").agg(F.count_distinct("userid").alias("users"))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from marquee import session
 from marquee.operators import genres as G
+from marquee.operators.quality import DEFAULT_NOW
 from marquee.sources.tables import read_catalog, read_table
 
-
 def _t(spark, tables_dir, *names):
     return [read_table(spark, tables_dir, n) for n in names]
 
@@ -188,6 +188,56 @@ FROM genres g LEFT JOIN mv ON g.genreid = mv.genreid LEFT JOIN rt ON g.genreid =
 """
 
 
+def genre_rating_trend(spark: SparkSession, tables_dir: str, latest: int = DEFAULT_NOW) -> DataFrame:
+    """Per genre and calendar year (UTC) of the rating: rating rows and mean rating.
+
+    Timestamps before 1970 or after ``latest`` do not count.
+    """
+    genres, hasagenre, movies, ratings = _t(spark, tables_dir, "genres", "hasagenre", "movies", "ratings")
+    return G.genre_rating_trend(genres, hasagenre, movies, ratings, latest)
+
+
+GENRE_RATING_TREND_SQL = """
+WITH gm AS (SELECT DISTINCT h.genreid, h.movieid FROM hasagenre h
+            WHERE h.movieid IN (SELECT movieid FROM movies)),
+rt AS (SELECT gm.genreid, CAST(year(make_timestamp(r.timestamp * 1000000)) AS INTEGER) AS year,
+              COUNT(*) AS rating_rows, AVG(r.rating) AS average
+       FROM gm JOIN ratings r ON r.movieid = gm.movieid
+       WHERE r.rating IS NOT NULL AND r.timestamp BETWEEN 0 AND 1799539200 GROUP BY ALL)
+SELECT g.genreid, g.name, rt.year, rt.rating_rows, rt.average FROM genres g JOIN rt ON g.genreid = rt.genreid
+"""
+
+
+def user_activity_profile(spark: SparkSession, tables_dir: str, latest: int = DEFAULT_NOW) -> DataFrame:
+    """Per user: rating rows, distinct movies, first and last rating time, mean rating.
+
+    Timestamps before 1970 or after ``latest`` are ignored.
+    """
+    return G.user_activity_profile(read_table(spark, tables_dir, "ratings"), latest)
+
+
+USER_ACTIVITY_PROFILE_SQL = """
+SELECT userid, COUNT(*) AS rating_rows, COUNT(DISTINCT movieid) AS movies,
+       MIN(timestamp) FILTER (timestamp BETWEEN 0 AND 1799539200) AS first_rated,
+       MAX(timestamp) FILTER (timestamp BETWEEN 0 AND 1799539200) AS last_rated, AVG(rating) AS average
+FROM ratings GROUP BY userid
+"""
+
+
+def movie_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie and tag text: distinct users, with variants in case and outer blanks merged."""
+    tags, taginfo = _t(spark, tables_dir, "tags", "taginfo")
+    return G.movie_tag_profile(tags, taginfo)
+
+
+MOVIE_TAG_PROFILE_SQL = """
+SELECT t.movieid, trim(lower(i.content), ' ') AS tag, COUNT(DISTINCT t.userid) AS users
+FROM tags t JOIN taginfo i ON t.tagid = i.tagid
+WHERE trim(i.content, ' ') <> ''
+GROUP BY ALL
+"""
+
+
 def genre_pair_avg_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair of genres sharing movies: shared movies, rating rows, mean rating."""
     genres, hasagenre, ratings = _t(spark, tables_dir, "genres", "hasagenre", "ratings")
