@@ -7,14 +7,14 @@ A batch of searches (``batch_search``) is answered with equi-joins, never by
 pairing every request with every business:
 
 * city requests join businesses on the exact city;
-* radius requests are cut into grid cells. A business lies in one cell
-  ``(lat_cell, lon_cell)`` of ``cell_degrees``; a request lists the cells its
-  circle can touch -- a latitude band of ``max_miles / R`` radians and a
-  longitude band of ``asin(sin(d) / cos(lat))``, wrapped across the 180th
-  meridian -- and joins on them, then the exact distance and category tests
-  run on the candidates. A circle that reaches a pole, or would list too many
-  cells, joins on latitude cells only. Every business sits in one cell and a
-  request lists each cell once, so no pair is produced twice.
+* radius requests join on grid cells. A business lies in one cell
+  ``(level, lat_cell, lon_cell)`` of each of three grids; a request picks the
+  finest grid on which its circle touches few enough cells -- a latitude band
+  of ``max_miles / R`` radians and a longitude band of ``asin(sin(d) / cos(lat))``,
+  wrapped across the 180th meridian, or the full circle around a pole -- and
+  joins on those, then the exact distance and category tests run on the
+  candidates. A request lists each cell of one grid once, so no pair is
+  produced twice.
 
 Hot cells (a metro holding a fifth of the directory) are split by adaptive
 execution's skew-join handling, or avoided by broadcasting the request side
@@ -23,8 +23,6 @@ when the planner measures it small.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +31,10 @@ from marquee.functions.text import joined_fields
 
 # Fields of a city search result, in output order.
 CITY_FIELDS = ["name", "full_address", "city", "state"]
-DEFAULT_CELL_DEGREES = 0.5
-MAX_CELLS_PER_REQUEST = 4096
+# Cell sizes of the search grids, finest first. All divide 180, so that cells line up across the 180th meridian.
+GRID_DEGREES = (0.5, 5.0, 45.0)
+# A request uses the finest grid on which it covers at most this many cells; the coarsest has 32.
+CELLS_PER_REQUEST = 1024
 _SLACK_DEGREES = 1e-7
 
 
@@ -90,80 +90,62 @@ def city_category_counts(businesses: DataFrame) -> DataFrame:
     return pairs.groupBy("city", "category").agg(F.count_distinct("business_id").cast("long").alias("businesses"))
 
 
-def _cell(value: Column, offset: float, size: float) -> Column:
-    return F.floor((value + F.lit(offset)) / F.lit(size)).cast("int")
+def _cell(degrees: Column, size: float) -> Column:
+    return F.floor(degrees / F.lit(size)).cast("int")
+
+
+def _grid_cell(lat: Column, lon: Column, level: int) -> Column:
+    """The cell of a place: struct(level, lat_cell, lon_cell)."""
+    size = GRID_DEGREES[level]
+    lat_cell = F.least(_cell(lat + 90, size), F.lit(int(180 / size) - 1))
+    return F.struct(F.lit(level).alias("level"), lat_cell.alias("lat_cell"), F.pmod(_cell(lon + 180, size), F.lit(int(360 / size))).alias("lon_cell"))
+
 
+def _grid_area(lat: Column, lat_reach: Column, lon: Column, lon_reach: Column, level: int) -> Column:
+    """The cells within reach: struct(level, south, north, west, east), both ends included."""
+    size = GRID_DEGREES[level]
+    top, cols = F.lit(int(180 / size) - 1), int(360 / size)
+    south, north = (F.least(F.greatest(_cell(edge + 90, size), F.lit(0)), top) for edge in (lat - lat_reach, lat + lat_reach))
+    west, east = (_cell(edge + 180, size) for edge in (lon - lon_reach, lon + lon_reach))
+    around = east - west + 1 >= cols
+    return F.struct(F.lit(level).alias("level"), south.alias("south"), north.alias("north"),
+                    F.when(around, 0).otherwise(west).alias("west"), F.when(around, cols - 1).otherwise(east).alias("east"))
 
-def batch_search(requests: DataFrame, businesses: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+
+def batch_search(requests: DataFrame, businesses: DataFrame) -> DataFrame:
     """request_id, business_id for every (request, matching document).
 
     ``kind = 'city'``: exact city match. ``kind = 'radius'``: coordinates
-    present, distance <= max_miles and a wanted category present.
+    present, distance <= max_miles and a wanted category present. Requests and
+    documents meet on grid cells. Each request picks the grid that suits its
+    radius, so a wide one takes few large cells and a narrow one few small ones.
     """
-    rows = int(math.ceil(180.0 / cell_degrees))
-    cols = int(math.ceil(360.0 / cell_degrees))
-
     city_req = requests.where((F.col("kind") == "city") & F.col("city").isNotNull()).select("request_id", "city")
     city_hits = city_req.join(businesses.select("business_id", "city"), "city").select("request_id", "business_id")
 
+    cells = F.array(*(_grid_cell(F.col("latitude"), F.col("longitude"), level) for level in range(len(GRID_DEGREES))))
     placed = businesses.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (F.size("categories") > 0)
-    ).select(
-        "business_id",
-        "latitude",
-        "longitude",
-        "categories",
-        F.least(_cell(F.col("latitude"), 90.0, cell_degrees), F.lit(rows - 1)).alias("lat_cell"),
-        F.pmod(_cell(F.col("longitude"), 180.0, cell_degrees), F.lit(cols)).alias("lon_cell"),
-    )
+    ).select("business_id", "latitude", "longitude", "categories", F.inline(cells))
 
-    radius = requests.where(
-        (F.col("kind") == "radius")
-        & F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & (F.col("max_miles") >= 0)
-        & (F.size("categories") > 0)
-    ).select(
-        "request_id",
-        F.col("latitude").alias("r_lat"),
-        F.col("longitude").alias("r_lon"),
-        "max_miles",
-        F.col("categories").alias("wanted"),
-    )
+    lat, lon = F.col("latitude"), F.col("longitude")
     delta = F.col("max_miles") / F.lit(EARTH_RADIUS_MILES)
-    delta_deg = F.degrees(delta) + F.lit(_SLACK_DEGREES)
-    lat_lo = F.greatest(F.col("r_lat") - delta_deg, F.lit(-90.0))
-    lat_hi = F.least(F.col("r_lat") + delta_deg, F.lit(90.0))
-    ratio = F.sin(delta) / F.cos(F.radians(F.col("r_lat")))
-    polar = (F.col("r_lat") + delta_deg >= F.lit(90.0)) | (F.col("r_lat") - delta_deg <= F.lit(-90.0)) | (ratio >= F.lit(1.0))
-    dlon = F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) + F.lit(_SLACK_DEGREES)
-    radius = radius.select(
-        "*",
-        F.least(_cell(lat_lo, 90.0, cell_degrees), F.lit(rows - 1)).alias("c_lat_lo"),
-        F.least(_cell(lat_hi, 90.0, cell_degrees), F.lit(rows - 1)).alias("c_lat_hi"),
-        _cell(F.col("r_lon") - dlon, 180.0, cell_degrees).alias("c_lon_lo"),
-        _cell(F.col("r_lon") + dlon, 180.0, cell_degrees).alias("c_lon_hi"),
-        polar.alias("_polar"),
-    )
-    n_lat = F.col("c_lat_hi") - F.col("c_lat_lo") + 1
-    n_lon = F.col("c_lon_hi") - F.col("c_lon_lo") + 1
-    wide = F.col("_polar") | (n_lon >= F.lit(cols)) | (n_lat * n_lon > F.lit(MAX_CELLS_PER_REQUEST))
-
-    lat_cells = F.sequence(F.col("c_lat_lo"), F.col("c_lat_hi"))
-    banded = radius.where(wide).select("*", F.explode(lat_cells).alias("lat_cell"))
-    lon_cells = F.array_distinct(F.transform(F.sequence(F.col("c_lon_lo"), F.col("c_lon_hi")), lambda c: F.pmod(c, F.lit(cols))))
-    gridded = (
-        radius.where(~wide)
-        .select("*", F.explode(lat_cells).alias("lat_cell"))
-        .select("*", F.explode(lon_cells).alias("lon_cell"))
-    )
-
-    def matches(cands: DataFrame) -> DataFrame:
-        ok = has_any_category(F.col("categories"), F.col("wanted")) & (
-            haversine_miles(F.col("r_lat"), F.col("r_lon"), F.col("latitude"), F.col("longitude")) <= F.col("max_miles")
-        )
-        return cands.where(ok).select("request_id", "business_id")
-
-    band_hits = matches(banded.join(placed.drop("lon_cell"), "lat_cell"))
-    grid_hits = matches(gridded.join(placed, ["lat_cell", "lon_cell"]))
-    return city_hits.unionByName(grid_hits).unionByName(band_hits)
+    lat_reach = F.degrees(delta) + F.lit(_SLACK_DEGREES)
+    ratio = F.sin(delta) / F.cos(F.radians(lat))
+    # A circle around a pole reaches every longitude.
+    polar = (lat + lat_reach >= 90) | (lat - lat_reach <= -90) | (ratio >= 1)
+    lon_reach = F.when(polar, 180.0).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) + F.lit(_SLACK_DEGREES))
+    *finer, area = (_grid_area(lat, lat_reach, lon, lon_reach, level) for level in range(len(GRID_DEGREES)))
+    for fine in reversed(finer):
+        covered = (fine["north"] - fine["south"] + 1) * (fine["east"] - fine["west"] + 1)
+        area = F.when(covered <= CELLS_PER_REQUEST, fine).otherwise(area)
+    cols = F.element_at(F.array(*(F.lit(int(360 / size)) for size in GRID_DEGREES)), F.col("area.level") + 1)
+    wanted = requests.where(
+        (F.col("kind") == "radius") & lat.isNotNull() & lon.isNotNull() & (F.col("max_miles") >= 0) & (F.size("categories") > 0)
+    ).select("request_id", lat.alias("r_lat"), lon.alias("r_lon"), "max_miles", F.col("categories").alias("wanted"), area.alias("area"))
+    wanted = wanted.select("*", F.col("area.level").alias("level"), F.explode(F.sequence("area.south", "area.north")).alias("lat_cell"))
+    wanted = wanted.select("*", F.explode(F.sequence("area.west", "area.east")).alias("column")).withColumn("lon_cell", F.pmod("column", cols))
+
+    near = haversine_miles(F.col("r_lat"), F.col("r_lon"), lat, lon) <= F.col("max_miles")
+    radius_hits = wanted.drop("area", "column").join(placed, ["level", "lat_cell", "lon_cell"]).where(has_any_category(F.col("categories"), F.col("wanted")) & near)
+    return city_hits.unionByName(radius_hits.select("request_id", "business_id"))

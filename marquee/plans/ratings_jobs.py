@@ -17,6 +17,7 @@ from marquee.operators import genres as G
 from marquee.operators.quality import DEFAULT_NOW
 from marquee.sources.tables import read_catalog, read_table
 
+
 def _t(spark, tables_dir, *names):
     return [read_table(spark, tables_dir, n) for n in names]
 

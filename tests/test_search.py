@@ -89,7 +89,7 @@ def test_batch_search_matches_brute_force(spark):
     reqs.append((99, "radius", None, 90.0, 0.0, 100.0, ["Food"]))
     bdf = spark.createDataFrame(docs, schemas.BUSINESSES)
     rdf = spark.createDataFrame(reqs, schemas.SEARCH_REQUESTS)
-    got = sorted(tuple(r) for r in S.batch_search(rdf, bdf, cell_degrees=0.25).collect())
+    got = sorted(tuple(r) for r in S.batch_search(rdf, bdf).collect())
     expected = []
     for rid, kind, city, lat, lon, miles, wanted in reqs:
         for b in docs:
