@@ -10,19 +10,20 @@ texts, so the model has a bounded size and its cost doesn't grow with the corpus
 
 from __future__ import annotations
 
-from collections import Counter
-from functools import lru_cache
-from math import log
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.common import stored
 
 WORD = r"\p{L}[\p{L}\p{M}]*"
+#: What stands before a word, so that marks without a letter belong to no word.
+BETWEEN_WORDS = r"[^\p{L}\p{M}]\P{L}*"
 LONGEST = 4
 UNKNOWN = "und"
 #: Added to every count.
@@ -57,18 +58,14 @@ def _frequencies(words: DataFrame, most: int) -> pd.DataFrame:
     return ranked.where(F.col("rank") <= most).drop("rank").toArrow().to_pandas()
 
 
-def _table(found: pd.DataFrame, langs: list[str]) -> dict[str, tuple[float, ...]]:
-    """Log frequencies in every language by key."""
-    column, rows = {lang: i for i, lang in enumerate(langs)}, list(found.itertuples())
-    totals, keys = np.ones(len(langs)), {r.key for r in rows}
-    for r in rows:
-        totals[column[r.lang]] = r.total
-    absent = np.log(SMOOTHING / (totals + SMOOTHING * len(keys))).tolist()
-    table: dict[str, list[float]] = {}
-    for r in rows:
-        scores = table.setdefault(r.key, absent.copy())
-        scores[column[r.lang]] += log((r.n + SMOOTHING) / SMOOTHING)
-    return {key: tuple(scores) for key, scores in table.items()}
+def _scores(found: pd.DataFrame, langs: list[str]) -> tuple[pd.Index, np.ndarray]:
+    """The keys of one size, and a row of log frequencies by language for each."""
+    row, keys = pd.factorize(found["key"])
+    column, totals = np.searchsorted(langs, found["lang"]), np.ones(len(langs))
+    totals[column] = found["total"]
+    scores = np.tile(np.log(SMOOTHING / (totals + SMOOTHING * len(keys))), (len(keys), 1))
+    scores[row, column] += np.log((found["n"] + SMOOTHING) / SMOOTHING)
+    return pd.Index(keys), scores
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 2000, keys_per_language: int = 20_000) -> dict:
@@ -84,40 +81,54 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
     words = stored(words.groupBy("lang", "key").agg(F.count("*").alias("n")), "language_words")
     found = _frequencies(words, keys_per_language)
     langs = sorted(found["lang"].unique())
-    known, *grams = (_table(found[found["size"] == size], langs) for size in range(LONGEST + 1))
-    return {"langs": langs, "words": known, "grams": grams}
+    keys, scores = zip(*(_scores(found[found["size"] == size], langs) for size in range(LONGEST + 1)))
+    first = np.cumsum([0, *map(len, keys)]).tolist()
+    grams = [dict(zip(k, range(at, at + len(k)))) for k, at in zip(keys[1:], first[1:])]
+    return {"langs": langs, "words": pa.array(keys[0], pa.large_string()), "grams": grams, "scores": np.concatenate(scores)}
 
 
-def score_word(model: dict, word: str) -> tuple[float, ...]:
-    """Log frequencies of a word by language; of an unknown one, those of its
-    longest known n-grams on average, or zeros."""
-    if (known := model["words"].get(word)) is not None:
-        return known
+def back_off(model: dict, word: str) -> list[int]:
+    """Rows of the longest n-grams of an unknown word that the model knows."""
     marked = f" {word} "
     for n in range(LONGEST, 0, -1):
         table = model["grams"][n - 1]
         if found := [table[g] for i in range(len(marked) - n + 1) if (g := marked[i:i + n]) in table]:
-            return tuple(sum(scores) / len(found) for scores in zip(*found))
-    return (0.0,) * len(model["langs"])
+            return found
+    return []
+
+
+def _sums(scores: np.ndarray, rows: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
+    """The sum of the score rows of every owner."""
+    return np.stack([np.bincount(owner, column[rows], owners) for column in scores.T], axis=1)
 
 
 def identify(model: dict, texts: pd.Series) -> pd.DataFrame:
     """The likeliest language of each text and its probability from 0 to 1.
 
-    NULL texts, texts without a letter and texts scored by an empty model give
-    (``und``, 0). Of equal scores the first language in order wins.
+    An unknown word scores the mean of its n-grams. NULL texts, texts without a
+    letter and texts scored by an empty model give (``und``, 0). Of equal scores
+    the first language in order wins.
     """
-    find, of = regex.compile(WORD).findall, lru_cache(1 << 16)(lambda word: score_word(model, word))
-    found = []
-    for text in texts:
-        words = Counter(find(text.lower())) if text and model["langs"] else None
-        if not words:
-            found.append((UNKNOWN, 0.0))
-            continue
-        total = np.fromiter(words.values(), float, len(words)) @ np.array([of(w) for w in words])
-        best = int(total.argmax())
-        found.append((model["langs"][best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
-    return pd.DataFrame(found, columns=["lang", "score"])
+    if not model["langs"]:
+        return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
+    lowered = pc.utf8_lower(pa.array(texts, pa.large_string()).fill_null(""))
+    pieces = pc.split_pattern_regex(pc.utf8_replace_slice(lowered, 0, 0, " "), BETWEEN_WORDS)
+    words, owner = pieces.flatten(), pc.list_parent_indices(pieces)
+    filled = pc.not_equal(words, "")
+    words, owner = words.filter(filled), owner.filter(filled).to_numpy()
+
+    row = pc.index_in(words, value_set=model["words"])
+    unknown = words.filter(row.is_null()).dictionary_encode()
+    grams = [back_off(model, word) for word in unknown.dictionary.to_pylist()]
+    sizes = np.fromiter(map(len, grams), int, len(grams))
+    means = _sums(model["scores"], np.fromiter(chain.from_iterable(grams), int, sizes.sum()), np.repeat(np.arange(len(grams)), sizes), len(grams)) / np.maximum(sizes, 1)[:, None]
+    rows = row.fill_null(-1).to_numpy().copy()
+    rows[rows < 0] = len(model["words"]) + unknown.indices.to_numpy()
+    total = _sums(np.concatenate([model["scores"][:len(model["words"])], means]), rows, owner, len(texts))
+
+    share = 1 / np.exp(np.maximum(total - total.max(axis=1, keepdims=True), -700)).sum(axis=1)
+    worded = np.bincount(owner, minlength=len(texts)) > 0
+    return pd.DataFrame({"lang": np.where(worded, np.array(model["langs"], object)[total.argmax(axis=1)], UNKNOWN), "score": np.where(worded, share, 0.0)})
 
 
 def language_column(docs: DataFrame, model: dict, text_col: str = "text") -> Column:
