@@ -1,10 +1,10 @@
 """Range and round-robin fragment layouts with routed appends.
 
 A *layout* splits a table into ``n`` fragments and stores them as one Parquet
-dataset partitioned by ``partition_num``, next to a small commit log::
+dataset partitioned by write and fragment, next to a small commit log::
 
-    <root>/run=<id>/rows/partition_num=k/                      fragment k
-    <root>/run=<id>/rows/partition_num=__HIVE_DEFAULT_PARTITION__/
+    <root>/run=<id>/rows/commit_id=<commit>/partition_num=k/   one write's rows of fragment k
+    <root>/run=<id>/rows/commit_id=<commit>/partition_num=__HIVE_DEFAULT_PARTITION__/
                                                rows of a range build outside the domain
     <root>/run=<id>/_commits/<seq>-<commit>-<batch>.json       one record per build or append
 
@@ -12,8 +12,8 @@ The dataset is also the base table: the base table is every stored row, the
 fragments are the numbered partitions. Each row is written once, so a layout
 costs one copy of the data, not two.
 
-Every stored row carries the ``commit_id`` of the write that added it, and
-readers keep only rows of committed writes. A build or append first writes
+Every write has a folder of its own, and readers open only the folders of
+committed writes. A build or append first writes
 its rows, then its commit record (scheme, n, bounds, round-robin cursor).
 If a job stops in between, the rows stay invisible and rerunning the append
 cannot double them; the cursor is always the last committed one. Rebuilding
@@ -93,27 +93,25 @@ def _stored(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("commit_id", T.StringType())])
 
 
-def _write_rows(layout_path: str, rows: DataFrame, commit_id: str, mode: str = "append") -> None:
-    """Write rows (with ``partition_num``) in one pass, partitioned by fragment.
+def _write_rows(layout_path: str, rows: DataFrame, commit_id: str) -> None:
+    """Write rows (with ``partition_num``) in one pass into the folder of their commit.
 
     Files are sorted by rating, so that a lookup skips most of each file."""
-    frag = f"{layout_path}/rows"
     order = [c for c in ("partition_num", "rating") if c in rows.columns]
-    rows.withColumn("commit_id", F.lit(commit_id)).sortWithinPartitions(*order).write.mode(mode).partitionBy("partition_num").parquet(frag)
+    rows.sortWithinPartitions(*order).write.mode("errorifexists").partitionBy("partition_num").parquet(f"{layout_path}/rows/commit_id={commit_id}")
 
 
-def _read_rows(spark: SparkSession, layout_path: str, schema: T.StructType) -> DataFrame:
-    """Every stored row of a layout (committed or not), with commit_id and partition_num."""
-    frag = f"{layout_path}/rows"
+def _read_rows(spark: SparkSession, layout_path: str, schema: T.StructType, folder: str = "") -> DataFrame:
+    """Every stored row of a layout (committed or not), with commit_id and
+    partition_num, or those of one ``folder`` in it."""
     full = T.StructType(list(_stored(schema).fields) + [T.StructField("partition_num", T.IntegerType())])
-    if not session.path_exists(spark, frag):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", frag).parquet(frag)
+    return spark.read.schema(full).option("basePath", f"{layout_path}/rows").parquet(f"{layout_path}/rows/{folder}")
 
 
 def _written(spark: SparkSession, layout_path: str, commit_id: str, schema: T.StructType) -> DataFrame:
-    """Rows written under ``commit_id`` (with commit_id and partition_num)."""
-    return _read_rows(spark, layout_path, schema).where(F.col("commit_id") == F.lit(commit_id))
+    """Rows written under ``commit_id`` (with commit_id and partition_num). Only
+    their own folder is listed, however many appends came before."""
+    return _read_rows(spark, layout_path, schema, f"commit_id={commit_id}")
 
 
 def dealt_sizes(n: int, rows: int, cursor: int = 0) -> list[int]:
@@ -241,11 +239,11 @@ def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, h
     names = schema.fieldNames()
     if scheme == RANGE:
         placed = df.select(*names).withColumn("partition_num", range_bucket(F.col(key), n, lo, hi))
-        _write_rows(path, placed, commit_id, mode="errorifexists")
+        _write_rows(path, placed, commit_id)
         sizes = []
         cursor = 0
     else:
-        _write_rows(path, df.select(*names, "partition_num"), commit_id, mode="errorifexists")
+        _write_rows(path, df.select(*names, "partition_num"), commit_id)
         total = _written(spark, path, commit_id, schema).count()
         sizes = dealt_sizes(n, total)
         cursor = total % n

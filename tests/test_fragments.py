@@ -302,3 +302,12 @@ def test_stale_handle_is_refused(spark, flat, scratch):
     fragments.append_round_robin(layout, flat.where("line_no = 5"))
     with pytest.raises(RuntimeError, match="open it again"):
         fragments.append_round_robin(layout, flat.where("line_no = 6"))
+
+
+def test_append_reads_back_only_its_own_files(spark, flat, scratch):
+    layout = fragments.build_range_layout(flat, f"{scratch}/range", 5).layout
+    for _ in range(3):
+        appended = fragments.append_range(layout, flat.limit(2))
+        layout = appended.layout
+    folders = {file.split("commit_id=")[1].split("/")[0] for file in appended.accepted.inputFiles()}
+    assert folders == {layout.commits[-1]} and fragments.base_rows(layout).count() == 26
