@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee import session
 from marquee.functions.text import strip_trailing_spaces
 from marquee.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TEXT_WIDTHS
 
@@ -157,16 +158,21 @@ def _flag_missing(df: DataFrame, col: str, parent: DataFrame, parent_col: str, f
 
 
 def ratings_rule_flags(ratings: DataFrame, users: DataFrame, movies: DataFrame, now: int = DEFAULT_NOW) -> DataFrame:
-    """ratings rows with an array ``rules`` of the rule names each row breaks."""
-    dup_keys = key_group_counts(ratings, ["userid", "movieid"]).where(F.col("_rows") > 1).select(
-        "userid", "movieid", F.lit(True).alias("_dup")
-    )
-    flagged = ratings.join(dup_keys, ["userid", "movieid"], "left")
-    flagged = _flag_missing(flagged, "userid", users, "userid", "_no_user")
-    flagged = _flag_missing(flagged, "movieid", movies, "movieid", "_no_movie")
+    """ratings rows with an array ``rules`` of the rule names each row breaks.
+
+    Keys and references are checked once per (userid, movieid) pair; the rows
+    then meet only the pairs that break a rule.
+    """
+    session.shared_dir(ratings.sparkSession)
+    keys = ["userid", "movieid"]
+    pairs = ratings.groupBy(*keys).agg(((F.count(F.lit(1)) > 1) & _all_not_null(keys)).alias("_dup")).checkpoint()
+    pairs = _flag_missing(pairs, "userid", users, "userid", "_no_user")
+    pairs = _flag_missing(pairs, "movieid", movies, "movieid", "_no_movie")
+    bad = pairs.where("_dup or _no_user or _no_movie").withColumnsRenamed({"userid": "_userid", "movieid": "_movieid"})
+    flagged = ratings.join(bad, F.col("userid").eqNullSafe(F.col("_userid")) & F.col("movieid").eqNullSafe(F.col("_movieid")), "left")
     checks = [
         ("not_null", _any_null(["userid", "movieid"])),
-        ("primary_key", F.coalesce(F.col("_dup"), F.lit(False))),
+        ("primary_key", F.col("_dup")),
         ("foreign_key_user", F.col("_no_user")),
         ("foreign_key_movie", F.col("_no_movie")),
         ("rating_range", (F.col("rating") < F.lit(RATING_LO)) | (F.col("rating") > F.lit(RATING_HI))),
@@ -205,35 +211,34 @@ def catalog_rule_counts(tables: dict[str, DataFrame], now: int = DEFAULT_NOW) ->
     with a declared text width, foreign_key for tables with references (a row
     counts once however many references it breaks), rating_range for ratings
     and timestamp_range for ratings and tags. Parents are taken as given.
+
+    Each table is read once and summed by key; references are part of the keys,
+    so every rule follows from these sums.
     """
+    session.shared_dir(tables["ratings"].sparkSession)
     widths = {t: (c, w) for t, c, _i, w in TEXT_WIDTHS}
     refs: dict[str, list[tuple[str, str, str]]] = {}
     for c, cc, p, pc in FOREIGN_KEYS:
         refs.setdefault(c, []).append((cc, p, pc))
     parts = []
     for table, keys in PRIMARY_KEYS.items():
-        df = tables[table]
-        rules: list[tuple[str, Column]] = [("not_null", _any_null(keys))]
+        by_row: dict[str, Column] = {}
         if table in widths:
             col, width = widths[table]
-            rules.append(("char_width", text_length(col) > F.lit(width)))
-        if table in refs:
-            broken = F.lit(False)
-            for i, (cc, p, pc) in enumerate(refs[table]):
-                flag = f"_ref{i}"
-                df = _flag_missing(df, cc, tables[p], pc, flag)
-                broken = broken | F.col(flag)
-            rules.append(("foreign_key", broken))
+            by_row["char_width"] = text_length(col) > F.lit(width)
         if table == "ratings":
-            rules.append(("rating_range", (F.col("rating") < F.lit(RATING_LO)) | (F.col("rating") > F.lit(RATING_HI))))
+            by_row["rating_range"] = (F.col("rating") < F.lit(RATING_LO)) | (F.col("rating") > F.lit(RATING_HI))
         if table in ("ratings", "tags"):
-            rules.append(("timestamp_range", (F.col("timestamp") < F.lit(0)) | (F.col("timestamp") > F.lit(now))))
-        counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules])
-        row_rules = counts.select(
-            F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("long").alias("violations")) for n, _ in rules])).alias("r")
-        ).select(F.lit(table).alias("table_name"), "r.rule", "r.violations")
-        pk = key_group_counts(tables[table], keys).agg(
-            (F.coalesce(F.sum("_rows"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("violations")
-        ).select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"), "violations")
-        parts += [row_rules, pk]
+            by_row["timestamp_range"] = (F.col("timestamp") < F.lit(0)) | (F.col("timestamp") > F.lit(now))
+        sums = tables[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(cond).alias(name) for name, cond in by_row.items()])
+        violations = {name: F.col(name) for name in by_row}
+        violations["not_null"] = F.when(_any_null(keys), F.col("_rows"))
+        violations["primary_key"] = F.when(_all_not_null(keys), F.col("_rows") - 1)
+        if table in refs:
+            sums = sums.checkpoint()
+            for i, (cc, p, pc) in enumerate(refs[table]):
+                sums = _flag_missing(sums, cc, tables[p], pc, f"_ref{i}")
+            violations["foreign_key"] = F.when(reduce(lambda a, b: a | b, [F.col(f"_ref{i}") for i in range(len(refs[table]))]), F.col("_rows"))
+        totals = [F.struct(F.lit(name).alias("rule"), F.coalesce(F.sum(count), F.lit(0)).cast("long").alias("violations")) for name, count in violations.items()]
+        parts.append(sums.agg(F.array(*totals).alias("rules")).select(F.lit(table).alias("table_name"), F.inline("rules")))
     return _union(parts)

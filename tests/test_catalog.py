@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.functions.time import epoch_seconds
 from marquee.operators import genres as G
 from marquee.operators import quality as Q
 from marquee.sources import schemas
@@ -138,3 +139,9 @@ def test_rejected_parent_blocks_children(spark, catalog, scratch):
     written = set(os.listdir(run))
     assert "users" not in written and "ratings" not in written and "tags" not in written
     assert {"movies", "genres", "taginfo", "hasagenre"} <= written
+
+
+def test_timestamps_against_the_load_time(spark):
+    rows = spark.range(1).select(F.explode(F.array(epoch_seconds() - 5, epoch_seconds() + 500, epoch_seconds(F.timestamp_seconds(F.lit(7.9))))).alias("timestamp"))
+    late = rows.where(F.col("timestamp") > epoch_seconds())
+    assert late.count() == 1 and rows.where("timestamp = 7").count() == 1
