@@ -270,7 +270,7 @@ POINT_LOOKUP = 4.5
 
 def _lookup_export(spark: SparkSession, tables_dir: str, job: str, low: float, high: float, n: int) -> DataFrame:
     rng, rr = build_layouts(spark, tables_dir, job, n)
-    found = lookups.range_query([rng, rr], low, high)
+    found = session.kept(lookups.range_query([rng, rr], low, high))
     write_escaped_text(found, ["tablename", "userid", "movieid", "rating"], f"{session.job_dir(spark, job)}/export", numeric=["rating"])
     return found
 

@@ -68,7 +68,7 @@ BUSINESS_DISTANCE_SQL = f"SELECT business_id, {_distance_sql(*DEFAULT_CENTRE)} A
 
 def business_city_export(spark: SparkSession, tables_dir: str, city: str = DEFAULT_CITY, out_root: str | None = None) -> DataFrame:
     """City search written as ``name$full_address$city$state`` lines; returns the matches."""
-    found = S.by_city(_businesses(spark, tables_dir), city)
+    found = session.kept(S.by_city(_businesses(spark, tables_dir), city))
     write_joined_text(found, S.CITY_FIELDS, "$", out_root or session.job_dir(spark, "business_city_export"))
     return found
 
@@ -79,7 +79,7 @@ BUSINESS_CITY_EXPORT_SQL = BUSINESS_BY_CITY_SQL
 def business_radius_export(spark: SparkSession, tables_dir: str, centre=DEFAULT_CENTRE, max_miles: float = DEFAULT_MILES,
                            wanted=tuple(DEFAULT_CATEGORIES), out_root: str | None = None) -> DataFrame:
     """Radius search written one name per line; returns the matches."""
-    found = S.by_location(_businesses(spark, tables_dir), centre[0], centre[1], max_miles, list(wanted))
+    found = session.kept(S.by_location(_businesses(spark, tables_dir), centre[0], centre[1], max_miles, list(wanted)))
     write_joined_text(found, ["name"], "$", out_root or session.job_dir(spark, "business_radius_export"))
     return found
 

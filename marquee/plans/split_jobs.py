@@ -54,7 +54,7 @@ FROM folds LEFT JOIN counts USING (fold)
 
 def kfold_split_files(spark: SparkSession, tables_dir: str, k: int = FOLDS, out_root: str | None = None) -> DataFrame:
     """Write the k train and test sets; return (fold, split, file_name, line_no) of every set line."""
-    labelled = splits.kfold_labels(flat_lines(spark, tables_dir, with_timestamp=True), k)
+    labelled = session.kept(splits.kfold_labels(flat_lines(spark, tables_dir, with_timestamp=True), k))
     sets = splits.kfold_sets(labelled, k)
     named = sets.withColumn("set", F.concat(F.lit("r"), F.col("fold").cast("string"), F.lit("."), F.col("split")))
     write_lines(rating_line_text(), named, out_root or session.job_dir(spark, "kfold_split_files"), partition_by=["set"])
@@ -84,7 +84,7 @@ SELECT file_name, line_no, userid, CASE WHEN seq BETWEEN 1 AND 10 THEN 'test' EL
 
 def holdout_split_files(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the ra and rb holdout sets; return (preset, split, file_name, line_no)."""
-    labelled = splits.holdout_presets(flat_lines(spark, tables_dir, with_timestamp=True))
+    labelled = session.kept(splits.holdout_presets(flat_lines(spark, tables_dir, with_timestamp=True)))
     named = labelled.withColumn("set", F.concat(F.col("preset"), F.lit("."), F.col("split")))
     write_lines(rating_line_text(), named, out_root or session.job_dir(spark, "holdout_split_files"), partition_by=["set"])
     return labelled.select("preset", "split", "file_name", "line_no")

@@ -11,7 +11,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RUN_PREFIX = "run="
 
@@ -41,6 +41,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/marquee/{job}"
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under ``shared_dir``, for results that are
+    both exported and returned."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(root: str) -> str:
     """A fresh, not yet existing folder under ``root`` that sorts after older runs."""
     seconds, rest = divmod(time.time_ns(), 10**9)
