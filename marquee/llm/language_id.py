@@ -10,7 +10,7 @@ texts, so the model has a bounded size and its cost doesn't grow with the corpus
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,8 @@ LONGEST = 4
 UNKNOWN = "und"
 #: Added to every count.
 SMOOTHING = 0.1
+#: Characters scored at a time; a longer text is scored by itself.
+BLOCK = 1 << 21
 
 
 def sample_by_class(rows: DataFrame, class_col: str, key: Column, per_class: int) -> DataFrame:
@@ -111,6 +113,13 @@ def identify(model: dict, texts: pd.Series) -> pd.DataFrame:
     """
     if not model["langs"]:
         return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
+    block = texts.str.len().fillna(0).cumsum().to_numpy(int) // BLOCK
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+    return pd.concat([_identify_block(model, texts.iloc[start:end]) for start, end in pairwise(edges)], ignore_index=True)
+
+
+def _identify_block(model: dict, texts: pd.Series) -> pd.DataFrame:
+    """``identify`` for texts whose words fit into memory together."""
     lowered = pc.utf8_lower(pa.array(texts, pa.large_string()).fill_null(""))
     pieces = pc.split_pattern_regex(pc.utf8_replace_slice(lowered, 0, 0, " "), BETWEEN_WORDS)
     words, owner = pieces.flatten(), pc.list_parent_indices(pieces)
