@@ -7,6 +7,13 @@ it is punctuated or capitalised, and the key decides which. Surrogates keep the
 format (separators, country and card prefix, valid check digits, letter case),
 given names keep gender and script, surnames keep script.
 
+A person is a given name of a broad table, or what follows a title, with all
+capitalised words after it; a capitalised noun or heading right behind a name
+therefore goes with it. Not found are names without a title whose given name
+isn't in the table, surnames that stand alone or before the given name, surnames
+on the next line, names in small letters, and given names that are common words
+too (Grace, Will) where no capitalised word follows.
+
 Two entities must not become one. All surrogates are therefore compared with
 each other and with all originals, and whichever clashes is drawn again until
 nothing does. Only those few redrawn entities need a join with the documents.
@@ -20,30 +27,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.common import stored
+from marquee.llm.given_names import COMMON_WORDS, GIVEN_NAMES
 
-#: Given names by gender and script; a name is replaced by another of its group.
-GIVEN_NAMES = {
-    "female latin": ["Alejandra", "Anneliese", "Caroline", "Catherine", "Charlotte", "Elizabeth", "Franziska", "Gabriela", "Isabelle", "Jennifer", "Katharina", "Margaret", "Michelle", "Patricia", "Stephanie", "Valentina"],
-    "male latin": ["Alexander", "Benjamin", "Christopher", "Federico", "Frederick", "Guillaume", "Jonathan", "Leonardo", "Matthias", "Michael", "Nicholas", "Richard", "Sebastian", "Thomas", "William", "Wolfgang"],
-    "female cyrillic": ["Анастасия", "Екатерина", "Елизавета", "Людмила", "Маргарита", "Наталья", "Светлана", "Татьяна"],
-    "male cyrillic": ["Александр", "Владимир", "Дмитрий", "Константин", "Михаил", "Николай", "Сергей", "Станислав"],
-}
-#: Titles that a surname follows; they stay as they are.
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra", "Господин", "Госпожа"]
+#: Titles that a name follows; they stay as they are.
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Doctor", "Prof", "Professor", "Sir", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme", "Mademoiselle", "Mlle", "Señor", "Señora", "Señorita", "Sr", "Sra", "Srta", "Господин", "Госпожа"]
+#: Initials are replaced within their script.
+INITIALS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")
 #: What surnames are made of, by script.
 SYLLABLES = {
     "latin": ["bar", "ben", "bor", "cal", "dan", "del", "dor", "fal", "fen", "gar", "hal", "har", "jor", "kel", "kor", "lan", "lem", "lor", "mar", "mer", "mor", "nal", "nor", "pel", "ral", "ren", "sal", "sor", "tal", "ter", "val", "wen"],
     "cyrillic": ["бар", "бел", "вор", "гал", "дан", "дор", "жар", "зел", "кар", "кор", "лав", "мар", "мел", "нар", "пел", "тур"],
 }
 
+
+def _any_of(words: set[str]) -> str:
+    """A pattern of all ``words`` that branches by letter, so few are tried at any place."""
+    if words == {""}:
+        return ""
+    rest = {}
+    for word in words:
+        rest.setdefault(word[:1], set()).add(word[1:])
+    return f"(?:{'|'.join(first + _any_of(rest[first]) for first in sorted(rest, reverse=True))})"
+
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
 IP = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)"
 #: In order: cards, social security numbers, phone numbers with a country code, and others.
 NUMBERS = r"(?:[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|\d{3}-\d{2}-\d{4}|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w|\.\d)"
 ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
-NAMES = rf"(?:{_GIVEN})(?!\p{{L}})|(?<=(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN})\x20)\p{{Lu}}\p{{L}}[\p{{L}}'’-]*"
+_TITLE = rf"(?:{'|'.join(TITLES)})(?!\p{{L}})"
+_PARTICLE = r"(?:(?:(?:von|van|de|zu)(?:\x20(?:der|den|dem|la|las|los))?|vom|zum|zur|del|della|di|da|dos|du|ter|ten|bin|ibn)\x20|d['’]|(?:al|el)-)"
+_PART = rf"(?!{_TITLE})\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]+(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]+)*"
+_NEXT = rf"(?:(?:\x20\p{{Lu}}\.)*\x20{_PARTICLE}?{_PART})"
+_CLEAR = {name for names in GIVEN_NAMES.values() for name in names} - COMMON_WORDS
+#: A given name and all that follows it, or what follows a title.
+NAMES = (rf"{_any_of(_CLEAR)}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}*|{_any_of(COMMON_WORDS | {name.upper() for name in _CLEAR})}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}+"
+         rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)}|M(?=\.))\.?\x20{_PARTICLE}?)(?:\p{{Lu}}\.\x20?)*{_PART}{_NEXT}*")
+#: What is replaced by itself: a number or address as a whole, of a person each name and initial.
+PIECE = r"^.*[\d@].*$|\p{Lu}[\p{L}\p{M}]*"
 #: One look at the character before and one at the first rule out most places of a text at once.
 ENTITY = rf"(?<![\p{{L}}\p{{N}}_])(?:(?=[\d+(])(?:{IP}|{NUMBERS})|{EMAIL}|(?=\p{{Lu}})(?:{ACCOUNT}|{NAMES}))"
 
@@ -53,6 +75,16 @@ def entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
 
 
+def pieces(entity: Column) -> Column:
+    """The parts of an entity that have surrogates of their own."""
+    return F.regexp_extract_all(entity, F.lit(PIECE), F.lit(0))
+
+
+def _joined(between: Column, put: Column) -> Column:
+    """The text that has ``put`` in the gaps of ``between``."""
+    return F.array_join(F.zip_with(between, put, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+
+
 def identity(entity: Column) -> Column:
     """What stays the same however an entity is written."""
     return F.when(entity.contains("@") | entity.rlike(r"^[\d.]+$") & entity.contains("."), F.lower(entity)).when(
@@ -108,35 +140,42 @@ def _surname(entity: Column, draws: Column, attempt: Column) -> Column:
 
 
 def _given_names(key: str) -> dict[str, str]:
-    """Each given name's surrogate: the next one of its group in an order that the key sets."""
+    """The surrogate of each given name and initial, by its small letters: the next
+    one of its group in an order that the key sets."""
     chosen = {}
-    for group in GIVEN_NAMES.values():
+    for group in (*GIVEN_NAMES.values(), *INITIALS):
         order = sorted(group, key=lambda name: hashlib.sha256(f"{key}\x1f{name}".encode()).digest())
-        chosen |= dict(zip(order, order[1:] + order[:1]))
+        chosen |= dict(zip(map(str.lower, order), order[1:] + order[:1]))
     return chosen
 
 
+def _given_name(name: Column, key: str) -> Column:
+    """The surrogate of a given name or initial in the case of ``name``; NULL for other words."""
+    table = F.str_to_map(F.lit(",".join(map(":".join, _given_names(key).items()))), F.lit(","), F.lit(":"))
+    found = F.try_element_at(table, F.lower(name))
+    return F.when(name == F.upper(name), F.upper(found)).otherwise(found)
+
+
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity; each attempt draws another one."""
+    """The replacement of one of an entity's ``pieces``; each attempt draws another one."""
     draws = _draws(F.lit(key), identity(entity), attempt.cast("string"))
     local, domain = F.substring_index(entity, "@", 1), F.lower(F.substring_index(entity, "@", -1))
     host = F.regexp_extract(domain, r"^(.*)\.", 1)
     # Short names soon run out of free surrogates of their length, so later attempts are longer.
     email = F.concat(_redrawn(F.concat(local, F.repeat(F.lit("a"), attempt)), draws), F.lit("@"), _redrawn(host, _draws(F.lit(key), host)), F.lit("."), F.substring_index(domain, ".", -1))
     ip = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(draws, i, 254) + 1).cast("string")), ".")
-    given = F.create_map(*(F.lit(x) for pair in _given_names(key).items() for x in pair))
     return F.when(entity.contains("@"), email).when(entity.rlike(rf"^{IP}$"), ip).when(entity.rlike(r"\d"), _number(entity, draws)).otherwise(
-        F.coalesce(F.try_element_at(given, entity), _surname(entity, draws, attempt)))
+        F.coalesce(_given_name(entity, key), _surname(entity, draws, attempt)))
 
 
 def redrawn_entities(found: DataFrame, key: str) -> DataFrame:
     """Columns (identity, attempt) of entities whose first surrogate clashes.
 
-    ``found`` has a column ``entity``. An entity clashes if its surrogate is an
+    ``found`` has a column ``entity`` of their pieces. An entity clashes if its surrogate is an
     original, or that of an entity which sorts before it. Given names only swap
     places within their group and can't clash.
     """
-    state = found.select("entity").distinct().where(~F.col("entity").isin(*_given_names(key)))
+    state = found.select("entity").distinct().where(_given_name(F.col("entity"), key).isNull())
     state = stored(state.select("entity", identity(F.col("entity")).alias("identity"), F.lit(0).alias("attempt")), "surrogate_draws")
     originals = state.select(F.col("identity").alias("becomes")).distinct()
     while True:
@@ -154,12 +193,13 @@ def redrawn_entities(found: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns (doc_id, text, replaced) for every row of ``docs``.
 
-    ``text`` has a surrogate in place of each entity, ``replaced`` counts them.
+    ``text`` has a surrogate in place of each entity, ``replaced`` counts them;
+    a person's full name is one.
     Texts without personal data come back unchanged, NULL as NULL. Rows may
     share an id or lack one.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(rows.select("doc_id", F.explode(F.array_distinct(entities(F.col("text")))).alias("entity")), "surrogate_entities")
+    found = stored(rows.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(entities(F.col("text")), pieces)))).alias("entity")), "surrogate_entities")
     redrawn = redrawn_entities(found, key)
     found_rows = rows.withColumn("entities", entities(F.col("text")))
     attempt = lambda entity: F.lit(0)
@@ -168,7 +208,6 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         of = stored(of.groupBy(F.col("doc_id").alias("of")).agg(F.map_from_entries(F.collect_set(F.struct("identity", "attempt"))).alias("attempts")), "surrogate_attempts")
         found_rows = found_rows.join(of, F.col("doc_id").eqNullSafe(F.col("of")) & (F.size("entities") > 0), "left")
         attempt = lambda entity: F.coalesce(F.try_element_at("attempts", identity(entity)), F.lit(0))
-    put = F.transform("entities", lambda entity: surrogate(entity, key, attempt(entity)))
-    between = F.split("text", ENTITY, -1)
-    changed = F.array_join(F.zip_with(between, put, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    put = F.transform("entities", lambda entity: _joined(F.split(entity, PIECE, -1), F.transform(pieces(entity), lambda piece: surrogate(piece, key, attempt(piece)))))
+    changed = _joined(F.split("text", ENTITY, -1), put)
     return found_rows.select("doc_id", F.when(F.size("entities") > 0, changed).otherwise(F.col("text")).alias("text"), F.greatest(F.size("entities"), F.lit(0)).alias("replaced"))

@@ -4,6 +4,7 @@ All credentials, persons, numbers and conversations here are made up.
 """
 
 import json
+import re
 from base64 import b64encode, urlsafe_b64encode
 
 import pandas as pd
@@ -55,6 +56,19 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert surrogates.replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_whole_names_are_replaced(spark):
+    # Made-up persons.
+    names = {"John Smith": "", "Maria Garcia": "", "Anna Schmidt": "Dr. ", "Will O'Brien": "", "Jean-Pierre de la Tour": "M. ", "Schmidt": "Herr Dr. ", "J. F. Obuya": "Prof. ", "JOHN SMITH": "", "Ольга Иванова": "", "Dyke": "Mr. van "}
+    rows = [(i, f"so {title}{name}'s note") for i, (name, title) in enumerate(names.items())] + [(99, "Will it rain in June? Grace, hope.")]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, (name, title) in enumerate(names.items()):
+        text = got[i].text
+        assert text.startswith(f"so {title}") and text.endswith("'s note") and got[i].replaced == 1, text
+        assert not set(re.findall(r"[^\W\d_]{3,}", name)) & set(re.findall(r"[^\W\d_]{3,}", text)), text
+    assert got[99].text == rows[-1][1]
+    assert got[0].text.upper() == got[7].text.upper() and got[2].text.split()[3] == got[5].text.split()[3]
+
+
 def test_archive_round_trip(spark, scratch):
     big = "ä" * 200
     pages = spark.createDataFrame([(1, "http://a/\r\nX: y", big), (2, None, big), (3, "u", None), (4, "u", "small"), (5, "u", "small")], "page_id long, url string, html string")
