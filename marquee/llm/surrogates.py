@@ -22,6 +22,7 @@ nothing does. Only those few redrawn entities need a join with the documents.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +54,17 @@ def _any_of(words: set[str]) -> str:
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
 IP = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)"
+_HEX = r"[\dA-Fa-f]{1,4}"
+#: Addresses in use start with 2, 3 or f, or are IPv4 addresses in disguise; "::1", "[::2]" and names in code are none.
+IPV6 = (rf"(?:(?=[A-Fa-f:]*\d)[23Ff][\dA-Fa-f]{{3}}(?:(?::{_HEX}){{7}}|(?::{_HEX}){{5}}:{IP}|(?::{_HEX}){{0,6}}::(?:(?:{_HEX}:){{0,5}}{IP}|{_HEX}(?::{_HEX}){{0,6}})?)"
+        rf"|::[Ff]{{4}}:{IP})(?!:?\w|\.\d)")
+#: Cards of 13 to 19 digits, among them those printed 4-6-5 or 4-6-4, and the 16-digit ones that start with 2.
+CARD = r"(?:[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|3\d{3}[ -]\d{6}[ -]\d{4,5}|2[2-7]\d{2}(?:[ -]?\d{4}){3})"
+#: National phone numbers. In order: pairs after a zero (France), an area code with a zero (Germany, Britain), nine digits from 6 to 9 on (Spain), 3-3-4 (America).
+NATIONAL = (r"(?:0[1-9](?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4}|\d{8,10})|\(?0[1-9]\d{1,4}\)?(?:[ .-]|\x20?/\x20?)(?:\d{5,9}|\d{3,4}[ -]\d{3,5}|\d{2,4}(?:[ -]\d{2,5}){2,3})"
+            r"|(?<!\d\x20)(?:[6-9]\d{2}(?: \d{3} \d{3}|(?: \d{2}){3})|[89]\d \d{3} \d{2} \d{2})(?! \d{3}(?!\d))|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})")
 #: In order: cards, social security numbers, phone numbers with a country code, and others.
-NUMBERS = r"(?:[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|\d{3}-\d{2}-\d{4}|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w|\.\d)"
+NUMBERS = rf"(?:{CARD}|\d{{3}}-\d{{2}}-\d{{4}}|\+\d{{1,3}}(?:[ .-]?\(?\d{{1,4}}\)?){{2,5}}|{NATIONAL})(?!\w|\.\d)"
 ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 _TITLE = rf"(?:{'|'.join(TITLES)})(?!\p{{L}})"
 _PARTICLE = r"(?:(?:(?:von|van|de|zu)(?:\x20(?:der|den|dem|la|las|los))?|vom|zum|zur|del|della|di|da|dos|du|ter|ten|bin|ibn)\x20|d['’]|(?:al|el)-)"
@@ -65,9 +75,9 @@ _CLEAR = {name for names in GIVEN_NAMES.values() for name in names} - COMMON_WOR
 NAMES = (rf"{_any_of(_CLEAR)}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}*|{_any_of(COMMON_WORDS | {name.upper() for name in _CLEAR})}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}+"
          rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)}|M(?=\.))\.?\x20{_PARTICLE}?)(?:\p{{Lu}}\.\x20?)*{_PART}{_NEXT}*")
 #: What is replaced by itself: a number or address as a whole, of a person each name and initial.
-PIECE = r"^.*[\d@].*$|\p{Lu}[\p{L}\p{M}]*"
+PIECE = r"^.*[\d@:].*$|\p{Lu}[\p{L}\p{M}]*"
 #: One look at the character before and one at the first rule out most places of a text at once.
-ENTITY = rf"(?<![\p{{L}}\p{{N}}_])(?:(?=[\d+(])(?:{IP}|{NUMBERS})|{EMAIL}|(?=\p{{Lu}})(?:{ACCOUNT}|{NAMES}))"
+ENTITY = rf"(?<![\p{{L}}\p{{N}}_])(?:(?=[\dA-Fa-f]{{0,4}}:){IPV6}|(?=[\d+(])(?:{IP}|{NUMBERS})|{EMAIL}|(?=\p{{Lu}})(?:{ACCOUNT}|{NAMES}))"
 
 
 def entities(text: Column) -> Column:
@@ -85,12 +95,24 @@ def _joined(between: Column, put: Column) -> Column:
     return F.array_join(F.zip_with(between, put, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
 
 
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address in small letters with "::" written out and without leading zeros."""
+    groups = F.regexp_count(address, F.lit(r"[\dA-Fa-f.]+")) + F.when(address.contains("."), 1).otherwise(0)
+    filled = F.replace(F.lower(address), F.lit("::"), F.concat(F.lit(":"), F.repeat(F.lit("0:"), F.lit(8) - groups)))
+    return F.regexp_replace(filled, r"^:|:$|(?<![\da-f])0+(?=[\da-f])", "")
+
+
 def identity(entity: Column) -> Column:
     """What stays the same however an entity is written."""
-    return F.when(entity.contains("@") | entity.rlike(r"^[\d.]+$") & entity.contains("."), F.lower(entity)).when(
+    return F.when(entity.contains(":"), _all_groups(entity)).when(entity.contains("@") | entity.rlike(r"^[\d.]+$") & entity.contains("."), F.lower(entity)).when(
         entity.rlike(r"\d"), F.regexp_replace(entity, r"[^\dA-Z]", "")).otherwise(F.lower(entity))
 
 
+def _let(value: Column, of: Callable[[Column], Column]) -> Column:
+    """``of(value)``, where the plan holds ``value`` once however often it is used."""
+    return F.get(F.transform(F.array(value), of), F.lit(0))
+
+
 def _draws(*parts: Column) -> Column:
     """128 hex digits that only the key's owner can foretell."""
     return F.sha2(F.concat_ws("\x1f", *parts), 512)
@@ -121,10 +143,10 @@ def _luhn(digits: Column) -> Column:
 
 
 def _number(entity: Column, draws: Column) -> Column:
-    prefix = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-])|\+\d|[A-Z]{2}|[3-6](?=(?:[ -]?\d){12,18}$))", 0)
+    prefix = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-])|\+\d|[A-Z]{2}|2\d{3}(?=(?:[ -]?\d){12}$)|3\d(?=(?:[ -]?\d){11,17}$)|[4-6](?=(?:[ -]?\d){12,18}$)|\(?0\d|[6-9](?=(?: ?\d){8}$))", 0)
     drawn = F.concat(prefix, _redrawn(F.substring(entity, F.length(prefix) + 1, F.length(entity)), draws))
     bare = F.regexp_replace(entity, r"[ -]", "")
-    card = bare.rlike(r"^[3-6]\d{12,18}$") & (_luhn(F.when(bare.rlike(r"^\d+$"), bare)) == 0)
+    card = bare.rlike(r"^(?:[3-6]\d{12,18}|2\d{15})$") & (_luhn(F.when(bare.rlike(r"^\d+$"), bare)) == 0)
     body = F.substring(drawn, F.lit(1), F.length(drawn) - 1)
     check = (10 - _luhn(F.concat(F.regexp_replace(body, r"\D", ""), F.lit("0")))) % 10
     return F.when(card, F.concat(body, check.cast("string"))).otherwise(drawn)
@@ -152,19 +174,22 @@ def _given_names(key: str) -> dict[str, str]:
 def _given_name(name: Column, key: str) -> Column:
     """The surrogate of a given name or initial in the case of ``name``; NULL for other words."""
     table = F.str_to_map(F.lit(",".join(map(":".join, _given_names(key).items()))), F.lit(","), F.lit(":"))
-    found = F.try_element_at(table, F.lower(name))
-    return F.when(name == F.upper(name), F.upper(found)).otherwise(found)
+    return _let(F.try_element_at(table, F.lower(name)), lambda found: F.when(name == F.upper(name), F.upper(found)).otherwise(found))
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of one of an entity's ``pieces``; each attempt draws another one."""
-    draws = _draws(F.lit(key), identity(entity), attempt.cast("string"))
+    return _let(_draws(F.lit(key), identity(entity), attempt.cast("string")), lambda draws: _surrogate(entity, key, attempt, draws))
+
+
+def _surrogate(entity: Column, key: str, attempt: Column, draws: Column) -> Column:
     local, domain = F.substring_index(entity, "@", 1), F.lower(F.substring_index(entity, "@", -1))
     host = F.regexp_extract(domain, r"^(.*)\.", 1)
     # Short names soon run out of free surrogates of their length, so later attempts are longer.
     email = F.concat(_redrawn(F.concat(local, F.repeat(F.lit("a"), attempt)), draws), F.lit("@"), _redrawn(host, _draws(F.lit(key), host)), F.lit("."), F.substring_index(domain, ".", -1))
     ip = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(draws, i, 254) + 1).cast("string")), ".")
-    return F.when(entity.contains("@"), email).when(entity.rlike(rf"^{IP}$"), ip).when(entity.rlike(r"\d"), _number(entity, draws)).otherwise(
+    ipv6 = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.substring(draws, 4 * i + 1, F.lit(4))), ":")
+    return F.when(entity.contains("@"), email).when(entity.contains(":"), ipv6).when(entity.rlike(rf"^{IP}$"), ip).when(entity.rlike(r"\d"), _number(entity, draws)).otherwise(
         F.coalesce(_given_name(entity, key), _surname(entity, draws, attempt)))
 
 
@@ -179,7 +204,7 @@ def redrawn_entities(found: DataFrame, key: str) -> DataFrame:
     state = stored(state.select("entity", identity(F.col("entity")).alias("identity"), F.lit(0).alias("attempt")), "surrogate_draws")
     originals = state.select(F.col("identity").alias("becomes")).distinct()
     while True:
-        drawn = stored(state.select("identity", identity(surrogate(F.col("entity"), key, F.col("attempt"))).alias("becomes")).distinct(), "surrogate_checks")
+        drawn = stored(state.select("identity", _let(surrogate(F.col("entity"), key, F.col("attempt")), identity).alias("becomes")).distinct(), "surrogate_checks")
         owners = drawn.groupBy("becomes").agg(F.min("identity").alias("owner"))
         shared = drawn.join(owners, "becomes").where("identity <> owner").select("identity")
         clashes = stored(shared.union(drawn.join(originals, "becomes", "left_semi").select("identity")).distinct(), "surrogate_clashes")

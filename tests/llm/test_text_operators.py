@@ -3,6 +3,7 @@
 All credentials, persons, numbers and conversations here are made up.
 """
 
+import ipaddress
 import json
 import re
 from base64 import b64encode, urlsafe_b64encode
@@ -69,6 +70,21 @@ def test_whole_names_are_replaced(spark):
     assert got[0].text.upper() == got[7].text.upper() and got[2].text.split()[3] == got[5].text.split()[3]
 
 
+def test_number_formats_are_replaced(spark):
+    # Made-up numbers and addresses.
+    found = ["2221 0000 0000 0009", "2720990000000007", "3782 822463 10005", "3056 930902 5904", "01 42 68 53 00", "01.42.68.53.00", "0142685300", "030 12345678", "(030) 123 4567", "0171/1234567", "0221 98 76 54",
+             "020 7946 0958", "612 345 678", "912 34 56 78", "91 234 56 78", "2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8a2e:0370:7334", "fe80::1", "::ffff:192.0.2.128"]
+    kept = ["01.02.2024 10:30", "a[::2]", "std::add", "10:20:30", "1 912 345 678", "912 345 678 900", "0.12345678"]
+    docs = spark.createDataFrame([(i, f"x {t}, y") for i, t in enumerate(found + kept)], "doc_id long, text string")
+    got = [r.text[2:-3] for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert got[len(found):] == kept
+    shape = lambda t: re.sub(r"\d", "0", t)
+    for old, new in zip(found, got):
+        assert new != old and (ipaddress.ip_address(new).version == 6 if ":" in old else shape(new) == shape(old)), (old, new)
+    assert got[found.index("2001:db8::8a2e:370:7334")] == got[found.index("2001:0DB8:0:0:0:8a2e:0370:7334")]
+    assert got[0][:4] == "2221" and got[2][:2] == "37" and got[4][:2] == "01"
+
+
 def test_archive_round_trip(spark, scratch):
     big = "ä" * 200
     pages = spark.createDataFrame([(1, "http://a/\r\nX: y", big), (2, None, big), (3, "u", None), (4, "u", "small"), (5, "u", "small")], "page_id long, url string, html string")
