@@ -26,9 +26,12 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Base64 over one or more lines, also with line breaks written as \n.
-BASE64 = re.compile(r"[A-Za-z0-9+/]{32,}(?:(?:\r?\n|\\n)[A-Za-z0-9+/]+)*={0,2}")
-LINE_BREAK = re.compile(r"\r?\n|\\n")
+#: Also one written as \n, and with the indents and quote marks that mail, YAML and code put around it.
+LINE_BREAK = re.compile(r"""(?:(?:\\r)?\\n)?(?:["'][\x20\t]*[+,\\]?)?[\x20\t]*\r?\n[\x20\t>"']*|(?:\\r)?\\n[\x20\t]*""")
+#: Base64 over one or more lines; the n of a \n before it is no part of it.
+BASE64 = re.compile(rf"(?!(?<=\\)n)[A-Za-z0-9+/]{{32,}}(?:(?:{LINE_BREAK.pattern})[A-Za-z0-9+/]+)*={{0,2}}")
+#: How a DER sequence and an OpenSSH key begin in base64.
+KEY_START = re.compile(r"M[A-P]|b3Blbn")
 LONG_HEX = re.compile(r"[0-9A-Fa-f]{64,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e[A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -94,16 +97,21 @@ def private_key_length(data: bytes) -> int:
 def _key_spans(text: str) -> list[tuple[str, int, int]]:
     found = []
     for match in BASE64.finditer(text):
-        code = LINE_BREAK.sub("", match[0]).rstrip("=")
-        if size := private_key_length(b64decode(code[:len(code) // 4 * 4] + (code[len(code) // 4 * 4:] + "==")[:4] * (len(code) % 4 > 1))):
-            # Words that follow the key are no part of it: find where its last character stands.
-            left, end = -(-size * 4 // 3), match.start()
-            while left:
-                skip = LINE_BREAK.match(text, end)
-                end, left = (skip.end(), left) if skip else (end + 1, left - 1)
-            while end < match.end() and text[end] == "=":
-                end += 1
-            found.append(("key", match.start(), end))
+        start = match.start()
+        while start < match.end():  # a key may begin on any line
+            end = start
+            code = LINE_BREAK.sub("", text[start:match.end()]).rstrip("=") if KEY_START.match(text, start) else ""
+            if size := private_key_length(b64decode(code[:len(code) // 4 * 4] + (code[len(code) // 4 * 4:] + "==")[:4] * (len(code) % 4 > 1))):
+                # Words that follow the key are no part of it: find where its last character stands.
+                left = -(-size * 4 // 3)
+                while left:
+                    skip = LINE_BREAK.match(text, end)
+                    end, left = (skip.end(), left) if skip else (end + 1, left - 1)
+                while end < match.end() and text[end] == "=":
+                    end += 1
+                found.append(("key", start, end))
+            line = LINE_BREAK.search(text, end, match.end())
+            start = line.end() if line else match.end()
     for match in LONG_HEX.finditer(text):
         if size := private_key_length(bytes.fromhex(match[0][:len(match[0]) // 2 * 2])):
             found.append(("key", match.start(), match.start() + 2 * size))

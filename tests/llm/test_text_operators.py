@@ -36,6 +36,15 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.find_secrets("eyJub3RoaW5nIjoxfQ.e30.c2ln") == [] == secrets.find_secrets(None)
 
 
+def test_keys_with_indented_or_quoted_lines():
+    code = b64encode(RSA).decode().rstrip("=")
+    lines = [code[i:i + 64] for i in range(0, len(code), 64)]
+    for gap in ("\n    ", "\n> ", "\r\n> > ", " \n\t", '\\n"\n  "', '" +\n "', "\\n"):
+        text = f"key: |{gap}{gap.join(lines)}{gap}words follow"
+        assert [text[s:e] for k, s, e in secrets.find_secrets(text) if k == "key"] == [gap.join(lines)], gap
+    assert len(secrets.find_secrets(f"  {code}\n  {code}\n")) == 2
+
+
 def test_secret_patterns():
     text = 'é Token = "abcdefghijkl" AKIAABCDEFGHIJKLMN token: secret: abcdefghijkl 0123456789abcdef'
     assert [(k, text[s:e]) for k, s, e in secrets.find_secrets(text)] == [
