@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import chat_format, decontamination, exact_dedup, language_id, mixing, secrets, simhash, surrogates, toxicity, warc
+from marquee.llm import chat_format, decontamination, exact_dedup, language_id, mixing, paragraph_sketch, prefix_trie, secrets, simhash, surrogates, toxicity, warc, whitening
 from marquee.session import job_dir, new_run_dir
 from marquee.sources.tables import table_path
 
@@ -106,3 +106,37 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of all sources takes."""
     return mixing.mixed_sizes(_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(vectors: DataFrame) -> DataFrame:
+    """Whitened components of vectors of whole numbers (vec_id, vector), one row each."""
+    done = whitening.whiten(vectors)
+    explained = F.array(*map(F.lit, done.explained)).cast("array<double>")
+    parts = done.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return parts.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(done.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(done.identity_error).alias("identity_error"))
+
+
+def conversation_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every shared opening of the conversations, with what storing it once saves."""
+    return prefix_trie.prefix_trie(turns, conv_ids).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+
+
+def version_fingerprints(versions: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of their edited versions, and how alike a text is to
+    its edited version and to another document (doc_id, text, edited, following)."""
+    texts = ["text", "edited", "following"]
+    digests = versions.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        *(paragraph_sketch.paragraph_digests(F.col(t)).alias(t) for t in texts))
+    sketches = digests.select("*", *(paragraph_sketch.sketch(F.col(t)).alias(f"{t}_sketch") for t in texts))
+
+    def near(other: str) -> Column:
+        a, b = F.col("text"), F.col(other)
+        return paragraph_sketch.likeness(a, b, paragraph_sketch.differing(a, b, F.col("text_sketch"), F.col(f"{other}_sketch")))
+
+    return sketches.select(
+        "doc_id", "n_chars", "edited_sha256", paragraph_sketch.written(F.col("text_sketch")).alias("fingerprint"),
+        paragraph_sketch.written(F.col("edited_sketch")).alias("edited_fingerprint"), near("edited").alias("near_edited"), near("following").alias("near_next"))
