@@ -26,8 +26,11 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced. The key is the setting
-    ``spark.marquee.surrogateKey``; whoever publishes the texts keeps it secret."""
-    key = spark.conf.get("spark.marquee.surrogateKey", "not secret")
+    ``spark.marquee.surrogateKey``; whoever publishes the texts keeps it secret,
+    since with it anyone can find out whom a surrogate stands for."""
+    key = spark.conf.get("spark.marquee.surrogateKey", None)
+    if not key:
+        raise ValueError("set spark.marquee.surrogateKey to a secret")
     return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), key)
 
 
@@ -52,7 +55,7 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = spark.read.format("warc").load(path)
 
     def page(urn: str) -> Column:
-        return F.substring_index(urn, ":", -1).cast("long")
+        return F.substring_index(urn, ":", -1).try_cast("long")
 
     digest = F.when(F.col("record_type") == "revisit", F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256))
     return records.select(page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
@@ -91,8 +94,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     training, to measure accuracy on."""
     docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    known = labels.where("toxic is not null").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = toxicity.train(toxicity.labelled_sample(docs, labels.where(~held_out)))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_column(docs, model).alias("score"))
     return scored.select("*", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

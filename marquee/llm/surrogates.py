@@ -52,7 +52,8 @@ def _any_of(words: set[str]) -> str:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
+#: A local part has 64 characters at most, a domain 127 labels.
+EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]+\.){1,126}\p{L}{2,}"
 IP = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)"
 _HEX = r"[\dA-Fa-f]{1,4}"
 #: Addresses in use start with 2, 3 or f, or are IPv4 addresses in disguise; "::1", "[::2]" and names in code are none.
@@ -68,12 +69,13 @@ NUMBERS = rf"(?:{CARD}|\d{{3}}-\d{{2}}-\d{{4}}|\+\d{{1,3}}(?:[ .-]?\(?\d{{1,4}}\
 ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 _TITLE = rf"(?:{'|'.join(TITLES)})(?!\p{{L}})"
 _PARTICLE = r"(?:(?:(?:von|van|de|zu)(?:\x20(?:der|den|dem|la|las|los))?|vom|zum|zur|del|della|di|da|dos|du|ter|ten|bin|ibn)\x20|d['’]|(?:al|el)-)"
-_PART = rf"(?!{_TITLE})\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]+(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]+)*"
-_NEXT = rf"(?:(?:\x20\p{{Lu}}\.)*\x20{_PARTICLE}?{_PART})"
+# Repeated groups are possessive: others take a stack frame for every repeat, and a text may repeat them without end.
+_PART = rf"(?!{_TITLE})\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]++)*+"
+_NEXT = rf"(?:(?:\x20\p{{Lu}}\.)*+\x20{_PARTICLE}?{_PART})"
 _CLEAR = {name for names in GIVEN_NAMES.values() for name in names} - COMMON_WORDS
 #: A given name and all that follows it, or what follows a title.
-NAMES = (rf"{_any_of(_CLEAR)}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}*|{_any_of(COMMON_WORDS | {name.upper() for name in _CLEAR})}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}+"
-         rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)}|M(?=\.))\.?\x20{_PARTICLE}?)(?:\p{{Lu}}\.\x20?)*{_PART}{_NEXT}*")
+NAMES = (rf"{_any_of(_CLEAR)}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}*+|{_any_of(COMMON_WORDS | {name.upper() for name in _CLEAR})}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}++"
+         rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)}|M(?=\.))\.?\x20{_PARTICLE}?)(?:\p{{Lu}}\.\x20?)*+{_PART}{_NEXT}*+")
 #: What is replaced by itself: a number or address as a whole, of a person each name and initial.
 PIECE = r"^.*[\d@:].*$|\p{Lu}[\p{L}\p{M}]*"
 #: One look at the character before and one at the first rule out most places of a text at once.

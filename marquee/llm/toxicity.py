@@ -40,8 +40,8 @@ def known_grams(weights: dict[str, float], texts: pd.Series) -> list[set[str]]:
 
 def _log_ratios(sample: DataFrame, most: int) -> dict[str, float]:
     """Naive Bayes log-count ratios of the ``most`` telling n-grams."""
-    words = sample.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    words = sample.select("toxic", "copies", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+    counts = words.groupBy("word").agg(F.sum(F.col("toxic") * F.col("copies")).alias("toxic"), F.sum((1 - F.col("toxic")) * F.col("copies")).alias("clean"))
     marked = F.concat(F.lit(" "), "word", F.lit(" "))
     every = [F.when(F.length("word") + 2 >= n, F.transform(F.sequence(F.lit(1), F.length("word") + 3 - n), lambda i: F.substring(marked, i, F.lit(n)))).otherwise(F.array().cast("array<string>")) for n in range(SHORTEST, LONGEST + 1)]
     grams = stored(counts.select("toxic", "clean", F.explode(F.array_distinct(F.concat(*every))).alias("gram")).groupBy("gram").agg(
@@ -54,15 +54,15 @@ def _log_ratios(sample: DataFrame, most: int) -> dict[str, float]:
     return {r.gram: r.ratio for r in telling.orderBy(F.desc(F.abs("ratio") * F.log("n")), "gram").limit(most).collect()}
 
 
-def _fit(features: list[list[int]], toxic: np.ndarray, scale: np.ndarray, steps: int = 800) -> tuple[np.ndarray, float]:
+def _fit(features: list[list[int]], toxic: np.ndarray, copies: np.ndarray, scale: np.ndarray, steps: int = 800) -> tuple[np.ndarray, float]:
     """Logistic regression over scaled features, each class weighing one half.
 
     The fewer texts there are, the more large weights cost.
     """
-    penalty = 1 / max(1, len(features))
+    penalty = 1 / max(1, copies.sum())
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     column = np.fromiter((i for f in features for i in f), int, len(row))
-    value, share = scale[column], np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
+    value, share = scale[column], copies * np.where(toxic == 1, 0.5 / max(1, (toxic * copies).sum()), 0.5 / max(1, ((1 - toxic) * copies).sum()))
     # Step sizes follow the features' curvature (Adam), so rare ones learn as fast as frequent ones.
     theta, mean, square = np.zeros(len(scale) + 1), np.zeros(len(scale) + 1), np.zeros(len(scale) + 1)
     for step in range(1, steps + 1):
@@ -75,15 +75,28 @@ def _fit(features: list[list[int]], toxic: np.ndarray, scale: np.ndarray, steps:
     return theta[:-1] * scale, float(theta[-1])
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic", texts_per_class: int = 4000) -> DataFrame:
+    """Columns (text, toxic) of about ``texts_per_class`` labelled documents of each label.
+
+    They are drawn from the labels alone, so only these few ids meet the texts.
+    Labels without a document, with an id of NULL or another value than 0 and 1 don't count.
+    """
+    known = labels.select(F.col(id_col).alias("of"), F.col(toxic_col).cast("int").alias("toxic")).where("of is not null and toxic in (0, 1)")
+    drawn = stored(sample_by_class(known, "toxic", F.col("of"), texts_per_class), "toxicity_labels")
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(drawn), F.col("doc") == F.col("of")).select("text", "toxic")
+
+
 def train(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", texts_per_class: int = 4000, most_features: int = 20_000) -> dict:
     """A model from labelled texts: {"weights": by n-gram, "bias"}.
 
     It learns from about ``texts_per_class`` whole texts of each label, 0 and 1,
     and keeps ``most_features`` n-grams at most; both bound what reaches the
     Spark driver. Rows with another label or none don't count; a NULL text is
-    an empty one. Without both labels the model scores every text 0.
+    an empty one. Equal texts are handled once and weigh as often as they occur.
+    Without both labels the model scores every text 0.
     """
-    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(toxic_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(toxic_col).cast("int").alias("toxic")).where("toxic in (0, 1)").groupBy("text", "toxic").agg(F.count("*").alias("copies"))
     sample = stored(sample_by_class(rows, "toxic", F.col("text"), texts_per_class), "toxicity_sample")
     if len(sample.select("toxic").distinct().collect()) < 2:
         return {"weights": {}, "bias": -30.0}
@@ -95,8 +108,8 @@ def train(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic",
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([[shared.value[g] for g in found] for found in known_grams(shared.value, texts)])
 
-    seen = sample.select("toxic", features("text").alias("found")).collect()
-    weights, bias = _fit([r.found for r in seen], np.array([r.toxic for r in seen]), np.array(list(ratios.values())))
+    seen = sample.select("toxic", "copies", features("text").alias("found")).collect()
+    weights, bias = _fit([r.found for r in seen], np.array([r.toxic for r in seen]), np.array([r.copies for r in seen]), np.array(list(ratios.values())))
     return {"weights": {g: float(w) for g, w in zip(ratios, weights)}, "bias": bias}
 
 
