@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 
 from marquee import session
 from marquee.functions.buckets import bucket_bounds, check_fragment_count, range_bucket
-from marquee.operators.ordinal import with_file_ordinal
+from marquee.operators.ordinal import number_rows, with_file_ordinal
 
 RANGE = "range"
 ROUND_ROBIN = "roundrobin"
@@ -93,11 +93,11 @@ def _stored(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("commit_id", T.StringType())])
 
 
-def _write_rows(layout_path: str, rows: DataFrame, commit_id: str) -> None:
+def _write_rows(layout_path: str, rows: DataFrame, commit_id: str, key: str = "") -> None:
     """Write rows (with ``partition_num``) in one pass into the folder of their commit.
 
-    Files are sorted by rating, so that a lookup skips most of each file."""
-    order = [c for c in ("partition_num", "rating") if c in rows.columns]
+    Files are sorted by the layout's ``key``, or else by rating, so that a lookup skips most of each file."""
+    order = [c for c in ("partition_num", key or "rating") if c in rows.columns]
     rows.sortWithinPartitions(*order).write.mode("errorifexists").partitionBy("partition_num").parquet(f"{layout_path}/rows/commit_id={commit_id}")
 
 
@@ -239,7 +239,7 @@ def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, h
     names = schema.fieldNames()
     if scheme == RANGE:
         placed = df.select(*names).withColumn("partition_num", range_bucket(F.col(key), n, lo, hi))
-        _write_rows(path, placed, commit_id)
+        _write_rows(path, placed, commit_id, key)
         sizes = []
         cursor = 0
     else:
@@ -318,7 +318,7 @@ def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor
     if (cursor_of or sizes_of) and len(_commit_files(spark, layout.path)) != len(layout.commits):
         raise RuntimeError(f"layout {layout.path} has newer appends: open it again")
     commit_id = _new_commit_id()
-    _write_rows(layout.path, rows.select(*layout.schema.fieldNames(), "partition_num"), commit_id)
+    _write_rows(layout.path, rows.select(*layout.schema.fieldNames(), "partition_num"), commit_id, layout.key)
     if rejected is not None:
         rejected.withColumn("commit_id", F.lit(commit_id)).write.mode("append").parquet(f"{layout.path}/rejected")
     written = _written(spark, layout.path, commit_id, layout.schema)
@@ -478,6 +478,19 @@ def append_least_loaded(
     return AppendResult(new, written, rejected)
 
 
+def append_placed(layout: Layout, batch: DataFrame, batch_id: str | None = None) -> AppendResult:
+    """Append rows to the round-robin fragments that their ``partition_num`` names."""
+    if layout.scheme != ROUND_ROBIN:
+        raise ValueError("not a round-robin layout")
+    nothing = batch.limit(0)
+    if batch_id is not None and batch_id in layout.batches:
+        return AppendResult(layout, batch, nothing)
+    placed = batch.where(F.col("partition_num").between(0, layout.n - 1)).checkpoint()
+    added = {r.partition_num: r["count"] for r in placed.groupBy("partition_num").count().collect()}
+    new, written = _append(layout, placed, batch_id, sizes_of=lambda _: [size + added.get(k, 0) for k, size in enumerate(layout.sizes)])
+    return AppendResult(new, written, nothing)
+
+
 def rejected_rows(layout: Layout) -> DataFrame:
     """Committed rows that appends stored as rejected."""
     spark = layout.spark
@@ -486,3 +499,74 @@ def rejected_rows(layout: Layout) -> DataFrame:
         return spark.createDataFrame([], schema).drop("commit_id")
     df = spark.read.schema(schema).parquet(f"{layout.path}/rejected")
     return df.where(F.col("commit_id").isin(list(layout.commits))).drop("commit_id")
+
+
+def _rewrite(layout: Layout, rows: DataFrame, within: list[str], cursor: int, sizes: list[int]) -> Layout:
+    """Store ``rows`` (with ``partition_num``) as a new run of the layout with a commit list
+    of its own. Files hold ranges of ``within``, so small ones merge and each fragment
+    can be read in that order."""
+    root = layout.path.rsplit("/", 1)[0]
+    path, commit_id = session.new_run_dir(root), _new_commit_id()
+    spread = rows.repartitionByRange("partition_num", *within).sortWithinPartitions("partition_num", *within)
+    spread.write.partitionBy("partition_num").parquet(f"{path}/rows/commit_id={commit_id}")
+    schema = _row_schema(rows)
+    _write_commit(layout.spark, path, 0, {
+        "commit_id": commit_id, "kind": "rewrite", "scheme": layout.scheme, "n": layout.n, "key": layout.key, "lo": layout.lo, "hi": layout.hi,
+        "bounds": [list(b) for b in layout.bounds], "cursor": cursor, "sizes": sizes, "schema_json": schema.json(), "batch_id": None})
+    return _open_run(layout.spark, path)
+
+
+def compact(layout: Layout, key: str, tie: list[str], blocks: list[Column], name: str = "position") -> Layout:
+    """Rewrite a layout with the rows of each fragment in the order of ``key``, then ``tie``.
+
+    ``name`` is a row's place in its fragment, from 1. The files that appends left
+    behind are merged, the commit list starts anew, and fragments, bounds and cursor
+    stay as they are. Rows outside the range domain have no place. ``blocks`` cut the
+    rows of one key value along ``tie`` into groups of bounded size, see ``number_rows``.
+    """
+    rows = _committed(layout)
+    rows = rows.drop(name) if name in rows.columns else rows
+    placed = number_rows(rows.where("partition_num is not null"), [key, *tie], [key, *blocks], partition_by=["partition_num"], name=name, start=1)
+    outside = rows.where("partition_num is null").withColumn(name, F.lit(None).cast("long"))
+    return _rewrite(layout, placed.select(*rows.columns, name).unionByName(outside), [name], layout.cursor, list(layout.sizes))
+
+
+def rebalance_plan(counts: list[int]) -> tuple[list[int], list[tuple[int, int]]]:
+    """Sizes that differ by one at most, the larger ones first, and who takes the rows
+    that are over: pairs (rows given up by all fragments before this share, fragment)."""
+    total, n = sum(counts), len(counts)
+    target = dealt_sizes(n, total)
+    shares, given = [], 0
+    for k in range(n):
+        if counts[k] < target[k]:
+            shares.append((given, k))
+            given += target[k] - counts[k]
+    return target, shares
+
+
+def rebalance(layout: Layout, tie: list[str], blocks: list[Column], name: str = "old_partition_num") -> Layout:
+    """Move as few rows as possible so that the sizes of round-robin fragments differ by one at most.
+
+    Each fragment that is too large gives up its last rows in the order of ``tie``; they
+    fill the others in turn. ``name`` is the fragment that a row was in before. Only
+    the ``n`` fragment sizes reach the driver. Rebalancing again moves nothing.
+    """
+    if layout.scheme != ROUND_ROBIN:
+        raise ValueError("not a round-robin layout")
+    rows = _committed(layout)
+    rows = rows.drop(name) if name in rows.columns else rows
+    counts = [r.row_count for r in fragment_sizes(layout).orderBy("partition_num").collect()]
+    target, shares = rebalance_plan(counts)
+    given, before = [], 0
+    for k in range(layout.n):
+        given.append(before - target[k])
+        before += max(0, counts[k] - target[k])
+    numbered = number_rows(rows, tie, blocks, partition_by=["partition_num"], name="_place")
+    at = lambda values: F.get(F.array(*map(F.lit, values)), F.col("partition_num"))
+    # Rows over the target are counted through all fragments.
+    over = F.when(F.col("_place") >= at(target), F.col("_place") + at(given))
+    taker = F.lit(None).cast("int")
+    for first, k in shares:
+        taker = F.when(F.col("_over") >= first, F.lit(k)).otherwise(taker)
+    moved = numbered.withColumn("_over", over).withColumn(name, F.col("partition_num")).withColumn("partition_num", F.coalesce(taker, "partition_num"))
+    return _rewrite(layout, moved.select(*rows.columns, name), tie, sum(counts) % layout.n, target)

@@ -242,3 +242,41 @@ def catalog_rule_counts(tables: dict[str, DataFrame], now: int = DEFAULT_NOW) ->
         totals = [F.struct(F.lit(name).alias("rule"), F.coalesce(F.sum(count), F.lit(0)).cast("long").alias("violations")) for name, count in violations.items()]
         parts.append(sums.agg(F.array(*totals).alias("rules")).select(F.lit(table).alias("table_name"), F.inline("rules")))
     return _union(parts)
+
+
+def row_rules(df: DataFrame, table: str, parents: dict[str, DataFrame], now: int = DEFAULT_NOW) -> DataFrame:
+    """``df`` with an array ``rules`` of the declared rules that each row breaks on its
+    own; ``parents`` are the tables that references are looked up in. Keys that
+    occur twice are none of them."""
+    checks = [("not_null", _any_null(PRIMARY_KEYS[table]))]
+    checks += [("char_width", text_length(col) > F.lit(width)) for t, col, _id, width in TEXT_WIDTHS if t == table]
+    if table == "ratings":
+        checks.append(("rating_range", ~F.col("rating").between(RATING_LO, RATING_HI)))
+    if table in ("ratings", "tags"):
+        checks.append(("timestamp_range", ~F.col("timestamp").between(0, now)))
+    flagged = df
+    for child, col, parent, parent_col in FOREIGN_KEYS:
+        if child == table:
+            flagged = _flag_missing(flagged, col, parents[parent], parent_col, f"_no_{col}")
+            checks.append((f"foreign_key_{col}", F.col(f"_no_{col}")))
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+    return flagged.select(*df.columns, broken.alias("rules"))
+
+
+def one_per_key(sound: DataFrame, table: str) -> DataFrame:
+    """Of the rows that share a key, the one with the latest timestamp, where there is
+    one, and else the greatest values."""
+    keys = PRIMARY_KEYS[table]
+    rest = sorted((c for c in sound.columns if c not in keys), key=lambda c: c != "timestamp")
+    best = sound.groupBy(*keys).agg(F.max(F.struct(*rest, F.lit(0).alias("_"))).alias("best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"best.{c}").alias(c) for c in sound.columns])
+
+
+def surplus_rows(sound: DataFrame, kept: DataFrame, table: str) -> DataFrame:
+    """The sound rows that lost to another one of their key, once each with ``copies``."""
+    keys = PRIMARY_KEYS[table]
+    repeated = kept.join(key_group_counts(sound, keys).where("_rows > 1"), keys, "left_semi").select(*[F.col(c).alias(f"_{c}") for c in sound.columns])
+    same_key = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_{k}") for k in keys])
+    same_row = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in sound.columns])
+    found = sound.join(repeated, same_key).groupBy(*sound.columns, same_row.cast("int").alias("_kept")).agg(F.count(F.lit(1)).alias("copies"))
+    return found.withColumn("copies", F.col("copies") - F.col("_kept")).where("copies > 0").drop("_kept")

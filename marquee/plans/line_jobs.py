@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import session
-from marquee.operators import audit, fragments, lookups
-from marquee.operators.ordinal import with_file_ordinal, with_file_sequence
+from marquee.operators import audit, fragments, lookups, merge
+from marquee.operators.ordinal import DEFAULT_BLOCK_ROWS, with_file_ordinal, with_file_sequence
 from marquee.sources.rating_lines import parse_lines, valid_lines
+from marquee.sources.published import create_database, publish
 from marquee.sources.sinks import write_escaped_text
 from marquee.sources.tables import read_table
 
@@ -332,3 +333,80 @@ PLACEMENT_CHECK_SQL = (
     + f"SELECT file_name, line_no, {_BUCKET_SQL} AS expected_partition, 1 AS in_expected, 0 AS elsewhere FROM valid_lines "
     "WHERE file_name = (SELECT f FROM last_file) AND rating BETWEEN 0 AND 5"
 )
+
+
+def ratings_latest_merge(spark: SparkSession, tables_dir: str, database: str = "current") -> DataFrame:
+    """Merge the delivered lines into the stored ratings, so that each user and movie
+    keeps the latest rating only.
+
+    Publishes ``ratings``, the merged table, and ``ratings_refused``: the delivered
+    lines that are invalid or out of range, with their text.
+    """
+    ratings, raw = (read_table(spark, tables_dir, t) for t in ("ratings", "rating_lines"))
+    name = f"{create_database(spark, database)}.ratings"
+    publish(merge.latest(ratings.where(merge.takes_part()), ["rating"]).withColumn(
+        "part", F.pmod(F.hash("userid"), F.lit(merge.PARTS))).hint("rebalance", "part"), name, partition_by=["part"])
+    usable = F.col("valid") & merge.takes_part()
+    parsed = parse_lines(raw).withColumn("usable", usable).withColumn("line", F.when(~F.col("usable"), F.col("line")))
+    delivery = publish(parsed, f"{name}_delivery", partition_by=["usable"])
+    publish(delivery.where("not usable").select("file_name", "line_no", "line"), f"{name}_refused")
+    merged = merge.merge_latest(delivery.where("usable"), name, ["file_name", "line_no"])
+    return merged.select("userid", "movieid", "rating", "timestamp")
+
+
+RATINGS_LATEST_MERGE_SQL = "WITH " + VALID_LINES_SQL + """,
+every AS (
+  SELECT userid, movieid, rating, timestamp, 0 AS delivered, '' AS file_name, 0 AS line_no FROM ratings
+  UNION ALL SELECT userid, movieid, rating, timestamp, 1, file_name, line_no FROM valid_lines),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY userid, movieid ORDER BY timestamp DESC NULLS LAST, delivered DESC,
+                               file_name DESC, line_no DESC, rating DESC NULLS LAST) AS place
+  FROM every WHERE movieid IS NOT NULL AND COALESCE(rating BETWEEN 0 AND 5, TRUE)
+    AND COALESCE(timestamp BETWEEN 0 AND 1799539200, TRUE))
+SELECT userid, movieid, rating, timestamp FROM ranked WHERE place = 1
+"""
+
+
+FILE_ORDER = ["file_name", "line_no"]
+
+
+def _file_blocks() -> list:
+    """Blocks of a million lines in file order."""
+    return [F.col("file_name"), F.floor(F.col("line_no") / DEFAULT_BLOCK_ROWS)]
+
+
+def fragment_compaction(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGMENTS) -> DataFrame:
+    """Rewrite both layouts of the valid lines in the order of their ratings; return every
+    stored row with its place in its fragment."""
+    parts = []
+    for layout in build_layouts(spark, tables_dir, "fragment_compaction", n):
+        done = fragments.compact(layout, "rating", FILE_ORDER, _file_blocks())
+        parts.append(fragments.fragment_rows(done).select(F.lit(layout.scheme).alias("scheme"), "partition_num", "position", *FLAT_COLUMNS))
+    return parts[0].union(parts[1])
+
+
+FRAGMENT_COMPACTION_SQL = "WITH " + VALID_LINES_SQL + f""",
+placed AS (
+  SELECT 'range' AS scheme, {_BUCKET_SQL} AS partition_num, * FROM numbered WHERE rating BETWEEN 0 AND 5
+  UNION ALL SELECT 'roundrobin', CAST(ordinal % 5 AS INTEGER), * FROM numbered)
+SELECT scheme, partition_num, ROW_NUMBER() OVER (PARTITION BY scheme, partition_num ORDER BY rating, file_name, line_no) AS position,
+       file_name, line_no, userid, movieid, rating FROM placed
+"""
+
+
+def uneven_layout(spark: SparkSession, tables_dir: str, job: str, n: int = DEFAULT_FRAGMENTS) -> fragments.Layout:
+    """A round-robin layout of the base files, to which the odd lines of the last file were
+    appended to the smallest fragment and the even ones by their rating."""
+    base, batch = _base_and_batch(spark, tables_dir, job)
+    layout = fragments.build_round_robin_layout(base, _layout_root(spark, job, "rr"), n)
+    layout = fragments.append_least_loaded(layout, batch.where("line_no % 2 = 1")).layout
+    by_rating, _ = fragments.range_partition(batch.where("line_no % 2 = 0"), n)
+    return fragments.append_placed(layout, by_rating).layout
+
+
+def fragment_rebalance(spark: SparkSession, tables_dir: str, n: int = DEFAULT_FRAGMENTS) -> DataFrame:
+    """Even out the fragments of a layout after appends; return every row with the fragment
+    it was in and the one it is in."""
+    layout = uneven_layout(spark, tables_dir, "fragment_rebalance", n)
+    done = fragments.rebalance(layout, FILE_ORDER, _file_blocks())
+    return fragments.fragment_rows(done).select(*FLAT_COLUMNS, "old_partition_num", "partition_num")

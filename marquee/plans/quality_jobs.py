@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from marquee import session
 from marquee.functions.buckets import range_bucket
 from marquee.operators import quality as Q
+from marquee.functions.time import epoch_seconds
+from marquee.sources.published import create_database, publish
 from marquee.sources.schemas import FOREIGN_KEYS, LOAD_ORDER
 from marquee.sources.tables import read_catalog, read_table
 
@@ -211,3 +213,63 @@ def _rule_sql() -> str:
 
 
 CATALOG_VALIDATED_LOAD_SQL = _rule_sql()
+
+
+def clean_load(tables: dict[str, DataFrame], database: str, now: int | None = None) -> DataFrame:
+    """Load the sound rows of the seven catalog tables, parents first, and publish each
+    table under its own name in ``database``.
+
+    A row is sound if it breaks no declared rule and all that it refers to was itself
+    loaded; so the children of a rejected parent are rejected too. Of sound rows that
+    share a key, one is loaded. All others go to ``<table>_rejected``, with the rules
+    they break and the number of such rows. A rerun replaces the published tables.
+    ``now`` is the latest valid timestamp, by default the time of the run.
+
+    Returns table_name, input_rows, loaded_rows and quarantined_rows.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    now = spark.range(1).select(epoch_seconds()).scalar() if now is None else now
+    loaded, counts = {}, []
+    for table in LOAD_ORDER:
+        name = f"{create_database(spark, database)}.{table}"
+        columns = tables[table].columns
+        checked = publish(Q.row_rules(tables[table], table, loaded, now), f"{name}_checked")
+        sound = checked.where(F.size("rules") == 0).select(*columns)
+        loaded[table] = publish(Q.one_per_key(sound, table), name)
+        broken = checked.where(F.size("rules") > 0).withColumn("copies", F.lit(1).cast("long"))
+        surplus = Q.surplus_rows(sound, loaded[table], table).select(*columns, F.array(F.lit("primary_key")).alias("rules"), "copies")
+        rejected = publish(broken.union(surplus), f"{name}_rejected")
+        rows = [df.agg(F.coalesce(n, F.lit(0)).cast("long").alias("n")) for df, n in ((checked, F.count(F.lit(1))), (loaded[table], F.count(F.lit(1))), (rejected, F.sum("copies")))]
+        parts = [df.select(F.lit(table).alias("table_name"), *[(F.col("n") if i == k else F.lit(0)).cast("long").alias(c) for k, c in enumerate(("input_rows", "loaded_rows", "quarantined_rows"))]) for i, df in enumerate(rows)]
+        counts += parts
+    every = counts[0]
+    for more in counts[1:]:
+        every = every.union(more)
+    return every.groupBy("table_name").agg(*[F.sum(c).alias(c) for c in ("input_rows", "loaded_rows", "quarantined_rows")])
+
+
+def catalog_clean_load(spark: SparkSession, tables_dir: str, database: str = "clean_catalog", now: int | None = NOW) -> DataFrame:
+    """Load what is sound of the catalog tables and quarantine the rest, row by row."""
+    return clean_load(read_catalog(spark, tables_dir), database, now)
+
+
+CATALOG_CLEAN_LOAD_SQL = f"""
+WITH u AS (SELECT DISTINCT userid FROM users WHERE userid IS NOT NULL AND COALESCE(length(rtrim(name, ' ')) <= 20, TRUE)),
+m AS (SELECT DISTINCT movieid FROM movies WHERE movieid IS NOT NULL),
+t AS (SELECT DISTINCT tagid FROM taginfo WHERE tagid IS NOT NULL AND COALESCE(length(rtrim(content, ' ')) <= 255, TRUE)),
+g AS (SELECT DISTINCT genreid FROM genres WHERE genreid IS NOT NULL AND COALESCE(length(rtrim(name, ' ')) <= 20, TRUE)),
+r AS (SELECT DISTINCT userid, movieid FROM ratings JOIN u USING (userid) JOIN m USING (movieid)
+      WHERE COALESCE(rating BETWEEN 0 AND 5, TRUE) AND COALESCE(timestamp BETWEEN 0 AND {NOW}, TRUE)),
+x AS (SELECT DISTINCT userid, movieid, tagid FROM tags JOIN u USING (userid) JOIN m USING (movieid) JOIN t USING (tagid)
+      WHERE COALESCE(timestamp BETWEEN 0 AND {NOW}, TRUE)),
+h AS (SELECT DISTINCT movieid, genreid FROM hasagenre JOIN m USING (movieid) JOIN g USING (genreid)),
+counts AS (
+  SELECT 'users' AS table_name, (SELECT COUNT(*) FROM users) AS input_rows, (SELECT COUNT(*) FROM u) AS loaded_rows
+  UNION ALL SELECT 'movies', (SELECT COUNT(*) FROM movies), (SELECT COUNT(*) FROM m)
+  UNION ALL SELECT 'taginfo', (SELECT COUNT(*) FROM taginfo), (SELECT COUNT(*) FROM t)
+  UNION ALL SELECT 'genres', (SELECT COUNT(*) FROM genres), (SELECT COUNT(*) FROM g)
+  UNION ALL SELECT 'ratings', (SELECT COUNT(*) FROM ratings), (SELECT COUNT(*) FROM r)
+  UNION ALL SELECT 'tags', (SELECT COUNT(*) FROM tags), (SELECT COUNT(*) FROM x)
+  UNION ALL SELECT 'hasagenre', (SELECT COUNT(*) FROM hasagenre), (SELECT COUNT(*) FROM h))
+SELECT *, input_rows - loaded_rows AS quarantined_rows FROM counts
+"""
