@@ -228,7 +228,7 @@ def clean_load(tables: dict[str, DataFrame], database: str, now: int | None = No
     Returns table_name, input_rows, loaded_rows and quarantined_rows.
     """
     spark = next(iter(tables.values())).sparkSession
-    now = spark.range(1).select(epoch_seconds()).scalar() if now is None else now
+    now = spark.range(1).select(epoch_seconds()).first()[0] if now is None else now
     loaded, counts = {}, []
     for table in LOAD_ORDER:
         name = f"{create_database(spark, database)}.{table}"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee import session
+from marquee.operators import neighbours
 from marquee.operators import search as S
 from marquee.sources.sinks import write_joined_text
 from marquee.sources.tables import read_table
@@ -131,3 +132,23 @@ SELECT request_id, business_id FROM (
 WHERE 2 * 3959 * ATAN2(SQRT(CASE WHEN a > 1 THEN 1 ELSE a END), SQRT(1 - CASE WHEN a > 1 THEN 1 ELSE a END)) <= max_miles
   AND len(list_intersect(have, wanted)) > 0
 """
+
+
+def business_nearest_neighbours(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k nearest other businesses that share a category with each business."""
+    return neighbours.nearest_neighbours(_businesses(spark, tables_dir), k)
+
+
+BUSINESS_NEAREST_NEIGHBOURS_SQL = """
+WITH b AS (SELECT DISTINCT business_id, latitude AS lat, longitude AS lon, list_filter(categories, lambda c: c IS NOT NULL) AS kinds
+           FROM businesses WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (
+  SELECT p.business_id, q.business_id AS neighbour_id,
+         LEAST(1, SIN(RADIANS(q.lat - p.lat) / 2) ** 2 + COS(RADIANS(p.lat)) * COS(RADIANS(q.lat)) * SIN(RADIANS(q.lon - p.lon) / 2) ** 2) AS a
+  FROM b p JOIN b q ON p.business_id <> q.business_id AND list_has_any(p.kinds, q.kinds)),
+ranked AS (
+  SELECT business_id, neighbour_id, ROUND(2 * 3959.0 * ATAN2(SQRT(a), SQRT(1 - a)), 6) AS distance_miles,
+         ROW_NUMBER() OVER (PARTITION BY business_id ORDER BY ROUND(2 * 3959.0 * ATAN2(SQRT(a), SQRT(1 - a)), 6), neighbour_id) AS neighbour_rank
+  FROM pairs)
+SELECT business_id, neighbour_rank, neighbour_id, distance_miles FROM ranked WHERE neighbour_rank <= 10
+"""
