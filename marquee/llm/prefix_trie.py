@@ -33,12 +33,19 @@ RUN = 4096
 NO_ID = (1 << 63) - 1
 #: What is added up for a node: members, closed children, their leaves, their saved words.
 SUMS = ("convs", "children", "leaves", "saved")
+
+
+def _fields(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
 #: An opening: the digest of its turns at every depth, the words of each last turn, and the sums, 0 for the textless root.
-OPENING = T.StructType.fromDDL("path array<binary>, conv_id long, words array<long>, low array<long>, " + ", ".join(f"{s} array<long>" for s in SUMS))
-NODE = T.StructType.fromDDL(
-    "node binary, parent binary, depth long, conv_id long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string")
+OPENING = _fields(path=T.ArrayType(T.BinaryType()), conv_id=T.LongType(), **{c: T.ArrayType(T.LongType()) for c in ("words", "low", *SUMS)})
+NODE = _fields(
+    node=T.BinaryType(), parent=T.BinaryType(), **{c: T.LongType() for c in ("depth", "conv_id", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")},
+    ends_sha256=T.StringType())
 #: Ids, comma-joined, of conversations that end at an open node.
-PIECE = T.StructType.fromDDL("node binary, first long, ids binary")
+PIECE = _fields(node=T.BinaryType(), first=T.LongType(), ids=T.BinaryType())
 FOUND = T.StructType([T.StructField("open", OPENING), T.StructField("closed", NODE), T.StructField("piece", PIECE)])
 
 
@@ -154,7 +161,7 @@ def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": [node], "ends": [digest.hexdigest()]})
 
 
-@F.pandas_udf("array<binary>")
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
 def _path(turns: pd.Series) -> pd.Series:
     """Digests of the first 0, 1, 2, ... turns, from the digests of single turns."""
     def of(conversation: np.ndarray) -> list[bytes]:
