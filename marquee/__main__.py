@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from marquee.plans import line_jobs, quality_jobs, ratings_jobs, search_jobs, split_jobs
+from marquee.plans import discovery_jobs, line_jobs, quality_jobs, ratings_jobs, search_jobs, split_jobs
 from marquee.streaming import jobs as stream_jobs
 
-MODULES = (ratings_jobs, quality_jobs, line_jobs, search_jobs, split_jobs, stream_jobs)
+MODULES = (ratings_jobs, discovery_jobs, quality_jobs, line_jobs, search_jobs, split_jobs, stream_jobs)
 
 
 def jobs() -> dict:

@@ -23,7 +23,7 @@ from marquee import session
 from marquee.operators import audit, fragments, lookups, merge
 from marquee.operators.ordinal import DEFAULT_BLOCK_ROWS, with_file_ordinal, with_file_sequence
 from marquee.sources.rating_lines import parse_lines, valid_lines
-from marquee.sources.published import create_database, publish
+from marquee.sources.published import create_database, name_folder, publish
 from marquee.sources.sinks import write_escaped_text
 from marquee.sources.tables import read_table
 
@@ -272,7 +272,8 @@ POINT_LOOKUP = 4.5
 def _lookup_export(spark: SparkSession, tables_dir: str, job: str, low: float, high: float, n: int) -> DataFrame:
     rng, rr = build_layouts(spark, tables_dir, job, n)
     found = session.kept(lookups.range_query([rng, rr], low, high))
-    write_escaped_text(found, ["tablename", "userid", "movieid", "rating"], f"{session.job_dir(spark, job)}/export", numeric=["rating"])
+    path = write_escaped_text(found, ["tablename", "userid", "movieid", "rating"], f"{session.job_dir(spark, job)}/export", numeric=["rating"])
+    name_folder(spark, "exports", job, path, "text")
     return found
 
 

@@ -13,7 +13,7 @@ from marquee import session
 from marquee.functions.buckets import range_bucket
 from marquee.operators import quality as Q
 from marquee.functions.time import epoch_seconds
-from marquee.sources.published import create_database, publish
+from marquee.sources.published import create_database, name_folder, publish
 from marquee.sources.schemas import FOREIGN_KEYS, LOAD_ORDER
 from marquee.sources.tables import read_catalog, read_table
 
@@ -159,6 +159,7 @@ def validated_load(tables: dict[str, DataFrame], out_root: str, now: int = NOW)
     """Count every rule's violations over the seven catalog tables, then write,
     parents first, each table that breaks none and whose parents were written.
 
+    A written table is called ``validated_catalog.<table>``; a rejected one has no such name.
     Returns (table_name, rule, violations), stored beside the tables in a new
     run folder. The counts are one small table; only it reaches the driver, to
     decide which tables to write.
@@ -174,8 +175,10 @@ def validated_load(tables: dict[str, DataFrame], out_root: str, now: int = NOW)
     written: set[str] = set()
     for table in LOAD_ORDER:
         if table in bad or not parents.get(table, set()) <= written:
+            spark.sql(f"DROP TABLE IF EXISTS {create_database(spark, 'validated_catalog')}.{table}")
             continue
         tables[table].write.mode("errorifexists").parquet(f"{out}/{table}")
+        name_folder(spark, "validated_catalog", table, f"{out}/{table}")
         written.add(table)
     return stored
 

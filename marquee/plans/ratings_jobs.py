@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee import session
 from marquee.operators import genres as G
 from marquee.operators.quality import DEFAULT_NOW
+from marquee.sources.published import name_folder
 from marquee.sources.tables import read_catalog, read_table
 
 
@@ -292,7 +293,8 @@ HELPER_TABLES = ["comedyonly", "romanceonly", "romcom", "romancebutnotcomedy"]
 def ratings_report_tables(spark: SparkSession, tables_dir: str, out_root: str | None = None, user: int = 1) -> DataFrame:
     """Run the whole report: store the four genre helper tables and the nine
     answer tables as Parquet under a new run folder, and return one row per
-    stored table with its name, row count and path.
+    stored table with its name, row count and path. Each opens as
+    ``ratings_report.<name>`` until a rerun replaces it.
 
     The helper tables are stored first and the answers that use them read the
     stored copies, as the report's script does.
@@ -325,6 +327,8 @@ def ratings_report_tables(spark: SparkSession, tables_dir: str, out_root: str |
     }
     for name, df in answers.items():
         store(name, df)
+    for name in HELPER_TABLES + REPORT_TABLES:
+        name_folder(spark, "ratings_report", name, f"{root}/{name}")
     parts = [
         spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(f"{root}/{name}").alias("path")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee import session
 from marquee.operators import neighbours
 from marquee.operators import search as S
+from marquee.sources.published import name_folder
 from marquee.sources.sinks import write_joined_text
 from marquee.sources.tables import read_table
 
@@ -70,7 +71,8 @@ BUSINESS_DISTANCE_SQL = f"SELECT business_id, {_distance_sql(*DEFAULT_CENTRE)} A
 def business_city_export(spark: SparkSession, tables_dir: str, city: str = DEFAULT_CITY, out_root: str | None = None) -> DataFrame:
     """City search written as ``name$full_address$city$state`` lines; returns the matches."""
     found = session.kept(S.by_city(_businesses(spark, tables_dir), city))
-    write_joined_text(found, S.CITY_FIELDS, "$", out_root or session.job_dir(spark, "business_city_export"))
+    path = write_joined_text(found, S.CITY_FIELDS, "$", out_root or session.job_dir(spark, "business_city_export"))
+    name_folder(spark, "exports", "business_city_export", path, "text")
     return found
 
 
@@ -81,7 +83,8 @@ def business_radius_export(spark: SparkSession, tables_dir: str, centre=DEFAULT_
                            wanted=tuple(DEFAULT_CATEGORIES), out_root: str | None = None) -> DataFrame:
     """Radius search written one name per line; returns the matches."""
     found = session.kept(S.by_location(_businesses(spark, tables_dir), centre[0], centre[1], max_miles, list(wanted)))
-    write_joined_text(found, ["name"], "$", out_root or session.job_dir(spark, "business_radius_export"))
+    path = write_joined_text(found, ["name"], "$", out_root or session.job_dir(spark, "business_radius_export"))
+    name_folder(spark, "exports", "business_radius_export", path, "text")
     return found
 
 

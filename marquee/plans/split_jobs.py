@@ -14,6 +14,7 @@ from marquee import session
 from marquee.operators import evaluation, splits
 from marquee.plans.line_jobs import VALID_LINES_SQL
 from marquee.sources.rating_lines import rating_line_text, valid_lines
+from marquee.sources.published import name_folder
 from marquee.sources.sinks import write_lines
 from marquee.sources.tables import read_table
 
@@ -57,7 +58,8 @@ def kfold_split_files(spark: SparkSession, tables_dir: str, k: int = FOLDS, out_
     labelled = session.kept(splits.kfold_labels(flat_lines(spark, tables_dir, with_timestamp=True), k))
     sets = splits.kfold_sets(labelled, k)
     named = sets.withColumn("set", F.concat(F.lit("r"), F.col("fold").cast("string"), F.lit("."), F.col("split")))
-    write_lines(rating_line_text(), named, out_root or session.job_dir(spark, "kfold_split_files"), partition_by=["set"])
+    path = write_lines(rating_line_text(), named, out_root or session.job_dir(spark, "kfold_split_files"), partition_by=["set"])
+    name_folder(spark, "exports", "kfold_split_files", path, "text", partitioned=True)
     return sets.select("fold", "split", "file_name", "line_no")
 
 
@@ -86,7 +88,8 @@ def holdout_split_files(spark: SparkSession, tables_dir: str, out_root: str | No
     """Write the ra and rb holdout sets; return (preset, split, file_name, line_no)."""
     labelled = session.kept(splits.holdout_presets(flat_lines(spark, tables_dir, with_timestamp=True)))
     named = labelled.withColumn("set", F.concat(F.col("preset"), F.lit("."), F.col("split")))
-    write_lines(rating_line_text(), named, out_root or session.job_dir(spark, "holdout_split_files"), partition_by=["set"])
+    path = write_lines(rating_line_text(), named, out_root or session.job_dir(spark, "holdout_split_files"), partition_by=["set"])
+    name_folder(spark, "exports", "holdout_split_files", path, "text", partitioned=True)
     return labelled.select("preset", "split", "file_name", "line_no")
 
 

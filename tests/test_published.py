@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import merge
-from marquee.plans import line_jobs, quality_jobs
+from marquee.plans import line_jobs, quality_jobs, ratings_jobs, search_jobs, split_jobs
 from marquee.sources.published import create_database, publish
 from marquee.sources.rating_lines import valid_lines
 from marquee.sources.tables import read_catalog, read_table
@@ -62,3 +62,17 @@ def test_loading_the_loaded_tables_rejects_nothing(spark, data_dir, folder):
     again = quality_jobs.clean_load({t: spark.table(f"test_clean.{t}") for t in tables}, "test_cleaner").collect()
     assert {r.table_name: r.loaded_rows for r in again} == {r.table_name: r.loaded_rows for r in first}
     assert all(r.quarantined_rows == 0 for r in again)
+
+
+def test_a_rerun_replaces_exports_and_reports(spark, data_dir):
+    tables_dir = f"{data_dir}/sf0.001"
+    for job, table in [
+            (search_jobs.business_city_export, "exports.business_city_export"), (line_jobs.fragment_point_lookup_export, "exports.fragment_point_lookup_export"),
+            (split_jobs.kfold_split_files, "exports.kfold_split_files"), (split_jobs.holdout_split_files, "exports.holdout_split_files")]:
+        # An address may hold a line break, so the city export can have more lines than rows.
+        runs = [(job(spark, tables_dir).count(), rows_of(spark.table(table))) for _ in range(2)]
+        assert runs[0] == runs[1] and len(runs[0][1]) >= runs[0][0] > 0, table
+        assert job is search_jobs.business_city_export or len(runs[0][1]) == runs[0][0], table
+    for _ in range(2):
+        for row in ratings_jobs.ratings_report_tables(spark, tables_dir).collect():
+            assert spark.table(f"ratings_report.{row.table_name}").count() == row.row_count
