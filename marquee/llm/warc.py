@@ -35,6 +35,8 @@ HEADERS = {"WARC-Record-ID": "record_id", "WARC-Type": "record_type", "WARC-Targ
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Rows are handed to Spark once they hold this many bytes.
 BATCH_BYTES = 8 << 20
+#: Files that a write makes, and the start of the name of the list of those that belong to it.
+PART, LIST = r"(^|/)part-[0-9a-f]{32}-[0-9a-f]{32}\.warc\.gz$", "_written-"
 
 
 def _member(record: bytes) -> bytes:
@@ -147,8 +149,15 @@ class WarcReader(DataSourceReader):
 
     def partitions(self):
         store, root = _store(self.path)
-        found = store.get_file_info(fs.FileSelector(root, recursive=True)) if store.get_file_info(root).type == fs.FileType.Directory else [store.get_file_info(root)]
-        return [ArchiveFile(f.path) for f in found if f.type == fs.FileType.File and re.search(r"(^|/)[^._/][^/]*\.warc(\.gz)?$", f.path)]
+        if store.get_file_info(root).type == fs.FileType.File:
+            return [ArchiveFile(root)]
+        files = [f.path for f in store.get_file_info(fs.FileSelector(root, recursive=True)) if f.type == fs.FileType.File]
+        finished = set()
+        for path in files:
+            if re.search(rf"(^|/){LIST}[0-9a-f]{{32}}$", path):
+                with store.open_input_file(path) as listed:
+                    finished.update(f"{path.rpartition('/')[0]}/{name}" for name in listed.read().decode().split())
+        return [ArchiveFile(p) for p in files if re.search(r"(^|/)[^._/][^/]*\.warc(\.gz)?$", p) and (p in finished or not re.search(PART, p))]
 
     def _wanted(self, row: dict) -> bool:
         for test in self.tests:
@@ -177,22 +186,23 @@ class WarcReader(DataSourceReader):
 
 @dataclass
 class Written(WriterCommitMessage):
-    path: str | None
+    name: str | None
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Each task writes one hidden file; the commit gives all of them their names."""
+    """Each task writes one file. The commit lists those that count; the reader
+    leaves out what other attempts and interrupted writes left behind."""
 
     def __init__(self, path: str):
-        self.path = path
+        self.path, self.id = path, uuid.uuid4().hex
 
     def write(self, iterator):
         store, root = _store(self.path)
-        name, out = f"{root}/.{uuid.uuid4().hex}.warc.gz", None
+        name, out = f"part-{self.id}-{uuid.uuid4().hex}.warc.gz", None
         for batch in iterator:
             if batch.num_rows and out is None:
                 store.create_dir(root)
-                out = store.open_output_stream(name, compression=None)
+                out = store.open_output_stream(f"{root}/{name}", compression=None)
             for at in range(batch.num_rows):
                 out.write(_member(encode_record(batch.slice(at, 1).to_pylist()[0])))
         if out:
@@ -201,13 +211,15 @@ class WarcWriter(DataSourceArrowWriter):
 
     def commit(self, messages):
         store, root = _store(self.path)
-        for part, path in enumerate(sorted(m.path for m in messages if m and m.path)):
-            store.move(path, f"{root}/part-{part:05d}-{path.rpartition('/.')[2]}")
+        if names := [m.name for m in messages if m and m.name]:
+            with store.open_output_stream(f"{root}/.{LIST}{self.id}", compression=None) as out:
+                out.write("\n".join(names).encode())
+            store.move(f"{root}/.{LIST}{self.id}", f"{root}/{LIST}{self.id}")
 
     def abort(self, messages):
-        store, _ = _store(self.path)
-        for path in [m.path for m in messages if m and m.path]:
-            store.delete_file(path)
+        store, root = _store(self.path)
+        for name in [m.name for m in messages if m and m.name]:
+            store.delete_file(f"{root}/{name}")
 
 
 class WarcSource(DataSource):
