@@ -9,7 +9,9 @@ given names keep gender and script, surnames keep script.
 
 A person is a given name of a broad table, or what follows a title, with all
 capitalised words after it; a capitalised noun or heading right behind a name
-therefore goes with it. Not found are names without a title whose given name
+therefore goes with it. A given name alone is replaced only where the same text
+also has it with a title or surname: alone it may be any word that starts a
+sentence. Not found are names without a title whose given name
 isn't in the table, surnames that stand alone or before the given name, surnames
 on the next line, names in small letters, and given names that are common words
 too (Grace, Will) where no capitalised word follows.
@@ -34,6 +36,8 @@ from marquee.llm.given_names import COMMON_WORDS, GIVEN_NAMES
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Doctor", "Prof", "Professor", "Sir", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme", "Mademoiselle", "Mlle", "Señor", "Señora", "Señorita", "Sr", "Sra", "Srta", "Господин", "Госпожа"]
 #: Initials are replaced within their script.
 INITIALS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")
+#: Draws within an entity's own format.
+ATTEMPTS = 8
 #: What surnames are made of, by script.
 SYLLABLES = {
     "latin": ["bar", "ben", "bor", "cal", "dan", "del", "dor", "fal", "fen", "gar", "hal", "har", "jor", "kel", "kor", "lan", "lem", "lor", "mar", "mer", "mor", "nal", "nor", "pel", "ral", "ren", "sal", "sor", "tal", "ter", "val", "wen"],
@@ -73,9 +77,11 @@ _PARTICLE = r"(?:(?:(?:von|van|de|zu)(?:\x20(?:der|den|dem|la|las|los))?|vom|zum
 _PART = rf"(?!{_TITLE})\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]++)*+"
 _NEXT = rf"(?:(?:\x20\p{{Lu}}\.)*+\x20{_PARTICLE}?{_PART})"
 _CLEAR = {name for names in GIVEN_NAMES.values() for name in names} - COMMON_WORDS
+#: What follows a title.
+TITLED = rf"(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)}|M(?=\.))\.?\x20{_PARTICLE}?)(?:\p{{Lu}}\.\x20?)*+{_PART}{_NEXT}*+"
 #: A given name and all that follows it, or what follows a title.
 NAMES = (rf"{_any_of(_CLEAR)}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}*+|{_any_of(COMMON_WORDS | {name.upper() for name in _CLEAR})}(?![\p{{L}}\p{{M}}])(?:-{_PART})?{_NEXT}++"
-         rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)}|M(?=\.))\.?\x20{_PARTICLE}?)(?:\p{{Lu}}\.\x20?)*+{_PART}{_NEXT}*+")
+         rf"|{TITLED}")
 #: What is replaced by itself: a number or address as a whole, of a person each name and initial.
 PIECE = r"^.*[\d@:].*$|\p{Lu}[\p{L}\p{M}]*"
 #: One look at the character before and one at the first rule out most places of a text at once.
@@ -92,6 +98,20 @@ def pieces(entity: Column) -> Column:
     return F.regexp_extract_all(entity, F.lit(PIECE), F.lit(0))
 
 
+def judged_entities(text: Column) -> Column:
+    """All entities of a text in order: array of struct(entity, known). A name of one
+    word is ``known`` if it has a title or surname anywhere in the text, others always are."""
+    word = r"^[\p{L}\p{M}]+$"
+
+    def judged(found: Column) -> Column:
+        full = F.filter(found, lambda e: e.rlike(r"^\D*\s\D*$"))
+        names = F.when(F.exists(found, lambda e: e.rlike(word)), F.flatten(F.transform(F.concat(full, F.regexp_extract_all(text, F.lit(TITLED), F.lit(0))), pieces)))
+        return _let(F.transform(names, lambda name: F.lower(name)), lambda names: F.transform(
+            found, lambda e: F.struct(e.alias("entity"), (~e.rlike(word) | F.array_contains(names, F.lower(e))).alias("known"))))
+
+    return _let(entities(text), judged)
+
+
 def _joined(between: Column, put: Column) -> Column:
     """The text that has ``put`` in the gaps of ``between``."""
     return F.array_join(F.zip_with(between, put, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
@@ -191,7 +211,10 @@ def _surrogate(entity: Column, key: str, attempt: Column, draws: Column) -> Colu
     email = F.concat(_redrawn(F.concat(local, F.repeat(F.lit("a"), attempt)), draws), F.lit("@"), _redrawn(host, _draws(F.lit(key), host)), F.lit("."), F.substring_index(domain, ".", -1))
     ip = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(draws, i, 254) + 1).cast("string")), ".")
     ipv6 = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.substring(draws, 4 * i + 1, F.lit(4))), ":")
-    return F.when(entity.contains("@"), email).when(entity.contains(":"), ipv6).when(entity.rlike(rf"^{IP}$"), ip).when(entity.rlike(r"\d"), _number(entity, draws)).otherwise(
+    # A format may have no free value left; then numbers grow, and addresses take the longer form.
+    spent = F.floor(attempt / ATTEMPTS).cast("int")
+    number = F.concat(_number(entity, draws), F.repeat(F.lit("0"), spent))
+    return F.when(entity.contains("@"), email).when(entity.contains(":") | entity.rlike(rf"^{IP}$") & (spent > 0), ipv6).when(entity.rlike(rf"^{IP}$"), ip).when(entity.rlike(r"\d"), number).otherwise(
         F.coalesce(_given_name(entity, key), _surname(entity, draws, attempt)))
 
 
@@ -226,15 +249,16 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     share an id or lack one.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(rows.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(entities(F.col("text")), pieces)))).alias("entity")), "surrogate_entities")
+    found = stored(rows.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(F.filter(judged_entities(F.col("text")), lambda e: e["known"]), lambda e: pieces(e["entity"]))))).alias("entity")), "surrogate_entities")
     redrawn = redrawn_entities(found, key)
-    found_rows = rows.withColumn("entities", entities(F.col("text")))
+    found_rows = rows.withColumn("entities", judged_entities(F.col("text")))
     attempt = lambda entity: F.lit(0)
     if not redrawn.isEmpty():
         of = found.select("doc_id", identity(F.col("entity")).alias("identity")).distinct().join(redrawn, "identity")
         of = stored(of.groupBy(F.col("doc_id").alias("of")).agg(F.map_from_entries(F.collect_set(F.struct("identity", "attempt"))).alias("attempts")), "surrogate_attempts")
         found_rows = found_rows.join(of, F.col("doc_id").eqNullSafe(F.col("of")) & (F.size("entities") > 0), "left")
         attempt = lambda entity: F.coalesce(F.try_element_at("attempts", identity(entity)), F.lit(0))
-    put = F.transform("entities", lambda entity: _joined(F.split(entity, PIECE, -1), F.transform(pieces(entity), lambda piece: surrogate(piece, key, attempt(piece)))))
+    new = lambda entity: _joined(F.split(entity, PIECE, -1), F.transform(pieces(entity), lambda piece: surrogate(piece, key, attempt(piece))))
+    put = F.transform("entities", lambda e: F.when(e["known"], new(e["entity"])).otherwise(e["entity"]))
     changed = _joined(F.split("text", ENTITY, -1), put)
-    return found_rows.select("doc_id", F.when(F.size("entities") > 0, changed).otherwise(F.col("text")).alias("text"), F.greatest(F.size("entities"), F.lit(0)).alias("replaced"))
+    return found_rows.select("doc_id", F.when(F.size("entities") > 0, changed).otherwise(F.col("text")).alias("text"), F.greatest(F.size(F.filter("entities", lambda e: e["known"])), F.lit(0)).alias("replaced"))

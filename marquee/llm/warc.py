@@ -151,7 +151,7 @@ class WarcReader(DataSourceReader):
         store, root = _store(self.path)
         if store.get_file_info(root).type == fs.FileType.File:
             return [ArchiveFile(root)]
-        files = [f.path for f in store.get_file_info(fs.FileSelector(root, recursive=True)) if f.type == fs.FileType.File]
+        files = [f.path for f in store.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True)) if f.type == fs.FileType.File]
         finished = set()
         for path in files:
             if re.search(rf"(^|/){LIST}[0-9a-f]{{32}}$", path):

@@ -158,3 +158,20 @@ def test_toxicity_carries_over_to_new_forms(spark):
     got = list(toxicity.score(model, pd.Series(["such grumblering", "a calm garden", None, ""])))
     assert got[0] > 0.7 > 0.5 > got[1] and got[2] == got[3] and all(0 <= s <= 1 for s in got)
     assert toxicity.train(spark.createDataFrame(clean, "text string, toxic int"))["weights"] == {}
+
+
+def test_lone_given_names_need_support(spark):
+    # Made-up persons.
+    texts = ["Dora went. Katharina too.", "Katharina Keller came. Then Katharina left, Dora not.", "Katharina, said Dr. KATHARINA", "Katharina wrote to a@b.org"]
+    got = [r for r in surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert got[0].text == texts[0] and [r.replaced for r in got] == [0, 2, 2, 1]
+    assert "Katharina" not in got[1].text and got[1].text.endswith("Dora not.") and "katharina" not in got[2].text.lower() and got[3].text.startswith("Katharina")
+
+
+def test_surrogates_of_a_full_format(spark):
+    """All ten numbers of a format are taken, so no surrogate of that format is free."""
+    docs = spark.createDataFrame([(i, "") for i in range(10)], "doc_id long, text string")
+    found = docs.select(F.concat(F.lit("+"), "doc_id").alias("entity"))
+    numbers = found.select("entity", surrogates.surrogate(F.col("entity"), "key", F.lit(surrogates.ATTEMPTS)).alias("new")).collect()
+    assert all(len(r.new) > len(r.entity) for r in numbers)
+    assert {r.attempt for r in surrogates.redrawn_entities(found, "key").collect()} >= {surrogates.ATTEMPTS}
