@@ -17,14 +17,15 @@ from marquee.sources.tables import table_path
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told stay; those without a letter, or with
-    a likeliest language below one half, go.
+    """Documents whose language can be told stay; those without a letter go.
+
+    Short texts that several languages could claim stay as well.
 
     The model learns from the documents' own language labels. Where there are
     none, nothing can be judged and all documents stay.
     """
     model = language_id.train(docs)
-    return docs.where(language_id.language_column(docs, model)["score"] >= 0.5) if model["langs"] else docs
+    return docs.where(language_id.language_column(docs, model)["lang"] != language_id.UNKNOWN) if model["langs"] else docs
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,9 +41,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold a passage of the benchmark go."""
+    """Documents that hold a passage of the benchmark go. Items of under five words
+    don't count, since any text may have them."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return without(docs, decontamination.benchmark_overlaps(docs, benchmark).select("doc_id").distinct())
+    return without(docs, decontamination.benchmark_overlaps(docs, benchmark, least_tokens=5).select("doc_id").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
