@@ -105,7 +105,7 @@ def judged_entities(text: Column) -> Column:
 
     def judged(found: Column) -> Column:
         full = F.filter(found, lambda e: e.rlike(r"^\D*\s\D*$"))
-        names = F.when(F.exists(found, lambda e: e.rlike(word)), F.flatten(F.transform(F.concat(full, F.regexp_extract_all(text, F.lit(TITLED), F.lit(0))), pieces)))
+        names = F.when(F.exists(found, lambda e: e.rlike(word)), F.flatten(F.transform(F.concat(full, F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){TITLED}"), F.lit(0))), pieces)))
         return _let(F.transform(names, lambda name: F.lower(name)), lambda names: F.transform(
             found, lambda e: F.struct(e.alias("entity"), (~e.rlike(word) | F.array_contains(names, F.lower(e))).alias("known"))))
 
