@@ -6,7 +6,7 @@ dataset partitioned by write and fragment, next to a small commit log::
     <root>/run=<id>/rows/commit_id=<commit>/partition_num=k/   one write's rows of fragment k
     <root>/run=<id>/rows/commit_id=<commit>/partition_num=__HIVE_DEFAULT_PARTITION__/
                                                rows of a range build outside the domain
-    <root>/run=<id>/_commits/<seq>-<commit>-<batch>.json       one record per build or append
+    <root>/run=<id>/_commits/<seq>.json                        one record per build or append
 
 The dataset is also the base table: the base table is every stored row, the
 fragments are the numbered partitions. Each row is written once, so a layout
@@ -16,7 +16,9 @@ Every write has a folder of its own, and readers open only the folders of
 committed writes. A build or append first writes
 its rows, then its commit record (scheme, n, bounds, round-robin cursor).
 If a job stops in between, the rows stay invisible and rerunning the append
-cannot double them; the cursor is always the last committed one. Rebuilding
+cannot double them; the cursor is always the last committed one. The name of a
+record is its number alone, so of two appends that start from one state only the
+first can commit. Rebuilding
 a layout starts a new ``run=`` folder, so nothing is ever deleted.
 
 Range fragments are equal-width, right-closed value ranges over
@@ -30,7 +32,6 @@ write them; each task writes its share of every fragment.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from dataclasses import dataclass
 
@@ -47,7 +48,7 @@ ROUND_ROBIN = "roundrobin"
 
 # Fields of a commit record (one small JSON file per build or append).
 COMMIT_FIELDS = (
-    "commit_id", "kind", "scheme", "n", "key", "lo", "hi", "bounds", "cursor", "sizes", "schema_json", "batch_id",
+    "commit_id", "kind", "scheme", "n", "key", "lo", "hi", "bounds", "cursor", "sizes", "schema_json", "commits", "batches",
 )
 
 
@@ -67,7 +68,7 @@ class Layout:
     sizes: tuple[int, ...]
     schema: T.StructType
     commits: tuple[str, ...]
-    batches: tuple[str, ...]
+    batches: dict[str, str]
 
     @property
     def fragments_path(self) -> str:
@@ -134,17 +135,13 @@ def least_loaded_sizes(counts: list[int], rows: int) -> list[int]:
 
 
 def _write_commit(spark: SparkSession, layout_path: str, seq: int, record: dict) -> None:
-    """Publish a commit record as ``_commits/<seq>-<commit>-<batch>.json``.
+    """Publish commit number ``seq``; raises FileExistsError if another writer was first.
 
-    The batch id is part of the name so that replays can be recognised from
-    a listing; the record itself is read only for the newest commit.
+    A record holds the ids of all commits so far, and the commit of every batch
+    id, so the newest one tells the whole state.
     """
-    batch = record.get("batch_id")
-    if batch is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", str(batch)):
-        raise ValueError(f"batch id must be letters, digits, '_' or '.', got {batch!r}")
-    body = json.dumps({k: record.get(k) for k in COMMIT_FIELDS})
-    name = f"{seq:09d}-{record['commit_id']}-{batch if batch is not None else '~'}.json"
-    session.write_small_file(spark, f"{layout_path}/_commits/{name}", body)
+    body = json.dumps({k: record[k] for k in COMMIT_FIELDS})
+    session.write_small_file(spark, f"{layout_path}/_commits/{seq:09d}.json", body)
 
 
 def _new_commit_id() -> str:
@@ -171,7 +168,6 @@ def _open_run(spark: SparkSession, path: str) -> Layout:
     if not files:
         raise FileNotFoundError(f"layout {path} has no committed build")
     last = json.loads(session.read_small_file(spark, f"{path}/_commits/{files[-1]}"))
-    parts = [f[: -len(".json")].split("-", 2) for f in files]
     return Layout(
         spark=spark,
         path=path,
@@ -184,8 +180,8 @@ def _open_run(spark: SparkSession, path: str) -> Layout:
         cursor=int(last["cursor"]),
         sizes=tuple(int(x) for x in last["sizes"]),
         schema=T.StructType.fromJson(json.loads(last["schema_json"])),
-        commits=tuple(p[1] for p in parts),
-        batches=tuple(p[2] for p in parts if p[2] != "~"),
+        commits=tuple(last["commits"]),
+        batches=last["batches"],
     )
 
 
@@ -263,7 +259,8 @@ def _build(df: DataFrame, root: str, scheme: str, n: int, key: str, lo: float, h
             "cursor": cursor,
             "sizes": sizes,
             "schema_json": schema.json(),
-            "batch_id": None,
+            "commits": [commit_id],
+            "batches": {},
         },
     )
     return _open_run(spark, path)
@@ -313,28 +310,29 @@ def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor
             rejected: DataFrame | None = None, sizes_of=None) -> tuple[Layout, DataFrame]:
     """Write rows (and rejected rows when given), then commit.
     ``cursor_of(added)`` and ``sizes_of(added)`` give the new cursor and
-    fragment sizes from the number of rows added."""
+    fragment sizes from the number of rows added. With these, the append raises
+    RuntimeError if another one was committed since ``layout`` was opened; others
+    are committed behind it."""
     spark = layout.spark
-    if (cursor_of or sizes_of) and len(_commit_files(spark, layout.path)) != len(layout.commits):
-        raise RuntimeError(f"layout {layout.path} has newer appends: open it again")
+    from_state = cursor_of is not None or sizes_of is not None
+    stale = f"layout {layout.path} has newer appends: open it again"
+    if from_state and len(_commit_files(spark, layout.path)) != len(layout.commits):
+        raise RuntimeError(stale)
     commit_id = _new_commit_id()
     _write_rows(layout.path, rows.select(*layout.schema.fieldNames(), "partition_num"), commit_id, layout.key)
     if rejected is not None:
         rejected.withColumn("commit_id", F.lit(commit_id)).write.mode("append").parquet(f"{layout.path}/rejected")
     written = _written(spark, layout.path, commit_id, layout.schema)
     cursor, sizes = layout.cursor, list(layout.sizes)
-    if cursor_of is not None or sizes_of is not None:
+    if from_state:
         added = written.count()
         if cursor_of is not None:
             cursor = int(cursor_of(added))
         if sizes_of is not None:
             sizes = sizes_of(added)
-    seq = len(_commit_files(spark, layout.path))
-    _write_commit(
-        spark,
-        layout.path,
-        seq,
-        {
+    newest = layout
+    while True:
+        record = {
             "commit_id": commit_id,
             "kind": "append",
             "scheme": layout.scheme,
@@ -342,15 +340,32 @@ def _append(layout: Layout, rows: DataFrame, batch_id: str | None = None, cursor
             "key": layout.key,
             "lo": layout.lo,
             "hi": layout.hi,
-            "bounds": [list(b) for b in bucket_bounds(layout.n, layout.lo, layout.hi)] if layout.scheme == RANGE else [],
+            "bounds": [list(b) for b in layout.bounds],
             "cursor": cursor,
             "sizes": sizes,
             "schema_json": layout.schema.json(),
-            "batch_id": batch_id,
-        },
-    )
-    new = _open_run(spark, layout.path)
-    return new, written.drop("commit_id").select(*layout.schema.fieldNames(), "partition_num")
+            "commits": [*newest.commits, commit_id],
+            "batches": newest.batches | ({} if batch_id is None else {batch_id: commit_id}),
+        }
+        try:
+            _write_commit(spark, layout.path, len(newest.commits), record)
+            break
+        except FileExistsError:
+            if from_state:
+                raise RuntimeError(stale) from None
+        newest = _open_run(spark, layout.path)
+        if batch_id in newest.batches:
+            return newest, _appended(newest, batch_id)
+    return _open_run(spark, layout.path), written.drop("commit_id").select(*layout.schema.fieldNames(), "partition_num")
+
+
+def _appended(layout: Layout, batch_id: str) -> DataFrame:
+    """The rows that an earlier append stored under ``batch_id``, with ``partition_num``.
+    None are returned once the layout was rewritten, which mixes them with the others."""
+    commit_id, columns = layout.batches[batch_id], [*layout.schema.fieldNames(), "partition_num"]
+    if commit_id not in layout.commits:
+        return _committed(layout).select(*columns).limit(0)
+    return _written(layout.spark, layout.path, commit_id, layout.schema).select(*columns)
 
 
 def _in_domain(layout: Layout, batch: DataFrame, lo: float, hi: float, key: str = "rating") -> tuple[DataFrame, DataFrame]:
@@ -370,7 +385,7 @@ def append_range(layout: Layout, batch: DataFrame, batch_id: str | None = None,
         raise ValueError("not a range layout")
     inside, outside = range_partition(batch, layout.n, layout.key, layout.lo, layout.hi)
     if batch_id is not None and batch_id in layout.batches:
-        return AppendResult(layout, inside, outside)
+        return AppendResult(layout, _appended(layout, batch_id), outside)
     new, written = _append(layout, inside, batch_id, rejected=outside if keep_rejected else None)
     return AppendResult(new, written, outside)
 
@@ -389,7 +404,7 @@ def append_round_robin(
         raise ValueError("not a round-robin layout")
     accepted, rejected = _in_domain(layout, batch, lo, hi, key)
     if batch_id is not None and batch_id in layout.batches:
-        return AppendResult(layout, accepted, rejected)
+        return AppendResult(layout, _appended(layout, batch_id), rejected)
     if ordinal is None:
         accepted = with_file_ordinal(accepted, name="_ordinal")
         ordinal = "_ordinal"
@@ -468,7 +483,7 @@ def append_least_loaded(
         raise ValueError("not a round-robin layout")
     accepted, rejected = _in_domain(layout, batch, lo, hi, key)
     if batch_id is not None and batch_id in layout.batches:
-        return AppendResult(layout, accepted, rejected)
+        return AppendResult(layout, _appended(layout, batch_id), rejected)
     counts = list(layout.sizes)
     if ordinal is None:
         accepted = with_file_ordinal(accepted, name="_ordinal")
@@ -484,7 +499,7 @@ def append_placed(layout: Layout, batch: DataFrame, batch_id: str | None = None)
         raise ValueError("not a round-robin layout")
     nothing = batch.limit(0)
     if batch_id is not None and batch_id in layout.batches:
-        return AppendResult(layout, batch, nothing)
+        return AppendResult(layout, _appended(layout, batch_id), nothing)
     placed = batch.where(F.col("partition_num").between(0, layout.n - 1)).checkpoint()
     added = {r.partition_num: r["count"] for r in placed.groupBy("partition_num").count().collect()}
     new, written = _append(layout, placed, batch_id, sizes_of=lambda _: [size + added.get(k, 0) for k, size in enumerate(layout.sizes)])
@@ -504,15 +519,18 @@ def rejected_rows(layout: Layout) -> DataFrame:
 def _rewrite(layout: Layout, rows: DataFrame, within: list[str], cursor: int, sizes: list[int]) -> Layout:
     """Store ``rows`` (with ``partition_num``) as a new run of the layout with a commit list
     of its own. Files hold ranges of ``within``, so small ones merge and each fragment
-    can be read in that order."""
+    can be read in that order. Batches stay known, so a replay adds nothing. Raises
+    RuntimeError if rows were appended in the meantime."""
     root = layout.path.rsplit("/", 1)[0]
     path, commit_id = session.new_run_dir(root), _new_commit_id()
     spread = rows.repartitionByRange("partition_num", *within).sortWithinPartitions("partition_num", *within)
     spread.write.partitionBy("partition_num").parquet(f"{path}/rows/commit_id={commit_id}")
     schema = _row_schema(rows)
+    if len(_commit_files(layout.spark, layout.path)) != len(layout.commits):
+        raise RuntimeError(f"layout {layout.path} has newer appends: open it again")
     _write_commit(layout.spark, path, 0, {
         "commit_id": commit_id, "kind": "rewrite", "scheme": layout.scheme, "n": layout.n, "key": layout.key, "lo": layout.lo, "hi": layout.hi,
-        "bounds": [list(b) for b in layout.bounds], "cursor": cursor, "sizes": sizes, "schema_json": schema.json(), "batch_id": None})
+        "bounds": [list(b) for b in layout.bounds], "cursor": cursor, "sizes": sizes, "schema_json": schema.json(), "commits": [commit_id], "batches": layout.batches})
     return _open_run(layout.spark, path)
 
 

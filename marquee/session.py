@@ -110,7 +110,7 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
     if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
+        raise FileExistsError(path) if fs.exists(p) else OSError(f"could not publish {path}")
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

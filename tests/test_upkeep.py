@@ -55,3 +55,36 @@ def test_rebalancing_moves_the_fewest_rows(spark, data_dir, folder):
 def test_rebalance_plan():
     assert fragments.rebalance_plan([5, 0, 1, 0]) == ([2, 2, 1, 1], [(0, 1), (2, 3)])
     assert fragments.rebalance_plan([0, 0]) == ([0, 0], [])
+
+
+def test_only_one_of_two_appends_from_one_state_commits(spark, scratch, monkeypatch):
+    dealt = fragments.build_round_robin_layout(_rows(spark, 10), f"{scratch}/dealt", 3, ordinal=None)
+    ranges = fragments.build_range_layout(_rows(spark, 10), f"{scratch}/ranges", 3, key="price").layout
+    batch = _rows(spark, 4)
+    fragments.append_round_robin(dealt, batch, key="price")
+    fragments.append_range(ranges, batch, "a")
+    with pytest.raises(RuntimeError, match="newer appends"):
+        fragments.append_round_robin(dealt, batch, key="price")
+    # The other writer commits after this one has looked.
+    files = fragments._commit_files
+    monkeypatch.setattr(fragments, "_commit_files", lambda *a: files(*a)[:1])
+    with pytest.raises(RuntimeError, match="newer appends"):
+        fragments.append_round_robin(dealt, batch, key="price")
+    monkeypatch.undo()
+    assert fragments.base_rows(fragments.open_layout(spark, f"{scratch}/dealt")).count() == 14
+    # Appends by range don't depend on each other: both stay, and a batch counts once.
+    assert fragments.base_rows(fragments.append_range(ranges, batch, "b").layout).count() == 18
+    again = fragments.append_range(ranges, batch, "a")
+    assert fragments.base_rows(again.layout).count() == 18 and again.accepted.count() == 4
+
+
+def test_replays_add_nothing_after_compaction(spark, scratch):
+    layout = fragments.build_range_layout(_rows(spark, 10), scratch, 3, key="price").layout
+    first = fragments.append_range(layout, _rows(spark, 4), "a")
+    again = fragments.append_range(first.layout, _rows(spark, 4), "a")
+    assert rows_of(again.accepted) == rows_of(first.accepted) and again.accepted.columns == first.accepted.columns
+    done = fragments.compact(first.layout, "price", ORDER, ["line_no"])
+    with pytest.raises(RuntimeError, match="newer appends"):
+        fragments.compact(layout, "price", ORDER, ["line_no"])
+    replayed = fragments.append_range(done, _rows(spark, 4), "a")
+    assert replayed.accepted.count() == 0 and fragments.base_rows(replayed.layout).count() == 14
