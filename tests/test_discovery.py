@@ -36,6 +36,17 @@ def test_neighbours_at_the_meridian_the_poles_and_in_a_crowd(spark):
     assert [r[:3] for r in got] == sorted((r[:3] for r in want), key=lambda r: tuple((False, str(v)) for v in r))
 
 
+def test_neighbours_are_found_without_sending_whole_tables(spark):
+    # Made-up places: 300 shops in one building and 20 beside it.
+    rows = [(i, 40.0, -74.0, ["shop", "food"]) for i in range(300)] + [(i, 40.0 + i / 1e5, -74.0, ["shop"]) for i in range(300, 320)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "business_id long, latitude double, longitude double, categories array<string>"), 3)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    near = {(r.business_id, r.neighbour_rank): r.neighbour_id for r in found.collect()}
+    assert len(near) == 320 * 3
+    assert [near[1, k] for k in (1, 2, 3)] == [0, 2, 3] and [near[299, k] for k in (1, 2, 3)] == [0, 1, 2]
+    assert [near[300, k] for k in (1, 2, 3)] == [301, 302, 303] and [near[319, k] for k in (1, 2, 3)] == [318, 317, 316]
+
+
 def test_pairs_of_users_cut_by_batches(spark):
     import pandas as pd
 
