@@ -3,6 +3,7 @@
 import math
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,8 +49,6 @@ def test_neighbours_are_found_without_sending_whole_tables(spark):
 
 
 def test_pairs_of_users_cut_by_batches(spark):
-    import pandas as pd
-
     rows = pd.DataFrame([(u, m, float(m)) for u in range(5) for m in range(1, 5)], columns=["userid", "movieid", "score"])
     for size in (1, 3, 7, 20):
         found = pd.concat(recommend._shared_pairs(rows.iloc[i:i + size] for i in range(0, len(rows), size)))
@@ -57,6 +56,27 @@ def test_pairs_of_users_cut_by_batches(spark):
         assert len(sums) == 6 and all(sums["common_users"] == 5) and sums.loc[(2, 4), "product"] == 40
 
 
+def test_pairs_of_a_very_active_user_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PART", 10)
+    rng = random.Random(2)
+    rows = [(u, m, float(rng.randint(1, 5))) for u, n in enumerate([95, 11, 10, 3, 1]) for m in rng.sample(range(100), n)]
+    cells = recommend._in_cells(spark.createDataFrame(rows, "userid long, movieid long, score double")).toPandas()
+    assert cells.groupby(["userid", "cell"]).size().max() < 50
+    cells = cells.sort_values(["userid", "cell", "side", "movieid"])
+    want = {}
+    for u, m, s in rows:
+        for v, n, t in rows:
+            if u == v and m < n:
+                product, users = want.get((m, n), (0, 0))
+                want[m, n] = (product + s * t, users + 1)
+    for size, together, pairs in ((7, 20, 50), (1000, 200_000, 1 << 22)):
+        monkeypatch.setattr(recommend, "ROWS", together)
+        monkeypatch.setattr(recommend, "PAIRS", pairs)
+        found = pd.concat(recommend._shared_pairs(cells.iloc[i:i + size] for i in range(0, len(cells), size)))
+        sums = found.groupby(["a", "b"])[["product", "common_users"]].sum()
+        assert {k: tuple(v) for k, v in zip(sums.index, sums.to_numpy())} == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_recommendations(spark, data_dir, folder):
     ratings, movies = (read_table(spark, f"{data_dir}/{folder}", t) for t in ("ratings", "movies"))
