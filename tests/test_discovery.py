@@ -77,6 +77,31 @@ def test_pairs_of_a_very_active_user_are_spread(spark, monkeypatch):
         assert {k: tuple(v) for k, v in zip(sums.index, sums.to_numpy())} == want
 
 
+@pytest.mark.parametrize("alike", [True, False])
+def test_only_promising_movies_are_scored(spark, monkeypatch, alike):
+    # Made-up factors: of 200 movies, either 15 stand out or all are much alike.
+    monkeypatch.setattr(recommend, "MOVIE_BLOCK", 40)
+    monkeypatch.setattr(recommend, "FIRST_MOVIES", 5)
+    rng = random.Random(3)
+    factors = lambda size: [rng.gauss(0, size) for _ in range(3)]
+    movies = [(1000 - i, i, rng.gauss(0, 0.1) + (0 if alike or i % 13 else 3), factors(0.3)) for i in range(200)]
+    users = [(u, rng.gauss(0, 0.1), factors(0.5)) for u in range(60)]
+    seen = [(u, 1000 - i) for u in range(60) for i in rng.sample(range(200), 200 if alike and u == 7 else 3)]
+    model = object.__new__(recommend.RatingModel)
+    model.mean = 1.0
+    model.users = spark.createDataFrame(users, "userid long, user_off double, taste array<float>")
+    model.movies = spark.createDataFrame(movies, "movieid long, m long, movie_off double, appeal array<float>")
+    found = model.recommend(spark.createDataFrame(seen, "userid long, movieid long"))
+    if not alike:
+        assert "MapInPandas" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.userid, r.rank): r.movieid for r in found.collect()}
+    want, seen = {}, set(seen)
+    for u, _, taste in users:
+        scores = sorted((-off - sum(a * b for a, b in zip(taste, appeal)), m) for m, _, off, appeal in movies if (u, m) not in seen)
+        want |= {(u, rank): m for rank, (_, m) in enumerate(scores[:10], 1)}
+    assert got == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_recommendations(spark, data_dir, folder):
     ratings, movies = (read_table(spark, f"{data_dir}/{folder}", t) for t in ("ratings", "movies"))
